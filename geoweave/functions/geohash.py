@@ -103,41 +103,3 @@ def ring_distance(x1: Column, y1: Column, x2: Column, y2: Column, columns: int =
     """Chebyshev distance between two cells, wrapping around in longitude only."""
     dx = F.abs(x1 - x2)
     return F.greatest(F.least(dx, F.lit(columns) - dx), F.abs(y1 - y2))
-
-
-def bisect_geohash(lat: float, lng: float, precision: int = 4) -> str | None:
-    """Plain-Python bisection geohash, the definition the column expression follows.
-
-    Used by tests as the brute-force model; never inside a Spark job.
-    """
-    if lat is None or lng is None or lat != lat or lng != lng:
-        return None
-    if not (-90 <= lat <= 90 and -180 <= lng <= 180):
-        return None
-    lng_bits, lat_bits = axis_bits(precision)
-    bits = []
-    lo_x, hi_x, lo_y, hi_y = -180.0, 180.0, -90.0, 90.0
-    for i in range(lng_bits + lat_bits):
-        if i % 2 == 0:
-            mid = (lo_x + hi_x) / 2
-            if lng >= mid:
-                bits.append(1)
-                lo_x = mid
-            else:
-                bits.append(0)
-                hi_x = mid
-        else:
-            mid = (lo_y + hi_y) / 2
-            if lat >= mid:
-                bits.append(1)
-                lo_y = mid
-            else:
-                bits.append(0)
-                hi_y = mid
-    out = []
-    for c in range(precision):
-        v = 0
-        for b in bits[5 * c: 5 * c + 5]:
-            v = v * 2 + b
-        out.append(GEOHASH_ALPHABET[v])
-    return "".join(out)
