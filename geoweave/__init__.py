@@ -7,3 +7,12 @@ and as a Structured Streaming job with a restartable checkpoint.
 """
 
 __version__ = "0.1.0"
+
+from pyspark import cloudpickle as _cloudpickle
+
+import geoweave as _self
+
+# Python functions of this package run inside Spark's Python workers (pandas
+# UDFs, the streaming state function).  Pickling them by value means executors
+# need only PySpark, not an installed copy of this package.
+_cloudpickle.register_pickle_by_value(_self)

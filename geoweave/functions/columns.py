@@ -48,4 +48,4 @@ def number_text(c: Column | str) -> Column:
 
 def parse_day(day_text: Column | str) -> Column:
     """yyyy-MM-dd text as a date; null when it does not parse."""
-    return F.try_to_date(_col(day_text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_col(day_text), "yyyy-MM-dd")

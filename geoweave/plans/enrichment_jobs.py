@@ -87,7 +87,7 @@ FROM ided h JOIN last USING (id, seq)
 
 _WEATHER_SIDE = f"""
 {READINGS_CTE},
-cur AS (SELECT geohash, max(seq) AS weather_seq, arg_max(wthr_date, seq) AS wthr_date FROM readings GROUP BY geohash),
+cur AS (SELECT geohash, max(seq) AS weather_seq, arg_max_null(wthr_date, seq) AS wthr_date FROM readings GROUP BY geohash),
 wx AS (
   SELECT c.geohash, c.weather_seq, c.wthr_date, avg(r.avg_tmpr_c) AS avg_c
   FROM cur c JOIN readings r ON r.geohash = c.geohash AND r.wthr_date = c.wthr_date

@@ -107,7 +107,7 @@ FROM readings GROUP BY geohash, wthr_date
 
 LATEST_READING_PER_CELL_DAY_SQL = f"""
 WITH {READINGS_CTE}
-SELECT geohash, wthr_date, max(seq) AS seq, arg_max(avg_tmpr_c, seq) AS avg_tmpr_c
+SELECT geohash, wthr_date, max(seq) AS seq, arg_max_null(avg_tmpr_c, seq) AS avg_tmpr_c
 FROM readings GROUP BY geohash, wthr_date
 """
 
@@ -121,7 +121,7 @@ WINDOW w AS (PARTITION BY geohash, wthr_date ORDER BY seq ROWS BETWEEN UNBOUNDED
 
 LATEST_WEATHER_PER_CELL_SQL = f"""
 WITH {READINGS_CTE},
-cur AS (SELECT geohash, max(seq) AS seq, arg_max(wthr_date, seq) AS wthr_date FROM readings GROUP BY geohash)
+cur AS (SELECT geohash, max(seq) AS seq, arg_max_null(wthr_date, seq) AS wthr_date FROM readings GROUP BY geohash)
 SELECT c.geohash, c.seq, c.wthr_date, split_part(c.wthr_date, ' ', 1) AS date,
        avg(r.avg_tmpr_c) AS avg_c, avg(r.avg_tmpr_c) + 32 AS avg_f
 FROM cur c JOIN readings r ON r.geohash = c.geohash AND r.wthr_date = c.wthr_date
