@@ -6,11 +6,12 @@ from geoweave.functions.columns import (
 )
 from geoweave.functions.geohash import (
     GEOHASH_ALPHABET, axis_bits, cell_x, cell_y, geohash, geohash_from_xy, in_range, ring_distance,
+    with_geohash,
 )
 
 __all__ = [
     "GEOHASH_ALPHABET", "axis_bits", "cell_x", "cell_y", "date_part", "decode_hotels",
     "decode_weather", "empty_if_null", "geohash", "geohash_from_xy", "has_day", "hotel_json",
     "in_range", "number_text", "parse_day", "plus32_fahrenheit", "ring_distance",
-    "true_fahrenheit", "weather_json",
+    "true_fahrenheit", "weather_json", "with_geohash",
 ]

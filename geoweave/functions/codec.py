@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoweave.functions.columns import date_part, empty_if_null, is_finite
-from geoweave.functions.geohash import geohash
+from geoweave.functions.geohash import with_geohash
 
 # JSON keys of a weather message, in the order the producer writes them.
 WEATHER_KEYS = ["lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "wthr_date", "geoHash"]
@@ -52,17 +52,31 @@ HOTEL_COLUMNS = [
 ]
 
 
+CORRUPT = "_corrupt"
+
+
 def _text_schema(keys) -> T.StructType:
-    return T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    return T.StructType([T.StructField(k, T.StringType()) for k in [*keys, CORRUPT]])
 
 
 def _is_blank(payload: Column) -> Column:
     return payload.isNull() | (F.regexp_replace(payload, r"\s", "") == "")
 
 
-def _is_object(payload: Column) -> Column:
-    # json_object_keys is null for anything but one well-formed JSON object.
-    return F.json_object_keys(payload).isNotNull()
+def _parse_once(feed: DataFrame, payload: str, keys) -> DataFrame:
+    """`feed` plus `_j`, the payload parsed with an all-text schema, parsed once per message.
+
+    The parsed struct comes out of a one-element `inline`; Catalyst cannot
+    push later filters on its fields below that generator, so the validity
+    checks never re-run the JSON parser.  Text that is not one JSON object
+    fills the corrupt-record field instead.
+    """
+    parsed = F.from_json(F.col(payload), _text_schema(keys), {"columnNameOfCorruptRecord": CORRUPT})
+    return feed.select("*", F.inline(F.array(F.struct(parsed.alias("_j")))))
+
+
+def _not_object(payload: Column) -> Column:
+    return ~_is_blank(payload) & (F.col("_j").isNull() | F.col(f"_j.{CORRUPT}").isNotNull())
 
 
 def _first_reason(checks: list[tuple[str, Column]]) -> Column:
@@ -80,26 +94,23 @@ def decode_weather(feed: DataFrame, payload: str = "payload", precision: int = 4
     ignored) and reason (null when valid).  Fields of invalid rows may be null.
     """
     p = F.col(payload)
-    j = F.from_json(p, _text_schema(WEATHER_KEYS))
-    parsed = feed.withColumn("_j", j)
+    parsed = _parse_once(feed, payload, WEATHER_KEYS)
     nums = {k: F.col(f"_j.{k}").try_cast("double") for k in WEATHER_NUMBERS}
     checks = [
         ("empty", _is_blank(p)),
-        ("not_json", ~_is_object(p)),
+        ("not_json", _not_object(p)),
         ("missing_field", F.greatest(*[F.col(f"_j.{k}").isNull() for k in WEATHER_REQUIRED])),
         ("bad_number", F.greatest(*[~is_finite(nums[k]) for k in WEATHER_NUMBERS])),
         ("out_of_range", ~(nums["lat"].between(-90.0, 90.0) & nums["lng"].between(-180.0, 180.0))),
         ("empty_date", date_part(F.col("_j.wthr_date")) == ""),
     ]
     out = parsed.select(
-        "*",
+        *[F.col(c) for c in feed.columns],
         *[nums[k].alias(k) for k in WEATHER_NUMBERS],
         F.col("_j.wthr_date").alias("wthr_date"),
         _first_reason(checks).alias("reason"),
-    ).drop("_j")
-    return out.withColumn(
-        "geohash", F.when(F.col("reason").isNull(), geohash("lat", "lng", precision))
     )
+    return with_geohash(out, precision=precision, when=F.col("reason").isNull())
 
 
 def decode_hotels(feed: DataFrame, payload: str = "payload") -> DataFrame:
@@ -109,8 +120,7 @@ def decode_hotels(feed: DataFrame, payload: str = "payload") -> DataFrame:
     default to empty text; the supplied Geohash is kept exactly as given.
     """
     p = F.col(payload)
-    j = F.from_json(p, _text_schema(HOTEL_KEYS))
-    parsed = feed.withColumn("_j", j)
+    parsed = _parse_once(feed, payload, list(HOTEL_KEYS))
 
     def field(k: str) -> Column:
         return F.col("_j").getField(k)
@@ -118,7 +128,7 @@ def decode_hotels(feed: DataFrame, payload: str = "payload") -> DataFrame:
     nums = {k: field(k).try_cast("double") for k in HOTEL_NUMBERS}
     checks = [
         ("empty", _is_blank(p)),
-        ("not_json", ~_is_object(p)),
+        ("not_json", _not_object(p)),
         ("missing_field", F.greatest(*[field(k).isNull() for k in ["Latitude", "Longitude", "Geohash"]])),
         ("bad_number", F.greatest(*[~is_finite(nums[k]) for k in HOTEL_NUMBERS])),
     ]
@@ -130,7 +140,7 @@ def decode_hotels(feed: DataFrame, payload: str = "payload") -> DataFrame:
             cols.append(field(key).alias(name))
         else:
             cols.append(empty_if_null(field(key)).alias(name))
-    return parsed.select("*", *cols, _first_reason(checks).alias("reason")).drop("_j")
+    return parsed.select(*[F.col(c) for c in feed.columns], *cols, _first_reason(checks).alias("reason"))
 
 
 def hotel_json(

@@ -10,7 +10,7 @@ cell of a row is computed inside whole-stage code generation with no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The standard base-32 geohash alphabet (no a, i, l, o).
@@ -103,3 +103,24 @@ def ring_distance(x1: Column, y1: Column, x2: Column, y2: Column, columns: int =
     """Chebyshev distance between two cells, wrapping around in longitude only."""
     dx = F.abs(x1 - x2)
     return F.greatest(F.least(dx, F.lit(columns) - dx), F.abs(y1 - y2))
+
+
+def with_geohash(df: DataFrame, lat: str = "lat", lng: str = "lng", out: str = "geohash",
+                 precision: int = 4, when: Column | None = None) -> DataFrame:
+    """`df` with column `out` holding the geohash of (lat, lng); null when out of range.
+
+    The cell's column and row indexes are computed in a projection of their
+    own and the characters are read off them in the next, so each row pays
+    for the bisection once instead of once per output bit.  `when`, if
+    given, limits the work to the rows where it holds (others get null).
+    """
+    ok = in_range(lat, lng) if when is None else (in_range(lat, lng) & when)
+    staged = df.select(
+        "*",
+        cell_x(lng, precision).alias("_gh_x"),
+        cell_y(lat, precision).alias("_gh_y"),
+        ok.alias("_gh_ok"),
+    )
+    cell = F.when(F.col("_gh_ok"), geohash_from_xy("_gh_x", "_gh_y", precision))
+    rest = [F.col(c) for c in df.columns if c != out]
+    return staged.select(*rest, cell.alias(out))

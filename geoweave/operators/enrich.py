@@ -74,10 +74,10 @@ def hotel_weather_join_all_days(hotels: DataFrame, readings: DataFrame) -> DataF
 
 def hotel_weather_join_computed_cell(hotels_with_id: DataFrame, readings: DataFrame, precision: int = 4) -> DataFrame:
     """Every hotel id joined by the cell of its own coordinates, ignoring the supplied geohash."""
-    from geoweave.functions.geohash import geohash
+    from geoweave.functions.geohash import with_geohash
 
     h = latest_by_key(hotels_with_id, ["id"], "seq", ["seq", "latitude", "longitude"])
-    h = h.select("id", "seq", geohash("latitude", "longitude", precision).alias("cell"))
+    h = with_geohash(h, "latitude", "longitude", "cell", precision).select("id", "seq", "cell")
     w = current_day_per_cell(daily_count_sum(readings)).drop("seq").withColumnRenamed("geohash", "cell")
     j = h.join(w, "cell", "inner")
     avg = F.col("sum_c") / F.col("cnt")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.functions.geohash import geohash
+from geoweave.functions.geohash import with_geohash
 from geoweave.functions.text import normalise_name
 from geoweave.operators.latest import latest_by_key
 from geoweave.operators.scan import running
@@ -83,7 +83,7 @@ def possible_duplicates(hotels_with_id: DataFrame) -> DataFrame:
 
 def geohash_audit(records: DataFrame, precision: int = 4) -> DataFrame:
     """Records whose supplied geohash differs from the cell of their coordinates, with the kind of error."""
-    r = records.select("seq", "id", "geohash", geohash("latitude", "longitude", precision).alias("computed"))
+    r = with_geohash(records, "latitude", "longitude", "computed", precision).select("seq", "id", "geohash", "computed")
     bad = r.where(~F.col("geohash").eqNullSafe(F.col("computed")))
     issue = (
         F.when(F.col("geohash").rlike(r"^\s|\s$"), "spaces")

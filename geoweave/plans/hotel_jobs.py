@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions.codec import hotel_json
-from geoweave.functions.geohash import geohash
+from geoweave.functions.geohash import with_geohash
 from geoweave.operators import hotels as ops
 from geoweave.operators.latest import latest_by_key
 from geoweave.operators.scan import plan_buckets
@@ -102,7 +102,7 @@ def hotel_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _weather_cells(spark, data_dir)
     by_sup = cells.select(F.col("geohash").alias("sup_cell"), F.lit(True).alias("sup_hit"))
     by_xy = cells.select(F.col("geohash").alias("xy_cell"), F.lit(True).alias("xy_hit"))
-    h = latest.select("id", "country", "geohash", geohash("latitude", "longitude").alias("computed"))
+    h = with_geohash(latest, "latitude", "longitude", "computed").select("id", "country", "geohash", "computed")
     h = h.join(by_sup, h["geohash"] == by_sup["sup_cell"], "left").join(by_xy, h["computed"] == by_xy["xy_cell"], "left")
     return h.groupBy("country").agg(
         F.count(F.lit(1)).alias("hotels"),

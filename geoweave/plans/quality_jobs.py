@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions.columns import has_day
-from geoweave.functions.geohash import geohash
+from geoweave.functions.geohash import with_geohash
 
 from geoweave.operators import cells, quality
 from geoweave.operators.scan import plan_buckets
@@ -58,7 +58,7 @@ def approx_heavy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cells and cell-days covered by readings."""
     rows = _obs(spark, data_dir)
-    r = rows.where(has_day("wthr_date")).select(geohash("lat", "lng").alias("geohash"), "wthr_date")
+    r = with_geohash(rows.where(has_day("wthr_date")).select("lat", "lng", "wthr_date")).select("geohash", "wthr_date")
     return cells.approx_distinct(r.where(F.col("geohash").isNotNull()))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.codec import weather_json
 from geoweave.functions.columns import date_part, plus32_fahrenheit, true_fahrenheit
-from geoweave.functions.geohash import geohash
+from geoweave.functions.geohash import with_geohash
 from geoweave.operators import daily
 from geoweave.operators.scan import plan_buckets
 from geoweave.plans.sql import READINGS_CTE
@@ -26,7 +26,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def geohash_bucket(spark: SparkSession, data_dir: str, precision: int = 4) -> DataFrame:
     """seq and geohash cell of every distinct reading at `precision` (null when out of range)."""
     obs = read_table(spark, data_dir, "weather_obs").select("seq", "lat", "lng")
-    return obs.dropDuplicates(["seq"]).select("seq", geohash("lat", "lng", precision).alias("geohash"))
+    return with_geohash(obs.dropDuplicates(["seq"]), precision=precision).select("seq", "geohash")
 
 
 def derive_fahrenheit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.codec import decode_hotels, decode_weather
 from geoweave.functions.columns import has_day
-from geoweave.functions.geohash import geohash
+from geoweave.functions.geohash import with_geohash
 
 READING_COLUMNS = ["seq", "lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "wthr_date"]
 HOTEL_LIST_COLUMNS = ["seq", "id", "name", "country", "city", "address", "latitude", "longitude", "geohash"]
@@ -24,42 +24,63 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def balanced(df: DataFrame, key: str = "seq") -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups is scanned by a few tasks; the
+    per-message work that follows (JSON decoding, cells) would then use a
+    few cores.  Such inputs are hash-partitioned by `key` first.  Inputs
+    already split wider than the cluster are returned unchanged, so at scale
+    this adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def distinct_readings(weather_obs: DataFrame) -> DataFrame:
-    """Weather archive rows with each `seq` once (exact copies dropped)."""
-    return weather_obs.select(*READING_COLUMNS).dropDuplicates(["seq"])
+    """Weather archive rows with each `seq` once (exact copies dropped).
+
+    Rows that share a `seq` are exact copies of each other, so a `distinct`
+    over the row is the same as keeping one row per `seq`, and it runs as a
+    hash aggregate instead of a sort-based one.  When the input had to be
+    spread by `seq`, that partitioning already satisfies the aggregate.
+    """
+    return balanced(weather_obs).select(*READING_COLUMNS).distinct()
 
 
 def readings(weather_obs: DataFrame, precision: int = 4) -> DataFrame:
     """Readings that take part in the daily means, each `seq` once, with their cell.
 
     Rows without a day (empty date text, or empty before its first space) are
-    left out, and so are rows whose coordinates have no cell.  The filter runs
-    before the de-duplication so that only useful rows are shuffled.
+    left out, and so are rows whose coordinates have no cell.  The cheap date
+    filter runs before the de-duplication shuffle, so only useful rows move;
+    the cell is computed after it, on de-duplicated and evenly spread rows.
     """
-    kept = weather_obs.select(*READING_COLUMNS).where(has_day("wthr_date"))
-    cells = kept.withColumn("geohash", geohash("lat", "lng", precision)).where(F.col("geohash").isNotNull())
-    return cells.dropDuplicates(["seq"])
+    kept = balanced(weather_obs).select(*READING_COLUMNS).where(has_day("wthr_date")).distinct()
+    return with_geohash(kept, precision=precision).where(F.col("geohash").isNotNull())
 
 
 def hotel_records(hotel_list: DataFrame) -> DataFrame:
-    """Hotel archive rows with each `seq` once."""
-    return hotel_list.select(*HOTEL_LIST_COLUMNS).dropDuplicates(["seq"])
+    """Hotel archive rows with each `seq` once (rows sharing a `seq` are exact copies)."""
+    return balanced(hotel_list).select(*HOTEL_LIST_COLUMNS).distinct()
 
 
 def hotels_with_id(hotel_list: DataFrame) -> DataFrame:
     """Hotel records that carry a usable id (non-null and non-empty)."""
-    rec = hotel_list.select(*HOTEL_LIST_COLUMNS).where(F.col("id").isNotNull() & (F.col("id") != ""))
-    return rec.dropDuplicates(["seq"])
+    rec = balanced(hotel_list).select(*HOTEL_LIST_COLUMNS).where(F.col("id").isNotNull() & (F.col("id") != ""))
+    return rec.distinct()
 
 
 def weather_messages(weather_feed: DataFrame, precision: int = 4) -> DataFrame:
     """Every weather message decoded, with `reason` null for valid ones."""
-    return decode_weather(weather_feed, precision=precision)
+    return decode_weather(balanced(weather_feed), precision=precision)
 
 
 def hotel_messages(hotel_feed: DataFrame) -> DataFrame:
     """Every hotel message decoded, with `reason` null for valid ones."""
-    return decode_hotels(hotel_feed)
+    return decode_hotels(balanced(hotel_feed))
 
 
 def feed_readings(weather_feed: DataFrame, precision: int = 4) -> DataFrame:
