@@ -78,7 +78,7 @@ def running(
     """Add one column per `outputs` entry `name: (kind, value)`, a running aggregate per `by` in `order`.
 
     `order` must be a total order within each key; its first column is the
-    numeric arrival number used for bucketing.
+    numeric arrival number used for bucketing.  Key columns must not be null.
     """
     end = -1 if exclusive else Window.currentRow
     if buckets <= 1:
@@ -100,21 +100,30 @@ def running(
         "*", *[_window_agg(k, F.col(f"_scan_v_{n}"), w_in).alias(f"_scan_in_{n}") for n, (k, _) in outputs.items()]
     )
 
+    # Each bucket's total is read off its last row's running value, so the
+    # summary is an aggregate of the windowed rows (already partitioned by
+    # key and bucket) and the input is neither re-read nor shuffled again.
     ord_struct = F.struct(*[F.col(c) for c in order])
-    summaries = []
+    last_row = F.max_by(
+        F.struct(*[F.col(f"_scan_in_{n}") for n in outputs], *[F.col(f"_scan_v_{n}") for n in outputs]),
+        ord_struct,
+    ).alias("_scan_last")
+    per_bucket = inside.groupBy(*by, bcol).agg(last_row)
+    totals = []
     for n, (k, _) in outputs.items():
-        v = F.col(f"_scan_v_{n}")
-        if k == "sum":
-            summaries.append(F.sum(v).alias(f"_scan_b_{n}"))
+        a, v = F.col(f"_scan_last._scan_in_{n}"), F.col(f"_scan_last._scan_v_{n}")
+        if not exclusive:
+            total = a
+        elif k == "sum":
+            total = F.when(a.isNull(), v).when(v.isNull(), a).otherwise(a + v)
         elif k == "count":
-            summaries.append(F.count(v).alias(f"_scan_b_{n}"))
+            total = F.coalesce(a, F.lit(0)) + F.when(v.isNotNull(), 1).otherwise(0)
         elif k == "max":
-            summaries.append(F.max(v).alias(f"_scan_b_{n}"))
-        elif k == "last":
-            summaries.append(F.max_by(v, F.when(v.isNotNull(), ord_struct)).alias(f"_scan_b_{n}"))
+            total = F.greatest(a, v)
         else:
-            raise ValueError(f"unknown running kind {k!r}; expected one of {KINDS}")
-    per_bucket = staged.groupBy(*by, bcol).agg(*summaries)
+            total = F.coalesce(v, a)
+        totals.append(total.alias(f"_scan_b_{n}"))
+    per_bucket = per_bucket.select(*by, bcol, *totals)
 
     w_prev = Window.partitionBy(*by).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
     carried = []
@@ -126,11 +135,10 @@ def running(
             carried.append(F.max(b).over(w_prev).alias(f"_scan_p_{n}"))
         else:
             carried.append(F.last(b, ignorenulls=True).over(w_prev).alias(f"_scan_p_{n}"))
-    prefix = per_bucket.select(*[F.col(c).alias(f"_scan_k_{i}") for i, c in enumerate([*by, bcol])], *carried)
+    prefix = per_bucket.select(*by, bcol, *carried)
 
-    keys = [*by, bcol]
-    cond = [inside[c].eqNullSafe(prefix[f"_scan_k_{i}"]) for i, c in enumerate(keys)]
-    joined = inside.join(prefix, cond, "left")
+    # A plain equi-join on (key, bucket) keeps the windowed side where it is.
+    joined = inside.join(prefix, [*by, bcol], "left")
 
     finals = []
     for n, (k, _) in outputs.items():
