@@ -65,6 +65,14 @@ def _window_agg(kind: str, value: Column, w) -> Column:
     raise ValueError(f"unknown running kind {kind!r}; expected one of {KINDS}")
 
 
+BUCKET_COL = "_scan_bucket"
+
+
+def with_bucket(df: DataFrame, order_col: str, buckets: int, bounds: tuple) -> DataFrame:
+    """`df` with the range bucket of `order_col`, for callers that partition once for several scans."""
+    return df.withColumn(BUCKET_COL, bucket_of(order_col, buckets, bounds))
+
+
 def running(
     df: DataFrame,
     by: list[str],
@@ -74,24 +82,34 @@ def running(
     exclusive: bool = False,
     buckets: int = 1,
     bounds: tuple | None = None,
+    co_keys: list[str] | None = None,
 ) -> DataFrame:
     """Add one column per `outputs` entry `name: (kind, value)`, a running aggregate per `by` in `order`.
 
     `order` must be a total order within each key; its first column is the
     numeric arrival number used for bucketing.  Key columns must not be null.
+
+    If `df` already carries a bucket column (see `with_bucket`) it is used
+    as is, so several scans over one input share its partitioning.  With
+    `co_keys`, a subset of `by` by which (with the bucket) the caller has
+    already partitioned `df`, the carried prefixes are joined back on
+    (co_keys, bucket) only, looking the remaining key columns up in a small
+    map per bucket, so the partitioned input is not shuffled again.
     """
     end = -1 if exclusive else Window.currentRow
     if buckets <= 1:
         w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
         return df.select("*", *[_window_agg(k, _col(v), w).alias(n) for n, (k, v) in outputs.items()])
 
-    if bounds is None:
-        _, bounds = plan_buckets(df, order[0], rows_per_bucket=1, max_buckets=buckets)
+    bcol = BUCKET_COL
+    if bcol in df.columns:
+        staged = df
+    else:
         if bounds is None:
-            return running(df, by, order, outputs, exclusive=exclusive, buckets=1)
-
-    bcol = "_scan_bucket"
-    staged = df.withColumn(bcol, bucket_of(order[0], buckets, bounds))
+            _, bounds = plan_buckets(df, order[0], rows_per_bucket=1, max_buckets=buckets)
+            if bounds is None:
+                return running(df, by, order, outputs, exclusive=exclusive, buckets=1)
+        staged = df.withColumn(bcol, bucket_of(order[0], buckets, bounds))
     for n, (k, v) in outputs.items():
         staged = staged.withColumn(f"_scan_v_{n}", _col(v))
 
@@ -137,8 +155,18 @@ def running(
             carried.append(F.last(b, ignorenulls=True).over(w_prev).alias(f"_scan_p_{n}"))
     prefix = per_bucket.select(*by, bcol, *carried)
 
-    # A plain equi-join on (key, bucket) keeps the windowed side where it is.
-    joined = inside.join(prefix, [*by, bcol], "left")
+    rest = [c for c in by if co_keys and c not in co_keys]
+    if not rest:
+        # A plain equi-join on (key, bucket) keeps the windowed side where it is.
+        joined = inside.join(prefix, [*by, bcol], "left")
+    else:
+        # One row per (co_keys, bucket) holding the prefixes of every remaining key.
+        entry = F.struct(*[F.col(f"_scan_p_{n}") for n in outputs])
+        maps = prefix.groupBy(*co_keys, bcol).agg(
+            F.map_from_entries(F.collect_list(F.struct(F.struct(*rest), entry))).alias("_scan_map"))
+        looked = inside.join(maps, [*co_keys, bcol], "left").withColumn(
+            "_scan_hit", F.element_at(F.col("_scan_map"), F.struct(*[F.col(c) for c in rest])))
+        joined = looked.select("*", *[F.col(f"_scan_hit._scan_p_{n}").alias(f"_scan_p_{n}") for n in outputs])
 
     finals = []
     for n, (k, _) in outputs.items():

@@ -191,7 +191,9 @@ def enriched_changelog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _replay(spark, data_dir)
     msgs = rows.select("seq", F.col("geohash").alias("msg_key"), _export_value(rows).alias("value"))
     out = run_folder(spark, "enriched_changelog_export")
-    ordered = msgs.repartition("msg_key").sortWithinPartitions("msg_key", "seq")
+    # Range partitions on (cell, seq) keep each cell's messages in seq order
+    # across files while splitting a hot cell over several tasks.
+    ordered = msgs.repartitionByRange("msg_key", "seq").sortWithinPartitions("msg_key", "seq")
     write_parquet(ordered, out, mode="append")
     return spark.read.parquet(out)
 

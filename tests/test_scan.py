@@ -24,3 +24,20 @@ def test_bucketed_equals_plain(spark, buckets, exclusive):
     split = running(df, ["k"], ["seq"], outputs, exclusive=exclusive, buckets=buckets, bounds=(0, 1300))
     key = ["seq", "k", "v", "s", "c", "m", "l"]
     assert sorted(plain.select(*key).collect()) == sorted(split.select(*key).collect())
+
+
+@pytest.mark.parametrize("buckets", [3, 11])
+def test_co_partitioned_scan_equals_plain(spark, buckets):
+    from geoweave.operators.scan import BUCKET_COL, with_bucket
+
+    rng = random.Random(buckets * 7)
+    # Hot key "h" spread over few dates; some keys have one row.
+    rows = [(i, "h" if rng.random() < 0.6 else rng.choice("xyz"), rng.choice(["d1", "d2", "d3"]), rng.randint(-9, 9))
+            for i in range(500)]
+    df = spark.createDataFrame(rows, "seq bigint, k string, d string, v int")
+    outputs = {"s": ("sum", F.col("v")), "c": ("count", F.col("v")), "l": ("last", F.col("v"))}
+    plain = running(df, ["k", "d"], ["seq"], outputs)
+    staged = with_bucket(df, "seq", buckets, (0, 499)).repartition("k", BUCKET_COL)
+    split = running(staged, ["k", "d"], ["seq"], outputs, buckets=buckets, bounds=(0, 499), co_keys=["k"])
+    key = ["seq", "k", "d", "v", "s", "c", "l"]
+    assert sorted(plain.select(*key).collect()) == sorted(split.select(*key).collect())
