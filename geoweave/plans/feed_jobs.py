@@ -8,6 +8,7 @@ one batch run, with the same rows the continuous job emits.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +42,16 @@ def _feeds(spark: SparkSession, data_dir: str, max_seq: int | None = None):
 def ingest(decoded: DataFrame, columns: list[str], out_dir: str) -> tuple[str, str]:
     """Write valid rows to `<out_dir>/valid` and rejected messages to `<out_dir>/quarantine`.
 
-    The decoded frame is checkpointed once so that both outputs come from the
-    same decoding pass.
+    The decoded frame is persisted so that both outputs come from one
+    decoding pass; a lost executor's blocks are recomputed from the input.
     """
     keep = list(dict.fromkeys([*columns, "seq", "reason", "payload"]))
-    staged = decoded.select(*keep).checkpoint()
-    valid = write_parquet(staged.where(F.col("reason").isNull()).select(*columns), f"{out_dir}/valid")
-    bad = write_parquet(feeds.quarantine(staged), f"{out_dir}/quarantine")
+    staged = decoded.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = write_parquet(staged.where(F.col("reason").isNull()).select(*columns), f"{out_dir}/valid")
+        bad = write_parquet(feeds.quarantine(staged), f"{out_dir}/quarantine")
+    finally:
+        staged.unpersist()
     return valid, bad
 
 
@@ -112,7 +116,7 @@ def daily_average_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wf, _ = _feeds(spark, data_dir)
     out = run_folder(spark, "daily_average_publish")
-    decoded = weather_messages(wf).checkpoint()
+    decoded = weather_messages(wf).persist(StorageLevel.MEMORY_AND_DISK)
     write_parquet(feeds.quarantine(decoded), f"{out}/quarantine")
     valid = decoded.where(F.col("reason").isNull())
     d = daily.daily_count_sum(valid)
@@ -122,6 +126,7 @@ def daily_average_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         avg.alias("avg_c"), plus32_fahrenheit(avg).alias("avg_f"),
     )
     path = replace_partitioned(table.repartition("day"), f"{out}/daily_average", ["day"])
+    decoded.unpersist()
     return spark.read.parquet(path).select("geohash", "wthr_date", "day", "cnt", "avg_c", "avg_f")
 
 

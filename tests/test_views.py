@@ -226,3 +226,33 @@ def test_stream_tables_equal_batch(spark, odd):
     for r in feed_jobs.hotel_feed_ingest(spark, odd).collect():
         hw[r.geohash] = max(hw.get(r.geohash, r.seq), r.seq)
     assert hotels == hw
+
+
+def test_operations_views(spark, odd, raw):
+    from geoweave.plans import operations_jobs
+
+    w = [(s, ts, r) for s, ts, p in raw["wf"] for _, r in [decode_weather(p)] if r]
+    h = [(s, r) for s, _, p in raw["hf"] for _, r in [decode_hotel(p)] if r]
+    days, reads, hotels, seqs = defaultdict(set), Counter(), Counter(), defaultdict(list)
+    for s, _, r in w:
+        days[r["geohash"]].add(r["wthr_date"])
+        reads[r["geohash"]] += 1
+        seqs[r["geohash"]].append(s)
+    for s, r in h:
+        hotels[r["geohash"]] += 1
+        seqs[r["geohash"]].append(s)
+    got = {x.geohash: x for x in operations_jobs.cell_state_size(spark, odd).collect()}
+    assert set(got) == set(seqs)
+    for cell, x in got.items():
+        assert (x.day_entries, x.readings, x.hotel_records) == (len(days[cell]), reads[cell], hotels[cell])
+        assert x.has_both == (reads[cell] > 0 and hotels[cell] > 0)
+        assert (x.first_seq, x.last_seq) == (min(seqs[cell]), max(seqs[cell]))
+
+    fresh = {x.geohash: x for x in operations_jobs.snapshot_freshness(spark, odd).collect()}
+    snap = {x.geohash: x for x in feed_jobs.hotel_weather_snapshot(spark, odd).collect()}
+    assert set(fresh) == set(snap)
+    last_b = max(_utc_day(ts) for _, ts, _ in w)
+    for cell, x in fresh.items():
+        latest = max((s, ts) for s, ts, r in w if r["geohash"] == cell)
+        assert x.updated_day == _utc_day(latest[1]) and x.idle_days == (last_b - x.updated_day).days
+        assert x.date == snap[cell].date
