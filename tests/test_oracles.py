@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duck, duck_rows, same_rows
-from geoweave.plans import enrichment_jobs, hotel_jobs, quality_jobs, weather_jobs
+from geoweave.plans import building_block_jobs, enrichment_jobs, hotel_jobs, quality_jobs, weather_jobs
 
 CHECKED = [
     (weather_jobs, "derive_fahrenheit"), (weather_jobs, "daily_count_sum"), (weather_jobs, "daily_average"),
@@ -20,7 +20,8 @@ CHECKED = [
     (quality_jobs, "fahrenheit_mismatch"), (quality_jobs, "repeated_readings"), (quality_jobs, "late_readings"),
     (quality_jobs, "stale_day_cells"), (quality_jobs, "outlier_readings"), (quality_jobs, "busiest_cells"),
     (quality_jobs, "approx_heavy_cells"), (quality_jobs, "cell_prefix_rollup"),
-    (quality_jobs, "cell_temperature_trend"),
+    (quality_jobs, "cell_temperature_trend"), (building_block_jobs, "key_by_cell_day"),
+    (building_block_jobs, "rekey_by_cell"), (building_block_jobs, "key_hotels_by_cell"),
 ]
 
 
