@@ -127,7 +127,8 @@ def daily_average_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = replace_partitioned(table.repartition("day"), f"{out}/daily_average", ["day"])
     decoded.unpersist()
-    return spark.read.parquet(path).select("geohash", "wthr_date", "day", "cnt", "avg_c", "avg_f")
+    # Read back with the table's schema: day folders hold text, not inferred dates.
+    return spark.read.schema(table.schema).parquet(path).select("geohash", "wthr_date", "day", "cnt", "avg_c", "avg_f")
 
 
 # ---------------------------------------------------------------- replay of the enrichment
