@@ -60,7 +60,7 @@ def _text_schema(keys) -> T.StructType:
 
 
 def _is_blank(payload: Column) -> Column:
-    return payload.isNull() | (F.regexp_replace(payload, r"\s", "") == "")
+    return payload.isNull() | payload.rlike(r"^\s*$")
 
 
 def _parse_once(feed: DataFrame, payload: str, keys) -> DataFrame:

@@ -32,9 +32,20 @@ def error_summary(weather_decoded: DataFrame, hotel_decoded: DataFrame) -> DataF
     )
 
 
+def payload_digest(payload: str = "payload") -> F.Column:
+    """SHA-256 of the payload bytes, the grouping key for byte-identical payloads.
+
+    Grouping by a 32-byte digest instead of the text keeps the shuffle small
+    however long the payloads are; a SHA-256 collision is not a practical
+    concern.
+    """
+    return F.sha2(F.col(payload), 256)
+
+
 def repeated_payloads(feed: DataFrame, feed_name: str) -> DataFrame:
     """Groups of messages with byte-identical non-null payloads (two or more)."""
-    g = feed.where(F.col("payload").isNotNull()).groupBy("payload").agg(
+    keyed = feed.where(F.col("payload").isNotNull()).select("seq", payload_digest().alias("digest"))
+    g = keyed.groupBy("digest").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"), F.max("seq").alias("last_seq")
     )
     return g.where(F.col("copies") >= 2).select(
@@ -60,7 +71,7 @@ def volume_by_day(decoded: DataFrame, feed_name: str) -> DataFrame:
     )
     firsts = (
         m.where(F.col("payload").isNotNull())
-        .groupBy("payload").agg(F.min_by("day", "seq").alias("day"))
+        .groupBy(payload_digest().alias("digest")).agg(F.min_by("day", "seq").alias("day"))
         .groupBy("day").agg(F.count(F.lit(1)).alias("firsts"))
     )
     return per_day.join(firsts, "day", "left").select(
