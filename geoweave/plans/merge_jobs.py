@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.columns import date_part, empty_if_null, number_text, plus32_fahrenheit
 from geoweave.operators import daily
+from geoweave.operators import hotels as hotel_ops
+from geoweave.operators.hotels import VERSION_FIELDS
 from geoweave.operators.incremental import add_counts, merged_up_to, newest, record_merge, stored, upsert
 from geoweave.session import run_folder
-from geoweave.sources.tables import feed_hotels, feed_readings, read_table, readings
+from geoweave.sources.tables import feed_hotels, feed_readings, hotels_with_id, read_table, readings
 
 HOTEL_FIELDS = ["id", "name", "country", "city", "address", "latitude", "longitude"]
 
@@ -135,3 +137,37 @@ def hotel_weather_snapshot_merge(spark: SparkSession, data_dir: str, cut: int |
     return stored(spark, f"{root}/snapshot").select(
         "geohash", "seq", "id", "name", "country", "city", "address", "latitude", "longitude",
         "date", "avg_temp_c", "avg_temp_f")
+
+
+# ---------------------------------------------------------------- hotel history
+
+def _reversion(rows: DataFrame) -> DataFrame:
+    """Resolver for the history store: closed versions stay; open versions and new records are re-versioned."""
+    closed = rows.where(F.col("is_current") == F.lit(False))
+    open_rows = rows.where(F.col("is_current").isNull() | F.col("is_current")).select(
+        "id", F.col("from_seq").alias("seq"), *VERSION_FIELDS)
+    return closed.unionByName(hotel_ops.hotel_history(open_rows).select(*closed.columns))
+
+
+def merge_hotel_history(spark: SparkSession, store: str, hotel_list: DataFrame) -> None:
+    """Fold hotel records after the last merge into the stored version history, closing replaced versions."""
+    new = _after(hotel_list, merged_up_to(spark, store))
+    up_to = _max_seq(new.select("seq"))
+    if up_to is None:
+        return
+    records = hotels_with_id(new)
+    as_rows = records.select(
+        "id", F.col("seq").alias("from_seq"), F.lit(None).cast("bigint").alias("to_seq"),
+        F.lit(None).cast("boolean").alias("is_current"), *VERSION_FIELDS)
+    upsert(spark, store, as_rows, ["id"], _reversion)
+    record_merge(spark, store, up_to)
+
+
+def hotel_history(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
+    """The version history of every hotel id, built up to `cut` and then merged with later records."""
+    hl = read_table(spark, data_dir, "hotel_list")
+    cut = median_seq(hl) if cut is None else cut
+    store = run_folder(spark, "hotel_history")
+    merge_hotel_history(spark, store, hl.where(F.col("seq") <= cut))
+    merge_hotel_history(spark, store, hl)
+    return stored(spark, store).select("id", "from_seq", "to_seq", "is_current", *VERSION_FIELDS)

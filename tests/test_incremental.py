@@ -64,3 +64,17 @@ def test_join_snapshot_law(spark, odd):
     assert set(last) == set(join)
     for k, r in join.items():
         assert last[k].id == r.id and math.isclose(last[k].avg_c, r.avg_c, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("fraction", [0.3, 0.7])
+def test_history_merge_equals_full(spark, odd, fraction):
+    from geoweave.plans import hotel_jobs
+
+    hl = spark.read.parquet(f"{odd}/hotel_list.parquet")
+    lo, hi = hl.agg(F.min("seq"), F.max("seq")).first()
+    cut = int(lo + (hi - lo) * fraction)
+    cols = ["id", "from_seq", "to_seq", "is_current", "name", "country", "city", "address", "latitude",
+            "longitude", "geohash"]
+    merged = sorted(tuple(r) for r in merge_jobs.hotel_history(spark, odd, cut=cut).select(*cols).collect())
+    full = sorted(tuple(r) for r in hotel_jobs.hotel_history(spark, odd).select(*cols).collect())
+    assert merged == full
