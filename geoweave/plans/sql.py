@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries that check the jobs.
+"""DuckDB SQL fragments shared by the SQL statements that check the jobs.
 
 Each job module keeps its own reference SQL next to the job it checks; these
 fragments spell the 4-character geohash and the cleaned tables once.

@@ -1,7 +1,8 @@
 """Small enrichment scenarios built by the tests, in batch and as landed topic files.
 
-Hotel A and its readings follow the job's own test cases; the other
-scenarios pin rules those cases leave open.  All records are made up.
+Hotel A with one or two days of readings are the basic cases; the others pin
+the rules on late records, shared cells, hotel updates, repeats, other cells,
+trusted geohashes and dates with a time part.  All records are made up.
 """
 
 from __future__ import annotations
@@ -32,26 +33,26 @@ def H(record: dict):
 
 # name -> (records in arrival order, expected changelog as (hotel id, date, C, F))
 SCENARIOS = {
-    "T2_nothing": ([], []),
-    "T3_weather_only": ([W(1, 13.8, lng=-0.046923, f=56.8)], []),
-    "T4_hotel_only": ([H({k: HOTEL_A[k] for k in ("Latitude", "Longitude", "Geohash")})], []),
-    "T5_two_days": ([H(HOTEL_A), W(1, 10.0), W(2, 13.8)],
+    "nothing": ([], []),
+    "weather_only": ([W(1, 13.8, lng=-0.046923, f=56.8)], []),
+    "hotel_only": ([H({k: HOTEL_A[k] for k in ("Latitude", "Longitude", "Geohash")})], []),
+    "two_days": ([H(HOTEL_A), W(1, 10.0), W(2, 13.8)],
                     [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098432", "2016-10-02", 13.8, 45.8)]),
-    "T6_mean_of_day": ([H(HOTEL_A), W(1, 10.0), W(1, -10.0)],
+    "mean_of_day": ([H(HOTEL_A), W(1, 10.0), W(1, -10.0)],
                        [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098432", "2016-10-01", 0.0, 32.0)]),
-    "X1_late_hotel": ([W(1, 10.0), W(2, 13.8), H(HOTEL_A)], [("3401614098432", "2016-10-02", 13.8, 45.8)]),
-    "X2_shared_cell": ([H(HOTEL_A), H(HOTEL_B), W(1, 10.0)], [("3401614098433", "2016-10-01", 10.0, 42.0)]),
-    "X3_late_reading": ([H(HOTEL_A), W(1, 10.0), W(2, 13.8), W(1, -10.0)],
+    "late_hotel": ([W(1, 10.0), W(2, 13.8), H(HOTEL_A)], [("3401614098432", "2016-10-02", 13.8, 45.8)]),
+    "shared_cell": ([H(HOTEL_A), H(HOTEL_B), W(1, 10.0)], [("3401614098433", "2016-10-01", 10.0, 42.0)]),
+    "late_reading": ([H(HOTEL_A), W(1, 10.0), W(2, 13.8), W(1, -10.0)],
                         [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098432", "2016-10-02", 13.8, 45.8),
                          ("3401614098432", "2016-10-01", 0.0, 32.0)]),
-    "X4_hotel_update": ([H(HOTEL_A), W(1, 10.0), H(HOTEL_B)],
+    "hotel_update": ([H(HOTEL_A), W(1, 10.0), H(HOTEL_B)],
                         [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098433", "2016-10-01", 10.0, 42.0)]),
-    "X5_duplicates": ([H(HOTEL_A), W(1, 10.0), W(1, 10.0), W(1, -10.0)],
+    "duplicates": ([H(HOTEL_A), W(1, 10.0), W(1, 10.0), W(1, -10.0)],
                       [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098432", "2016-10-01", 10.0, 42.0),
                        ("3401614098432", "2016-10-01", 3.3333333333333335, 35.333333333333336)]),
-    "X6_other_cell": ([H(HOTEL_A), W(1, 10.0, lat=16.0477, lng=-77.5231)], []),
-    "X7_trusted_hash": ([H({**HOTEL_A, "Geohash": "GCPV"}), W(1, 10.0)], []),
-    "X8_spaced_date": ([H(HOTEL_A), W(1, 10.0, date="2016-10-01 09:00"), W(1, -10.0, date="2016-10-01 21:00")],
+    "other_cell": ([H(HOTEL_A), W(1, 10.0, lat=16.0477, lng=-77.5231)], []),
+    "trusted_hash": ([H({**HOTEL_A, "Geohash": "GCPV"}), W(1, 10.0)], []),
+    "spaced_date": ([H(HOTEL_A), W(1, 10.0, date="2016-10-01 09:00"), W(1, -10.0, date="2016-10-01 21:00")],
                        [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098432", "2016-10-01", -10.0, 22.0)]),
 }
 
