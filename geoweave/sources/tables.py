@@ -28,8 +28,8 @@ def balanced(df: DataFrame, key: str = "seq") -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has cores.
 
     A table stored as a few large row groups is scanned by a few tasks; the
-    per-message work that follows (JSON decoding, cells) would then use a
-    few cores.  Such inputs are hash-partitioned by `key` first.  Inputs
+    per-message work that follows (JSON decoding) would then use a few
+    cores.  Such inputs are hash-partitioned by `key` first.  Inputs
     already split wider than the cluster are returned unchanged, so at scale
     this adds no shuffle.
     """
@@ -44,10 +44,9 @@ def distinct_readings(weather_obs: DataFrame) -> DataFrame:
 
     Rows that share a `seq` are exact copies of each other, so a `distinct`
     over the row is the same as keeping one row per `seq`, and it runs as a
-    hash aggregate instead of a sort-based one.  When the input had to be
-    spread by `seq`, that partitioning already satisfies the aggregate.
+    hash aggregate (combined on the map side) instead of a sort-based one.
     """
-    return balanced(weather_obs).select(*READING_COLUMNS).distinct()
+    return weather_obs.select(*READING_COLUMNS).distinct()
 
 
 def readings(weather_obs: DataFrame, precision: int = 4) -> DataFrame:
@@ -58,18 +57,18 @@ def readings(weather_obs: DataFrame, precision: int = 4) -> DataFrame:
     filter runs before the de-duplication shuffle, so only useful rows move;
     the cell is computed after it, on de-duplicated and evenly spread rows.
     """
-    kept = balanced(weather_obs).select(*READING_COLUMNS).where(has_day("wthr_date")).distinct()
+    kept = weather_obs.select(*READING_COLUMNS).where(has_day("wthr_date")).distinct()
     return with_geohash(kept, precision=precision).where(F.col("geohash").isNotNull())
 
 
 def hotel_records(hotel_list: DataFrame) -> DataFrame:
     """Hotel archive rows with each `seq` once (rows sharing a `seq` are exact copies)."""
-    return balanced(hotel_list).select(*HOTEL_LIST_COLUMNS).distinct()
+    return hotel_list.select(*HOTEL_LIST_COLUMNS).distinct()
 
 
 def hotels_with_id(hotel_list: DataFrame) -> DataFrame:
     """Hotel records that carry a usable id (non-null and non-empty)."""
-    rec = balanced(hotel_list).select(*HOTEL_LIST_COLUMNS).where(F.col("id").isNotNull() & (F.col("id") != ""))
+    rec = hotel_list.select(*HOTEL_LIST_COLUMNS).where(F.col("id").isNotNull() & (F.col("id") != ""))
     return rec.distinct()
 
 
