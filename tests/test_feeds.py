@@ -93,3 +93,24 @@ def test_changelog_laws(spark, odd, model):
     per_cell = {r.geohash: r for r in feed_jobs.changelog_rows_per_cell(spark, odd).collect()}
     assert sum(r.rows for r in per_cell.values()) == len(model["rows"])
     assert all(r.rows == r.from_hotels + r.from_weather for r in per_cell.values())
+
+
+def test_changelog_does_not_depend_on_partitioning(spark, odd):
+    from geoweave.operators.changelog import as_published, enrichment_changelog
+    from geoweave.sources.tables import feed_hotels, feed_readings
+
+    hf = spark.read.parquet(f"{odd}/hotel_feed.parquet")
+    wf = spark.read.parquet(f"{odd}/weather_feed.parquet")
+    cols = ["seq", "geohash", "id", "date", "avg_temp_c"]
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, buckets in [("3", 1), ("8", 1), ("5", 4), ("13", 9)]:
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            rows = as_published(enrichment_changelog(feed_hotels(hf.repartition(7)), feed_readings(wf.repartition(5)),
+                                                     buckets=buckets))
+            results.append(sorted((r.seq, r.geohash, r.id, r.date, round(float(r.avg_temp_c), 9))
+                                  for r in rows.select(*cols).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert all(r == results[0] for r in results[1:])
