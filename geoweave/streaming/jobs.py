@@ -24,7 +24,7 @@ from geoweave.functions.columns import date_part, number_text, plus32_fahrenheit
 from geoweave.operators.latest import latest_by_key
 from geoweave.streaming.state import (
     CELL_STATE_SCHEMA, CELL_WEATHER_SCHEMA, ENRICHED_SCHEMA, HOTEL_SIDE, WEATHER_SIDE,
-    WEATHER_STATE_SCHEMA, current_weather, enrich_cell,
+    WEATHER_STATE_SCHEMA, EnrichCellProcessor, current_weather, enrich_cell,
 )
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,11 +71,23 @@ def enrichment_events(hotel_raw: DataFrame, weather_raw: DataFrame) -> DataFrame
     return h.unionByName(w)
 
 
-def enriched_changelog(events: DataFrame) -> DataFrame:
-    """The enrichment changelog of an event stream (or a batch of events), as published rows."""
-    rows = events.groupBy("geohash").applyInPandasWithState(
-        enrich_cell, ENRICHED_SCHEMA, CELL_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def enriched_changelog(events: DataFrame, state: str = "group") -> DataFrame:
+    """The enrichment changelog of an event stream, as published rows.
+
+    `state="group"` keeps each cell's state as one value (`applyInPandasWithState`,
+    any state store); `state="map"` keeps one map entry per day
+    (`transformWithStateInPandas`, RocksDB state store), so a micro-batch
+    writes only the days it touches.
+    """
+    if state == "map":
+        rows = events.groupBy("geohash").transformWithStateInPandas(
+            statefulProcessor=EnrichCellProcessor(), outputStructType=ENRICHED_SCHEMA,
+            outputMode="Append", timeMode="None",
+        )
+    else:
+        rows = events.groupBy("geohash").applyInPandasWithState(
+            enrich_cell, ENRICHED_SCHEMA, CELL_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
     return rows.select(
         "seq", "geohash", "source", "id", "name", "country", "city", "address", "latitude", "longitude",
         date_part("wthr_date").alias("date"),
@@ -106,13 +118,18 @@ def start_enrichment(
     kafka_servers: str | None = None,
     available_now: bool = False,
     interval: str = "1 second",
+    state: str = "group",
 ) -> list[StreamingQuery]:
     """Start the enrichment changelog and its quarantine as two streaming queries.
 
     `output` is a folder (parquet) or a topic (kafka, keyed by cell).  Each
-    query keeps its own checkpoint below `checkpoint`.
+    query keeps its own checkpoint below `checkpoint`.  `state="map"` keeps
+    per-day sums as map entries (see `enriched_changelog`) and switches the
+    session to the RocksDB state store, which that requires.
     """
-    rows = enriched_changelog(enrichment_events(hotel_raw, weather_raw))
+    if state == "map":
+        use_rocksdb_state(spark)
+    rows = enriched_changelog(enrichment_events(hotel_raw, weather_raw), state=state)
     if sink_format == "kafka":
         w = (as_messages(rows).writeStream.format("kafka")
              .option("kafka.bootstrap.servers", kafka_servers).option("topic", output))
