@@ -1,0 +1,29 @@
+"""Jobs: one function per query, `job(spark, data_dir) -> DataFrame`.
+
+`JOBS` names every job for the command line (`python -m geoweave`).
+"""
+
+from __future__ import annotations
+
+from geoweave.plans import (
+    building_block_jobs, enrichment_jobs, feed_jobs, hotel_jobs, merge_jobs, operations_jobs, quality_jobs,
+    spatial_jobs, stream_jobs, weather_jobs,
+)
+
+
+def _collect_jobs() -> dict:
+    jobs = {}
+    for module in (weather_jobs, enrichment_jobs, feed_jobs, hotel_jobs, quality_jobs, stream_jobs,
+                   merge_jobs, spatial_jobs, operations_jobs, building_block_jobs):
+        for name in dir(module):
+            fn = getattr(module, name)
+            if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
+                params = list(getattr(fn, "__code__", None).co_varnames[:2]) if hasattr(fn, "__code__") else []
+                if params == ["spark", "data_dir"]:
+                    jobs.setdefault(name, fn)
+    # The history job keeps its table by merging; the one-shot form stays reachable by module.
+    jobs["hotel_history"] = merge_jobs.hotel_history
+    return jobs
+
+
+JOBS = _collect_jobs()

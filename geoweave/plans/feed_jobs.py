@@ -165,7 +165,7 @@ def hotel_weather_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(spark, _snapshot(spark, data_dir), "hotel_weather_snapshot", run_folder(spark, "tables"))
 
 
-def default_cut(spark: SparkSession, data_dir: str) -> int:
+def _default_cut(spark: SparkSession, data_dir: str) -> int:
     """A seq near the middle of the weather topic, the default cut of the as-of and merge jobs."""
     wf, _ = _feeds(spark, data_dir)
     return int(wf.agg(F.percentile_approx("seq", 0.5, 10000).alias("m")).first()["m"])
@@ -173,7 +173,7 @@ def default_cut(spark: SparkSession, data_dir: str) -> int:
 
 def hotel_weather_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
     """The enriched snapshot as it stood after arrival `as_of` (default: mid-topic)."""
-    cut = default_cut(spark, data_dir) if as_of is None else as_of
+    cut = _default_cut(spark, data_dir) if as_of is None else as_of
     return _snapshot(spark, data_dir, cut)
 
 
