@@ -12,6 +12,8 @@ import json
 import os
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 HOTEL_A = {
     "Id": "3401614098432", "Name": "London Suites", "Country": "GB", "City": "London",
@@ -21,6 +23,11 @@ HOTEL_A = {
 HOTEL_B = {**HOTEL_A, "Id": "3401614098433"}
 A_LAT, A_LNG = 51.5215508, -0.0469238
 
+FEED_ARROW_SCHEMA = pa.schema([
+    ("seq", pa.int64()), ("topic_partition", pa.int32()), ("broker_ts", pa.timestamp("us", tz="UTC")),
+    ("msg_key", pa.string()), ("payload", pa.string()),
+])
+
 
 def W(day: int, c: float, lat: float = A_LAT, lng: float = A_LNG, date: str | None = None, f: float | None = None):
     return ("W", {"lng": lng, "lat": lat, "avg_tmpr_f": c + 32 if f is None else f, "avg_tmpr_c": c,
@@ -85,7 +92,7 @@ def land(records, root: str, pieces: int = 1):
     for p in range(pieces):
         chunk = rows[bounds[p]:bounds[p + 1]]
         for feed, kind in (("hotel", "H"), ("weather", "W")):
-            sel = [(s, json.dumps(r)) for s, k, r in chunk if k == kind]
+            sel = [(s, r if isinstance(r, str) else json.dumps(r)) for s, k, r in chunk if k == kind]
             pdf = pd.DataFrame({
                 "seq": pd.Series([s for s, _ in sel], dtype="int64"),
                 "topic_partition": pd.Series([0] * len(sel), dtype="int32"),
@@ -95,7 +102,7 @@ def land(records, root: str, pieces: int = 1):
                 "payload": pd.Series([p_ for _, p_ in sel], dtype="object"),
             })
             path = f"{root}/{feed}/part-{p:04d}.parquet"
-            pdf.to_parquet(path, index=False)
+            pq.write_table(pa.Table.from_pandas(pdf, schema=FEED_ARROW_SCHEMA, preserve_index=False), path)
             stamp_arrival(path, p)
 
 
