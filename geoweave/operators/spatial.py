@@ -111,3 +111,49 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     root = e.groupBy("u").agg(F.min("v").alias("root")).withColumn("root", F.least("root", "u"))
     labels = nodes.select("cell").join(root.select(F.col("u").alias("cell"), "root"), "cell", "left")
     return labels.select("cell", F.coalesce("root", "cell").alias("region"))
+
+
+def estimate_daily_means(points: DataFrame, targets: DataFrame, max_ring: int = 2, day_window: int = 3,
+                         band_rows: int = 8) -> DataFrame:
+    """Estimate a daily mean for each target (cell, x, y, day) from known points (cell, x, y, day, c).
+
+    In order of preference:
+
+    * `neighbours`: the mean of the daily means of cells within `max_ring`
+      rings on that day, weighted by 1 / ring;
+    * `nearby_days`: the mean of the cell's own daily means within
+      `day_window` days, weighted by 1 / distance in days;
+    * `latitude_band`: the mean of all daily means that day in the same band
+      of `band_rows` grid rows (similar latitude).
+
+    Targets with none of these get a null estimate and method `none`.  Every
+    lookup is an equi-join against the points, with a constant number of
+    candidates per target.
+    """
+    near = shifted(targets, max_ring, min_ring=1)
+    by_cells = near.join(
+        points.select(F.col("x").alias("nx"), F.col("y").alias("ny"), "day", F.col("c").alias("nc")),
+        ["nx", "ny", "day"],
+    ).groupBy("cell", "day").agg(
+        (F.sum(F.col("nc") / F.col("ring")) / F.sum(F.lit(1.0) / F.col("ring"))).alias("est_neighbours"),
+        F.count(F.lit(1)).alias("n_neighbours"),
+    )
+    offsets = F.array(*[F.lit(k) for k in range(-day_window, day_window + 1) if k != 0])
+    around = targets.select("cell", "day", F.explode(offsets).alias("k")).withColumn(
+        "nday", F.date_add("day", F.col("k")))
+    by_days = around.join(points.select("cell", F.col("day").alias("nday"), F.col("c").alias("dc")),
+                          ["cell", "nday"]).groupBy("cell", "day").agg(
+        (F.sum(F.col("dc") / F.abs("k")) / F.sum(F.lit(1.0) / F.abs("k"))).alias("est_days"),
+        F.count(F.lit(1)).alias("n_days"))
+    bands = points.groupBy((F.col("y") / band_rows).cast("int").alias("band"), "day").agg(
+        F.avg("c").alias("est_band"), F.count(F.lit(1)).alias("n_band"))
+    g = targets.withColumn("band", (F.col("y") / band_rows).cast("int"))
+    j = (g.join(by_cells, ["cell", "day"], "left").join(by_days, ["cell", "day"], "left")
+         .join(bands, ["band", "day"], "left"))
+    method = (F.when(F.col("est_neighbours").isNotNull(), "neighbours")
+              .when(F.col("est_days").isNotNull(), "nearby_days")
+              .when(F.col("est_band").isNotNull(), "latitude_band").otherwise("none"))
+    est = F.coalesce("est_neighbours", "est_days", "est_band")
+    sources = F.coalesce("n_neighbours", "n_days", "n_band", F.lit(0))
+    return j.select("cell", "x", "y", "day", est.alias("est_c"), method.alias("method"),
+                    sources.cast("long").alias("sources"))

@@ -48,52 +48,21 @@ def temperature_gap_fill(spark: SparkSession, data_dir: str, max_ring: int = 2,
     """Estimated daily mean Celsius for hotel cells on days without readings.
 
     Targets: the cells of the hotels' own coordinates, on every day from the
-    first to the last reported day.  For a target without readings the
-    estimate is, in order of preference:
-
-    * `neighbours`: the mean of the daily means of weather cells within
-      `max_ring` rings on that day, weighted by 1 / ring;
-    * `nearby_days`: the mean of the cell's own daily means within
-      `day_window` days, weighted by 1 / distance in days;
-    * `latitude_band`: the mean of all daily means that day in the same band
-      of `band_rows` grid rows (similar latitude).
-
-    Targets with none of these are left without estimate (null, method none).
+    first to the last reported day, that have no reading.  See
+    `operators.spatial.estimate_daily_means` for the estimate.
     """
     obs = read_table(spark, data_dir, "weather_obs")
-    r = readings(obs).withColumn("day", parse_day(date_part("wthr_date"))).where(F.col("day").isNotNull())
-    pts = spatial.cell_grid(r, "lat", "lng").groupBy("cell", "x", "y", "day").agg(F.avg("avg_tmpr_c").alias("c"))
-    pts = pts.checkpoint()
-
+    pts = daily_points(readings(obs)).checkpoint()
     hotels = spatial.cell_grid(_latest_hotels(read_table(spark, data_dir, "hotel_list")), "latitude", "longitude")
     span = pts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     targets = hotels.select("cell", "x", "y").distinct().select(
         "cell", "x", "y", F.explode(F.sequence(span.select("lo").scalar(), span.select("hi").scalar())).alias("day"))
     gaps = targets.join(pts.select("cell", "day"), ["cell", "day"], "left_anti")
+    est = spatial.estimate_daily_means(pts, gaps, max_ring, day_window, band_rows)
+    return est.select(F.col("cell").alias("geohash"), "day", "est_c", "method", "sources")
+
 
-    near = spatial.shifted(gaps, max_ring, min_ring=1)
-    by_cells = near.join(
-        pts.select(F.col("x").alias("nx"), F.col("y").alias("ny"), "day", F.col("c").alias("nc")), ["nx", "ny", "day"]
-    ).groupBy("cell", "day").agg(
-        (F.sum(F.col("nc") / F.col("ring")) / F.sum(F.lit(1.0) / F.col("ring"))).alias("est_neighbours"),
-        F.count(F.lit(1)).alias("n_neighbours"),
-    )
-
-    offsets = F.array(*[F.lit(k) for k in range(-day_window, day_window + 1) if k != 0])
-    around = gaps.select("cell", "day", F.explode(offsets).alias("k")).withColumn("nday", F.date_add("day", F.col("k")))
-    by_days = around.join(pts.select("cell", F.col("day").alias("nday"), F.col("c").alias("dc")), ["cell", "nday"]) \
-        .groupBy("cell", "day").agg(
-            (F.sum(F.col("dc") / F.abs("k")) / F.sum(F.lit(1.0) / F.abs("k"))).alias("est_days"),
-            F.count(F.lit(1)).alias("n_days"))
-
-    bands = pts.groupBy((F.col("y") / band_rows).cast("int").alias("band"), "day").agg(
-        F.avg("c").alias("est_band"), F.count(F.lit(1)).alias("n_band"))
-    g = gaps.withColumn("band", (F.col("y") / band_rows).cast("int"))
-    j = g.join(by_cells, ["cell", "day"], "left").join(by_days, ["cell", "day"], "left").join(bands, ["band", "day"], "left")
-    method = (F.when(F.col("est_neighbours").isNotNull(), "neighbours")
-              .when(F.col("est_days").isNotNull(), "nearby_days")
-              .when(F.col("est_band").isNotNull(), "latitude_band").otherwise("none"))
-    est = F.coalesce("est_neighbours", "est_days", "est_band")
-    sources = F.coalesce("n_neighbours", "n_days", "n_band", F.lit(0))
-    return j.select(F.col("cell").alias("geohash"), "day", est.alias("est_c"), method.alias("method"),
-                    sources.cast("long").alias("sources"))
+def daily_points(readings_df: DataFrame) -> DataFrame:
+    """Daily mean Celsius per cell and parsed day, with the cell's grid position."""
+    r = readings_df.withColumn("day", parse_day(date_part("wthr_date"))).where(F.col("day").isNotNull())
+    return spatial.cell_grid(r, "lat", "lng").groupBy("cell", "x", "y", "day").agg(F.avg("avg_tmpr_c").alias("c"))

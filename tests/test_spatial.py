@@ -93,3 +93,21 @@ def test_nearest_weather_cell_job(spark, odd):
     rows = nearest_weather_cell(spark, odd).collect()
     assert rows and all(0 <= r.ring <= 5 for r in rows)
     assert all(r.ring > 0 or r.cell == r.weather_cell for r in rows)
+
+
+def test_gap_fill_held_out_accuracy(spark, sf001):
+    """Hide a tenth of the known daily means, estimate them, and beat the naive same-day mean."""
+    from geoweave.plans.spatial_jobs import daily_points
+    from geoweave.sources.tables import readings
+
+    pts = daily_points(readings(spark.read.parquet(f"{sf001}/weather_obs.parquet"))).cache()
+    held = F.pmod(F.xxhash64("cell", "day"), F.lit(10)) == 0
+    train, test = pts.where(~held), pts.where(held)
+    est = spatial.estimate_daily_means(train, test.select("cell", "x", "y", "day"))
+    scored = est.join(test.select("cell", "day", "c"), ["cell", "day"]).where(F.col("est_c").isNotNull())
+    naive = test.join(train.groupBy("day").agg(F.avg("c").alias("naive")), "day")
+    mae = scored.agg(F.avg(F.abs(F.col("est_c") - F.col("c")))).first()[0]
+    naive_mae = naive.agg(F.avg(F.abs(F.col("naive") - F.col("c")))).first()[0]
+    coverage = scored.count() / test.count()
+    assert coverage > 0.9 and mae < naive_mae, (mae, naive_mae, coverage)
+    pts.unpersist()
