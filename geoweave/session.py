@@ -36,13 +36,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared work folder: `spark.checkpoint.dir`, or a private one in local mode."""
+    """The shared work folder: the context's checkpoint folder, set from `spark.checkpoint.dir`.
+
+    Only a local-mode session without that setting gets a private folder of
+    its own; on a cluster the setting is required.
+    """
     sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
