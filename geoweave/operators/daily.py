@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.functions.columns import date_part, plus32_fahrenheit, true_fahrenheit
-from geoweave.operators.scan import running
+from geoweave.operators.scan import ROWS_PER_BUCKET, running, split_heavy_keys
 
 
 def daily_count_sum(readings: DataFrame) -> DataFrame:
@@ -80,13 +80,18 @@ def latest_reading_per_cell_day(readings: DataFrame) -> DataFrame:
     ).select("geohash", "wthr_date", "_r.seq", "_r.avg_tmpr_c")
 
 
-def running_daily_average(readings: DataFrame, buckets: int = 1, bounds: tuple | None = None) -> DataFrame:
-    """After each reading, the count and mean of its cell and date so far."""
+def running_daily_average(readings: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> DataFrame:
+    """After each reading, the count and mean of its cell and date so far.
+
+    Cell-dates with more than `rows_per_bucket` readings are scanned in seq
+    ranges (see `geoweave.operators.scan`); `None` never splits.
+    """
+    r = readings.select("seq", "geohash", "wthr_date", "avg_tmpr_c")
+    if rows_per_bucket:
+        r = split_heavy_keys(r, ["geohash", "wthr_date"], "seq", rows_per_bucket)
     r = running(
-        readings.select("seq", "geohash", "wthr_date", "avg_tmpr_c"),
-        ["geohash", "wthr_date"], ["seq"],
+        r, ["geohash", "wthr_date"], ["seq"],
         {"run_cnt": ("count", F.col("avg_tmpr_c")), "run_sum": ("sum", F.col("avg_tmpr_c"))},
-        buckets=buckets, bounds=bounds,
     )
     avg = F.col("run_sum") / F.col("run_cnt")
     return r.select(

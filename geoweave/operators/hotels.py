@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from geoweave.functions.geohash import with_geohash
 from geoweave.functions.text import normalise_name
 from geoweave.operators.latest import latest_by_key
-from geoweave.operators.scan import running
+from geoweave.operators.scan import ROWS_PER_BUCKET, plan_key_buckets, running, with_key_buckets
 
 VERSION_FIELDS = ["name", "country", "city", "address", "latitude", "longitude", "geohash"]
 
 
-def hotel_history(records: DataFrame, buckets: int = 1, bounds: tuple | None = None) -> DataFrame:
+def hotel_history(records: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> DataFrame:
     """Versions per hotel id: a record starts a version unless it repeats the id's previous record.
 
     records: seq, id and the version fields, one row per seq.  Output: id,
@@ -21,17 +21,21 @@ def hotel_history(records: DataFrame, buckets: int = 1, bounds: tuple | None = N
     is_current and the version's fields.
     """
     fields = F.struct(*VERSION_FIELDS)
-    prev = running(records.select("id", "seq", *VERSION_FIELDS), ["id"], ["seq"],
-                   {"_prev": ("last", fields)}, exclusive=True, buckets=buckets, bounds=bounds)
+    rec = records.select("id", "seq", *VERSION_FIELDS)
+    heavy = plan_key_buckets(rec, ["id"], "seq", rows_per_bucket) if rows_per_bucket else None
+    if heavy is not None:
+        rec = with_key_buckets(rec, ["id"], "seq", heavy)
+    prev = running(rec, ["id"], ["seq"], {"_prev": ("last", fields)}, exclusive=True)
     same = F.lit(True)
     for c in VERSION_FIELDS:
         same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
     starts = prev.where(F.col("_prev").isNull() | ~same).select(
         "id", F.col("seq").alias("from_seq"), F.negative("seq").alias("_desc"), *VERSION_FIELDS
     )
-    desc_bounds = None if bounds is None else (-bounds[1], -bounds[0])
-    nxt = running(starts, ["id"], ["_desc"], {"to_seq": ("last", F.col("from_seq"))}, exclusive=True,
-                  buckets=buckets, bounds=desc_bounds)
+    if heavy is not None:
+        # The reverse scan walks each heavy id's seq ranges from the newest down.
+        starts = with_key_buckets(starts, ["id"], "from_seq", heavy, descending=True)
+    nxt = running(starts, ["id"], ["_desc"], {"to_seq": ("last", F.col("from_seq"))}, exclusive=True)
     return nxt.select(
         "id", "from_seq", "to_seq", F.col("to_seq").isNull().alias("is_current"), *VERSION_FIELDS
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.functions.columns import date_part, parse_day, true_fahrenheit
-from geoweave.operators.scan import running
+from geoweave.operators.scan import ROWS_PER_BUCKET, running, split_heavy_keys
 
 
 def fahrenheit_mismatch(distinct_rows: DataFrame, tolerance: float = 0.15) -> DataFrame:
@@ -26,11 +26,12 @@ def repeated_readings(distinct_rows: DataFrame) -> DataFrame:
     return g.where(F.col("copies") >= 2)
 
 
-def late_readings(readings: DataFrame, buckets: int = 1, bounds: tuple | None = None) -> DataFrame:
+def late_readings(readings: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> DataFrame:
     """Readings that arrive after a reading of the same cell with a later day."""
     r = readings.select("seq", "geohash", date_part("wthr_date").alias("day"))
-    seen = running(r, ["geohash"], ["seq"], {"seen_max": ("max", F.col("day"))}, exclusive=True,
-                   buckets=buckets, bounds=bounds)
+    if rows_per_bucket:
+        r = split_heavy_keys(r, ["geohash"], "seq", rows_per_bucket)
+    seen = running(r, ["geohash"], ["seq"], {"seen_max": ("max", F.col("day"))}, exclusive=True)
     late = seen.where(F.col("seen_max") > F.col("day"))
     return late.select(
         "seq", "geohash", "day", "seen_max",

@@ -2,11 +2,18 @@
 
 A plain window `partitionBy(key).orderBy(seq)` sends every row of a key to one
 task, so a cell that holds a third of all readings would run on one core.
-`running` therefore cuts each key's rows into ranges of `seq` ("buckets"),
-computes the aggregate inside each (key, bucket) with a window, summarises
-every bucket in one row, carries those summaries forward over the buckets of
-a key (a small table), and joins the carried prefix back.  The big side is
-partitioned once, by (key, bucket), for both the window and the join.
+`running` therefore cuts the rows of each heavy key into ranges of `seq`
+("buckets"), computes the aggregate inside each (key, bucket) with a window,
+summarises every bucket in one row, carries those summaries forward over the
+buckets of a key (a small table), and joins the carried prefix back.  The
+big side is partitioned once, by (key, bucket), for both the window and the
+join.
+
+Only heavy keys are split.  `plan_key_buckets` finds the keys with more than
+`rows_per_bucket` rows (there can be at most rows / rows_per_bucket of them,
+so the table is small by construction) and gives each as many equal seq
+ranges as it needs; every other key keeps one bucket, so the carried-prefix
+table has about one row per key rather than one per row.
 
 Supported kinds, each over rows strictly before (`exclusive=True`) or up to
 and including the current row:
@@ -14,7 +21,8 @@ and including the current row:
     sum    running sum          count  running count of non-null values
     max    running maximum      last   last non-null value (carry forward)
 
-With `buckets=1` it is exactly the plain window, which is what small inputs use.
+Without a bucket column on the input it is exactly the plain window, which
+is what inputs without heavy keys use.
 """
 
 from __future__ import annotations
@@ -23,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("sum", "count", "max", "last")
+BUCKET_COL = "_scan_bucket"
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
 
@@ -31,26 +40,47 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def plan_buckets(df: DataFrame, order_col: str = "seq",
-                 rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS):
-    """Bucket count and (min, max) of `order_col`, from one small aggregate.
+HEAVY_BROADCAST_ROWS = 200_000
 
-    Returns (1, None) for inputs small enough that a plain window is cheaper.
-    """
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    n = row["n"] or 0
-    buckets = min(max_buckets, max(1, -(-n // rows_per_bucket)))
-    if buckets <= 1 or row["lo"] is None:
-        return 1, None
-    return buckets, (row["lo"], row["hi"])
 
+def plan_key_buckets(df: DataFrame, by: list[str], order_col: str = "seq",
+                     rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> DataFrame | None:
+    """The heavy keys of `df` with their seq range and bucket count, or None when no key is heavy.
 
-def bucket_of(order: Column | str, buckets: int, bounds: tuple) -> Column:
-    """Equal-width range bucket (0 .. buckets-1) of an arrival number."""
-    lo, hi = bounds
-    span = float(hi - lo + 1)
-    raw = F.floor((_col(order).cast("double") - F.lit(float(lo))) / F.lit(span) * F.lit(float(buckets)))
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
+    One aggregate counts rows per key; keys above `rows_per_bucket` rows get
+    ceil(rows / rows_per_bucket) buckets (at most `max_buckets`).  The result
+    is checkpointed, so it is computed once.
+    """
+    stats = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_k_rows"), F.min(order_col).alias("_k_lo"), F.max(order_col).alias("_k_hi"))
+    heavy = stats.where(F.col("_k_rows") > rows_per_bucket).select(
+        *by, "_k_lo", "_k_hi",
+        F.least(F.ceil(F.col("_k_rows") / F.lit(rows_per_bucket)), F.lit(max_buckets)).cast("int").alias("_k_buckets"),
+    ).checkpoint()
+    return heavy if heavy.limit(1).count() else None
+
+
+def with_key_buckets(df: DataFrame, by: list[str], order_col: str, heavy: DataFrame | None,
+                     descending: bool = False) -> DataFrame:
+    """`df` with a bucket per row: equal seq ranges within heavy keys, bucket 0 for every other key.
+
+    The heavy-key table is broadcast only when its row count is under
+    `HEAVY_BROADCAST_ROWS`; it holds at most rows / rows_per_bucket keys.
+    With `descending`, buckets are numbered from the largest seq down, for
+    scans that run against arrival order.
+    """
+    if heavy is None:
+        return df.withColumn(BUCKET_COL, F.lit(0))
+    small = heavy.count() <= HEAVY_BROADCAST_ROWS
+    side = F.broadcast(heavy) if small else heavy
+    j = df.join(side, by, "left")
+    pos = (F.col(order_col).cast("double") - F.col("_k_lo").cast("double")) / (
+        F.col("_k_hi").cast("double") - F.col("_k_lo").cast("double") + F.lit(1.0))
+    raw = F.floor(pos * F.col("_k_buckets"))
+    b = F.least(F.greatest(raw, F.lit(0)), F.col("_k_buckets") - 1)
+    if descending:
+        b = F.col("_k_buckets") - 1 - b
+    return j.withColumn(BUCKET_COL, F.coalesce(b.cast("int"), F.lit(0))).drop("_k_lo", "_k_hi", "_k_buckets")
 
 
 def _window_agg(kind: str, value: Column, w) -> Column:
@@ -65,14 +95,6 @@ def _window_agg(kind: str, value: Column, w) -> Column:
     raise ValueError(f"unknown running kind {kind!r}; expected one of {KINDS}")
 
 
-BUCKET_COL = "_scan_bucket"
-
-
-def with_bucket(df: DataFrame, order_col: str, buckets: int, bounds: tuple) -> DataFrame:
-    """`df` with the range bucket of `order_col`, for callers that partition once for several scans."""
-    return df.withColumn(BUCKET_COL, bucket_of(order_col, buckets, bounds))
-
-
 def running(
     df: DataFrame,
     by: list[str],
@@ -80,8 +102,6 @@ def running(
     outputs: dict[str, tuple[str, Column | str]],
     *,
     exclusive: bool = False,
-    buckets: int = 1,
-    bounds: tuple | None = None,
     co_keys: list[str] | None = None,
 ) -> DataFrame:
     """Add one column per `outputs` entry `name: (kind, value)`, a running aggregate per `by` in `order`.
@@ -89,27 +109,20 @@ def running(
     `order` must be a total order within each key; its first column is the
     numeric arrival number used for bucketing.  Key columns must not be null.
 
-    If `df` already carries a bucket column (see `with_bucket`) it is used
-    as is, so several scans over one input share its partitioning.  With
+    If `df` carries a bucket column (see `with_key_buckets`) the scan is
+    split by it; several scans over one input share its partitioning.  With
     `co_keys`, a subset of `by` by which (with the bucket) the caller has
     already partitioned `df`, the carried prefixes are joined back on
     (co_keys, bucket) only, looking the remaining key columns up in a small
     map per bucket, so the partitioned input is not shuffled again.
     """
     end = -1 if exclusive else Window.currentRow
-    if buckets <= 1:
+    if BUCKET_COL not in df.columns:
         w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
         return df.select("*", *[_window_agg(k, _col(v), w).alias(n) for n, (k, v) in outputs.items()])
 
     bcol = BUCKET_COL
-    if bcol in df.columns:
-        staged = df
-    else:
-        if bounds is None:
-            _, bounds = plan_buckets(df, order[0], rows_per_bucket=1, max_buckets=buckets)
-            if bounds is None:
-                return running(df, by, order, outputs, exclusive=exclusive, buckets=1)
-        staged = df.withColumn(bcol, bucket_of(order[0], buckets, bounds))
+    staged = df
     for n, (k, v) in outputs.items():
         staged = staged.withColumn(f"_scan_v_{n}", _col(v))
 
@@ -180,3 +193,10 @@ def running(
         else:
             finals.append(F.coalesce(a, p).alias(n))
     return joined.select(*[F.col(c) for c in df.columns], *finals)
+
+
+def split_heavy_keys(df: DataFrame, by: list[str], order_col: str = "seq",
+                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """`df` with buckets that split its heavy keys (see `plan_key_buckets`); unchanged if none is heavy."""
+    heavy = plan_key_buckets(df, by, order_col, rows_per_bucket)
+    return df if heavy is None else with_key_buckets(df, by, order_col, heavy)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.codec import HOTEL_COLUMNS, WEATHER_COLUMNS
 from geoweave.operators import changelog, daily, enrich
-from geoweave.operators.scan import plan_buckets
 from geoweave.plans.sql import HOTELS_CTE, READINGS_CTE
 from geoweave.plans.weather_jobs import encode_daily_weather
 from geoweave.session import run_folder
@@ -73,8 +72,7 @@ def key_by_cell_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each reading, its day's mean so far re-keyed by cell alone, date cut at the first space."""
     obs = read_table(spark, data_dir, "weather_obs")
-    buckets, bounds = plan_buckets(obs.select("seq"))
-    run = daily.running_daily_average(readings(obs), buckets=buckets, bounds=bounds)
+    run = daily.running_daily_average(readings(obs))
     return run.select("seq", F.col("geohash").alias("key"), "date", "avg_c", "avg_f")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.operators import changelog, enrich
-from geoweave.operators.scan import plan_buckets
 from geoweave.plans.sql import HOTELS_CTE, READINGS_CTE
 from geoweave.sources.tables import hotel_records, hotels_with_id, read_table, readings
 
@@ -62,8 +61,7 @@ def hotel_weather_join_computed_cell(spark: SparkSession, data_dir: str) -> Data
 def hotel_weather_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment changelog replayed over the archives, one row per record that leaves its cell enriched."""
     hl, wo = _inputs(spark, data_dir)
-    buckets, bounds = plan_buckets(hl.select("seq").unionByName(wo.select("seq")))
-    rows = changelog.enrichment_changelog(hotel_records(hl), readings(wo), buckets=buckets, bounds=bounds)
+    rows = changelog.enrichment_changelog(hotel_records(hl), readings(wo))
     return rows.select(
         "seq", "geohash", "id", "name", "country", "city", "address", "latitude", "longitude",
         "date", "avg_c", "avg_f",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geoweave.functions.codec import hotel_json
 from geoweave.functions.columns import date_part, plus32_fahrenheit
 from geoweave.operators import changelog, daily, feeds
-from geoweave.operators.scan import plan_buckets, running
+from geoweave.operators.scan import running, split_heavy_keys
 from geoweave.session import run_folder
 from geoweave.sources.sinks import publish_table, replace_partitioned, write_parquet
 from geoweave.sources.tables import (
@@ -135,8 +135,7 @@ def daily_average_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay(spark: SparkSession, data_dir: str, max_seq: int | None = None) -> DataFrame:
     wf, hf = _feeds(spark, data_dir, max_seq)
-    buckets, bounds = plan_buckets(wf.select("seq").unionByName(hf.select("seq")))
-    rows = changelog.enrichment_changelog(feed_hotels(hf), feed_readings(wf), buckets=buckets, bounds=bounds)
+    rows = changelog.enrichment_changelog(feed_hotels(hf), feed_readings(wf))
     return changelog.as_published(rows)
 
 
@@ -206,13 +205,10 @@ def enriched_changelog_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changelog_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replayed changelog without rows that repeat what the cell already showed."""
-    wf, hf = _feeds(spark, data_dir)
-    rows = _replay(spark, data_dir)
-    buckets, bounds = plan_buckets(wf.select("seq").unionByName(hf.select("seq")))
+    rows = split_heavy_keys(_replay(spark, data_dir).checkpoint(), ["geohash"], "seq")
     texts = ["id", "name", "country", "city", "address", "latitude", "longitude", "date"]
     shown = F.struct(*texts, "avg_c", "avg_f")
-    prev = running(rows, ["geohash"], ["seq"], {"prev": ("last", shown)}, exclusive=True,
-                   buckets=buckets, bounds=bounds)
+    prev = running(rows, ["geohash"], ["seq"], {"prev": ("last", shown)}, exclusive=True)
 
     def differs(c: str) -> F.Column:
         return ~F.col(c).eqNullSafe(F.col(f"prev.{c}"))

@@ -9,7 +9,6 @@ from geoweave.functions.codec import hotel_json
 from geoweave.functions.geohash import with_geohash
 from geoweave.operators import hotels as ops
 from geoweave.operators.latest import latest_by_key
-from geoweave.operators.scan import plan_buckets
 from geoweave.plans.sql import HOTELS_CTE, READINGS_CTE, geohash4_sql
 from geoweave.sources.tables import hotel_records, hotels_with_id, read_table, readings
 
@@ -25,8 +24,7 @@ def _weather_cells(spark, data_dir) -> DataFrame:
 def hotel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of every hotel id with the arrival range in which each was current."""
     hl = _hotels(spark, data_dir)
-    buckets, bounds = plan_buckets(hl.select("seq"))
-    return ops.hotel_history(hotels_with_id(hl), buckets=buckets, bounds=bounds)
+    return ops.hotel_history(hotels_with_id(hl))
 
 
 def shared_cell_hotels(spark: SparkSession, data_dir: str) -> DataFrame:

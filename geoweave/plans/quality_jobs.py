@@ -9,7 +9,6 @@ from geoweave.functions.columns import has_day
 from geoweave.functions.geohash import with_geohash
 
 from geoweave.operators import cells, quality
-from geoweave.operators.scan import plan_buckets
 from geoweave.plans.sql import READINGS_CTE
 from geoweave.sources.tables import distinct_readings, read_table, readings
 
@@ -31,8 +30,7 @@ def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrive after a later-dated reading of the same cell."""
     obs = _obs(spark, data_dir)
-    buckets, bounds = plan_buckets(obs.select("seq"))
-    return quality.late_readings(readings(obs), buckets=buckets, bounds=bounds)
+    return quality.late_readings(readings(obs))
 
 
 def stale_day_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from geoweave.functions.codec import weather_json
 from geoweave.functions.columns import date_part, plus32_fahrenheit, true_fahrenheit
 from geoweave.functions.geohash import with_geohash
 from geoweave.operators import daily
-from geoweave.operators.scan import plan_buckets
 from geoweave.plans.sql import READINGS_CTE
 from geoweave.sources.tables import distinct_readings, read_table, readings
 
@@ -63,8 +62,7 @@ def latest_reading_per_cell_day(spark: SparkSession, data_dir: str) -> DataFrame
 def running_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each reading, the running count and mean of its cell and day."""
     obs = read_table(spark, data_dir, "weather_obs")
-    buckets, bounds = plan_buckets(obs.select("seq"))
-    return daily.running_daily_average(readings(obs), buckets=buckets, bounds=bounds)
+    return daily.running_daily_average(readings(obs))
 
 
 def latest_weather_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:

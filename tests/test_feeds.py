@@ -105,10 +105,10 @@ def test_changelog_does_not_depend_on_partitioning(spark, odd):
     results = []
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        for parts, buckets in [("3", 1), ("8", 1), ("5", 4), ("13", 9)]:
+        for parts, per_bucket in [("3", None), ("8", None), ("5", 50), ("13", 7)]:
             spark.conf.set("spark.sql.shuffle.partitions", parts)
             rows = as_published(enrichment_changelog(feed_hotels(hf.repartition(7)), feed_readings(wf.repartition(5)),
-                                                     buckets=buckets))
+                                                     rows_per_bucket=per_bucket))
             results.append(sorted((r.seq, r.geohash, r.id, r.date, round(float(r.avg_temp_c), 9))
                                   for r in rows.select(*cols).collect()))
     finally:

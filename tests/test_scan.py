@@ -1,4 +1,4 @@
-"""Bucketed running aggregates equal plain windows, whatever the bucket count."""
+"""Split running aggregates equal plain windows, whatever the bucket sizes."""
 
 from __future__ import annotations
 
@@ -7,37 +7,53 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from geoweave.operators.scan import running
+from geoweave.operators.scan import BUCKET_COL, plan_key_buckets, running, split_heavy_keys, with_key_buckets
 
+OUTPUTS = {"s": ("sum", "v"), "c": ("count", "v"), "m": ("max", "v"), "l": ("last", "v")}
 
-@pytest.mark.parametrize("buckets", [1, 2, 7, 50])
+
+def _rows(seed, n=400):
+    rng = random.Random(seed)
+    # One hot key holds most rows; values include nulls; seq has gaps.
+    return [(i * 3 + rng.randint(0, 2), "hot" if rng.random() < 0.7 else rng.choice("abc"),
+             rng.choice(["d1", "d2", "d3"]), None if rng.random() < 0.2 else rng.randint(-5, 5)) for i in range(n)]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [5, 40, 1000])
 @pytest.mark.parametrize("exclusive", [False, True])
-def test_bucketed_equals_plain(spark, buckets, exclusive):
-    rng = random.Random(buckets)
-    # One hot key holds most rows; values include nulls.
-    rows = [(i * 3 + rng.randint(0, 2), "hot" if rng.random() < 0.7 else rng.choice("abc"),
-             None if rng.random() < 0.2 else rng.randint(-5, 5)) for i in range(400)]
-    df = spark.createDataFrame(rows, "seq bigint, k string, v int")
-    outputs = {"s": ("sum", F.col("v")), "c": ("count", F.col("v")), "m": ("max", F.col("v")),
-               "l": ("last", F.col("v"))}
-    plain = running(df, ["k"], ["seq"], outputs, exclusive=exclusive)
-    split = running(df, ["k"], ["seq"], outputs, exclusive=exclusive, buckets=buckets, bounds=(0, 1300))
+def test_split_equals_plain(spark, rows_per_bucket, exclusive):
+    df = spark.createDataFrame(_rows(rows_per_bucket), "seq bigint, k string, d string, v int")
+    plain = running(df, ["k"], ["seq"], OUTPUTS, exclusive=exclusive)
+    split = running(split_heavy_keys(df, ["k"], "seq", rows_per_bucket), ["k"], ["seq"], OUTPUTS, exclusive=exclusive)
     key = ["seq", "k", "v", "s", "c", "m", "l"]
     assert sorted(plain.select(*key).collect()) == sorted(split.select(*key).collect())
 
 
-@pytest.mark.parametrize("buckets", [3, 11])
-def test_co_partitioned_scan_equals_plain(spark, buckets):
-    from geoweave.operators.scan import BUCKET_COL, with_bucket
+def test_only_heavy_keys_are_split(spark):
+    df = spark.createDataFrame(_rows(1), "seq bigint, k string, d string, v int")
+    heavy = plan_key_buckets(df, ["k"], "seq", rows_per_bucket=50)
+    assert [r.k for r in heavy.collect()] == ["hot"]
+    buckets = with_key_buckets(df, ["k"], "seq", heavy).groupBy("k").agg(F.countDistinct(BUCKET_COL).alias("n"))
+    got = {r.k: r.n for r in buckets.collect()}
+    assert got["hot"] > 1 and all(n == 1 for k, n in got.items() if k != "hot")
+    assert plan_key_buckets(df, ["k"], "seq", rows_per_bucket=10_000) is None
 
-    rng = random.Random(buckets * 7)
-    # Hot key "h" spread over few dates; some keys have one row.
-    rows = [(i, "h" if rng.random() < 0.6 else rng.choice("xyz"), rng.choice(["d1", "d2", "d3"]), rng.randint(-9, 9))
-            for i in range(500)]
-    df = spark.createDataFrame(rows, "seq bigint, k string, d string, v int")
-    outputs = {"s": ("sum", F.col("v")), "c": ("count", F.col("v")), "l": ("last", F.col("v"))}
+
+@pytest.mark.parametrize("rows_per_bucket", [3, 25])
+def test_co_partitioned_scan_equals_plain(spark, rows_per_bucket):
+    df = spark.createDataFrame(_rows(rows_per_bucket, 500), "seq bigint, k string, d string, v int")
+    outputs = {n: OUTPUTS[n] for n in ("s", "c", "l")}
     plain = running(df, ["k", "d"], ["seq"], outputs)
-    staged = with_bucket(df, "seq", buckets, (0, 499)).repartition("k", BUCKET_COL)
-    split = running(staged, ["k", "d"], ["seq"], outputs, buckets=buckets, bounds=(0, 499), co_keys=["k"])
+    staged = split_heavy_keys(df, ["k"], "seq", rows_per_bucket).repartition("k", BUCKET_COL)
+    split = running(staged, ["k", "d"], ["seq"], outputs, co_keys=["k"])
     key = ["seq", "k", "d", "v", "s", "c", "l"]
     assert sorted(plain.select(*key).collect()) == sorted(split.select(*key).collect())
+
+
+def test_descending_buckets_for_reverse_scans(spark):
+    df = spark.createDataFrame(_rows(9), "seq bigint, k string, d string, v int").withColumn("neg", -F.col("seq"))
+    heavy = plan_key_buckets(df, ["k"], "seq", rows_per_bucket=20)
+    plain = running(df, ["k"], ["neg"], {"nxt": ("last", F.col("seq"))}, exclusive=True)
+    split = running(with_key_buckets(df, ["k"], "seq", heavy, descending=True), ["k"], ["neg"],
+                    {"nxt": ("last", F.col("seq"))}, exclusive=True)
+    assert sorted(plain.select("seq", "nxt").collect()) == sorted(split.select("seq", "nxt").collect())
