@@ -80,7 +80,8 @@ def latest_reading_per_cell_day(readings: DataFrame) -> DataFrame:
     ).select("geohash", "wthr_date", "_r.seq", "_r.avg_tmpr_c")
 
 
-def running_daily_average(readings: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> DataFrame:
+def running_daily_average(readings: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET,
+                          max_rows: int | None = None) -> DataFrame:
     """After each reading, the count and mean of its cell and date so far.
 
     Cell-dates with more than `rows_per_bucket` readings are scanned in seq
@@ -88,7 +89,7 @@ def running_daily_average(readings: DataFrame, rows_per_bucket: int | None = ROW
     """
     r = readings.select("seq", "geohash", "wthr_date", "avg_tmpr_c")
     if rows_per_bucket:
-        r = split_heavy_keys(r, ["geohash", "wthr_date"], "seq", rows_per_bucket)
+        r = split_heavy_keys(r, ["geohash", "wthr_date"], "seq", rows_per_bucket, max_rows=max_rows)
     r = running(
         r, ["geohash", "wthr_date"], ["seq"],
         {"run_cnt": ("count", F.col("avg_tmpr_c")), "run_sum": ("sum", F.col("avg_tmpr_c"))},

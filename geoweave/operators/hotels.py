@@ -13,7 +13,8 @@ from geoweave.operators.scan import ROWS_PER_BUCKET, plan_key_buckets, running,
 VERSION_FIELDS = ["name", "country", "city", "address", "latitude", "longitude", "geohash"]
 
 
-def hotel_history(records: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> DataFrame:
+def hotel_history(records: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET,
+                  max_rows: int | None = None) -> DataFrame:
     """Versions per hotel id: a record starts a version unless it repeats the id's previous record.
 
     records: seq, id and the version fields, one row per seq.  Output: id,
@@ -22,7 +23,7 @@ def hotel_history(records: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUC
     """
     fields = F.struct(*VERSION_FIELDS)
     rec = records.select("id", "seq", *VERSION_FIELDS)
-    heavy = plan_key_buckets(rec, ["id"], "seq", rows_per_bucket) if rows_per_bucket else None
+    heavy = plan_key_buckets(rec, ["id"], "seq", rows_per_bucket, max_rows=max_rows) if rows_per_bucket else None
     if heavy is not None:
         rec = with_key_buckets(rec, ["id"], "seq", heavy)
     prev = running(rec, ["id"], ["seq"], {"_prev": ("last", fields)}, exclusive=True)

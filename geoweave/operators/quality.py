@@ -26,11 +26,12 @@ def repeated_readings(distinct_rows: DataFrame) -> DataFrame:
     return g.where(F.col("copies") >= 2)
 
 
-def late_readings(readings: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> DataFrame:
+def late_readings(readings: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET,
+                  max_rows: int | None = None) -> DataFrame:
     """Readings that arrive after a reading of the same cell with a later day."""
     r = readings.select("seq", "geohash", date_part("wthr_date").alias("day"))
     if rows_per_bucket:
-        r = split_heavy_keys(r, ["geohash"], "seq", rows_per_bucket)
+        r = split_heavy_keys(r, ["geohash"], "seq", rows_per_bucket, max_rows=max_rows)
     seen = running(r, ["geohash"], ["seq"], {"seen_max": ("max", F.col("day"))}, exclusive=True)
     late = seen.where(F.col("seen_max") > F.col("day"))
     return late.select(

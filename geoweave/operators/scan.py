@@ -44,13 +44,18 @@ HEAVY_BROADCAST_ROWS = 200_000
 
 
 def plan_key_buckets(df: DataFrame, by: list[str], order_col: str = "seq",
-                     rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> DataFrame | None:
+                     rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS,
+                     max_rows: int | None = None) -> DataFrame | None:
     """The heavy keys of `df` with their seq range and bucket count, or None when no key is heavy.
 
     One aggregate counts rows per key; keys above `rows_per_bucket` rows get
     ceil(rows / rows_per_bucket) buckets (at most `max_buckets`).  The result
-    is checkpointed, so it is computed once.
+    is checkpointed, so it is computed once.  `max_rows`, a cheap upper bound
+    on the rows of `df` (such as the row count of the table it comes from),
+    skips the aggregate when no key could be heavy.
     """
+    if max_rows is not None and max_rows <= rows_per_bucket:
+        return None
     stats = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_k_rows"), F.min(order_col).alias("_k_lo"), F.max(order_col).alias("_k_hi"))
     heavy = stats.where(F.col("_k_rows") > rows_per_bucket).select(
@@ -196,7 +201,7 @@ def running(
 
 
 def split_heavy_keys(df: DataFrame, by: list[str], order_col: str = "seq",
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = ROWS_PER_BUCKET, max_rows: int | None = None) -> DataFrame:
     """`df` with buckets that split its heavy keys (see `plan_key_buckets`); unchanged if none is heavy."""
-    heavy = plan_key_buckets(df, by, order_col, rows_per_bucket)
+    heavy = plan_key_buckets(df, by, order_col, rows_per_bucket, max_rows=max_rows)
     return df if heavy is None else with_key_buckets(df, by, order_col, heavy)

@@ -72,7 +72,7 @@ def key_by_cell_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each reading, its day's mean so far re-keyed by cell alone, date cut at the first space."""
     obs = read_table(spark, data_dir, "weather_obs")
-    run = daily.running_daily_average(readings(obs))
+    run = daily.running_daily_average(readings(obs), max_rows=obs.count())
     return run.select("seq", F.col("geohash").alias("key"), "date", "avg_c", "avg_f")
 
 

@@ -61,7 +61,7 @@ def hotel_weather_join_computed_cell(spark: SparkSession, data_dir: str) -> Data
 def hotel_weather_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment changelog replayed over the archives, one row per record that leaves its cell enriched."""
     hl, wo = _inputs(spark, data_dir)
-    rows = changelog.enrichment_changelog(hotel_records(hl), readings(wo))
+    rows = changelog.enrichment_changelog(hotel_records(hl), readings(wo), max_rows=hl.count() + wo.count())
     return rows.select(
         "seq", "geohash", "id", "name", "country", "city", "address", "latitude", "longitude",
         "date", "avg_c", "avg_f",

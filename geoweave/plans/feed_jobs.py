@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geoweave.functions.codec import hotel_json
 from geoweave.functions.columns import date_part, plus32_fahrenheit
 from geoweave.operators import changelog, daily, feeds
-from geoweave.operators.scan import running, split_heavy_keys
+from geoweave.operators.scan import ROWS_PER_BUCKET, running, split_heavy_keys
 from geoweave.session import run_folder
 from geoweave.sources.sinks import publish_table, replace_partitioned, write_parquet
 from geoweave.sources.tables import (
@@ -135,7 +135,7 @@ def daily_average_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay(spark: SparkSession, data_dir: str, max_seq: int | None = None) -> DataFrame:
     wf, hf = _feeds(spark, data_dir, max_seq)
-    rows = changelog.enrichment_changelog(feed_hotels(hf), feed_readings(wf))
+    rows = changelog.enrichment_changelog(feed_hotels(hf), feed_readings(wf), max_rows=hf.count() + wf.count())
     return changelog.as_published(rows)
 
 
@@ -205,7 +205,11 @@ def enriched_changelog_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changelog_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replayed changelog without rows that repeat what the cell already showed."""
-    rows = split_heavy_keys(_replay(spark, data_dir).checkpoint(), ["geohash"], "seq")
+    wf, hf = _feeds(spark, data_dir)
+    bound = wf.count() + hf.count()
+    rows = _replay(spark, data_dir)
+    if bound > ROWS_PER_BUCKET:
+        rows = split_heavy_keys(rows.checkpoint(), ["geohash"], "seq")
     texts = ["id", "name", "country", "city", "address", "latitude", "longitude", "date"]
     shown = F.struct(*texts, "avg_c", "avg_f")
     prev = running(rows, ["geohash"], ["seq"], {"prev": ("last", shown)}, exclusive=True)

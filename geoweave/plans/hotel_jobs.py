@@ -24,7 +24,7 @@ def _weather_cells(spark, data_dir) -> DataFrame:
 def hotel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of every hotel id with the arrival range in which each was current."""
     hl = _hotels(spark, data_dir)
-    return ops.hotel_history(hotels_with_id(hl))
+    return ops.hotel_history(hotels_with_id(hl), max_rows=hl.count())
 
 
 def shared_cell_hotels(spark: SparkSession, data_dir: str) -> DataFrame:

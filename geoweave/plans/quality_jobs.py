@@ -30,7 +30,7 @@ def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrive after a later-dated reading of the same cell."""
     obs = _obs(spark, data_dir)
-    return quality.late_readings(readings(obs))
+    return quality.late_readings(readings(obs), max_rows=obs.count())
 
 
 def stale_day_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def latest_reading_per_cell_day(spark: SparkSession, data_dir: str) -> DataFrame
 def running_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each reading, the running count and mean of its cell and day."""
     obs = read_table(spark, data_dir, "weather_obs")
-    return daily.running_daily_average(readings(obs))
+    return daily.running_daily_average(readings(obs), max_rows=obs.count())
 
 
 def latest_weather_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
