@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geoweave.functions.codec import HOTEL_COLUMNS, WEATHER_COLUMNS
 from geoweave.operators import changelog, daily, enrich
 from geoweave.plans.sql import HOTELS_CTE, READINGS_CTE
+from geoweave.plans.stream_jobs import stream_session
 from geoweave.plans.weather_jobs import encode_daily_weather
 from geoweave.session import run_folder
 from geoweave.sources.streams import FEED_SCHEMA, feed_stream
@@ -42,8 +43,9 @@ def hotel_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment stream written as output-topic messages: the cell as key, hotel JSON as value."""
     run = run_folder(spark, "enriched_sink")
-    h = feed_stream(spark, data_dir, file_glob="hotel_feed.parquet", spread=spark.sparkContext.defaultParallelism)
-    w = feed_stream(spark, data_dir, file_glob="weather_feed.parquet", spread=spark.sparkContext.defaultParallelism)
+    ss = stream_session(spark)
+    h = feed_stream(ss, data_dir, file_glob="hotel_feed.parquet", spread=ss.sparkContext.defaultParallelism)
+    w = feed_stream(ss, data_dir, file_glob="weather_feed.parquet", spread=ss.sparkContext.defaultParallelism)
     rows = sj.enriched_changelog(sj.enrichment_events(h, w))
     q = (sj.as_messages(rows).writeStream.format("parquet").option("path", f"{run}/messages")
          .option("checkpointLocation", f"{run}/_checkpoint").outputMode("append").trigger(availableNow=True).start())
