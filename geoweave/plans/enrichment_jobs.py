@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.operators import changelog, enrich
-from geoweave.plans.sql import HOTELS_CTE, READINGS_CTE
+from geoweave.plans.sql import HOTELS_CTE, READINGS_CTE, geohash4_sql
 from geoweave.sources.tables import hotel_records, hotels_with_id, read_table, readings
 
 
@@ -151,3 +151,12 @@ FROM carried c
 JOIN hotels h ON h.seq = c.cur_hotel_seq
 JOIN day_run d ON d.seq = c.cur_day_seq
 """
+
+HOTEL_WEATHER_JOIN_COMPUTED_CELL_SQL = f"""
+WITH {_WEATHER_SIDE},
+ided AS (SELECT * FROM hotels WHERE id IS NOT NULL AND id <> ''),
+per_id AS (SELECT h.* FROM ided h JOIN (SELECT id, max(seq) AS seq FROM ided GROUP BY id) m USING (id, seq)),
+cells AS (SELECT id, seq, {geohash4_sql('latitude', 'longitude')} AS cell FROM per_id)
+SELECT c.id, c.seq, c.cell, split_part(wx.wthr_date, ' ', 1) AS date, wx.avg_c, wx.avg_c + 32 AS avg_f
+FROM cells c JOIN wx ON c.cell = wx.geohash
+"""

@@ -14,7 +14,7 @@ from geoweave.functions.codec import weather_json
 from geoweave.functions.columns import date_part, plus32_fahrenheit, true_fahrenheit
 from geoweave.functions.geohash import with_geohash
 from geoweave.operators import daily
-from geoweave.plans.sql import READINGS_CTE
+from geoweave.plans.sql import READINGS_CTE, geohash4_sql
 from geoweave.sources.tables import distinct_readings, read_table, readings
 
 
@@ -138,3 +138,7 @@ SELECT seq, any_value(avg_tmpr_c) AS avg_tmpr_c, any_value(avg_tmpr_c) + 32 AS d
        any_value(avg_tmpr_c) * 9 / 5 + 32 AS true_f
 FROM weather_obs GROUP BY seq
 """
+
+GEOHASH_BUCKET_SQL = f"""
+SELECT seq, {geohash4_sql('any_value(lat)', 'any_value(lng)')} AS geohash FROM weather_obs GROUP BY seq
+"""

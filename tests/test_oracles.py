@@ -14,7 +14,8 @@ CHECKED = [
     (weather_jobs, "cell_day_stats"), (enrichment_jobs, "latest_hotel_per_cell"),
     (enrichment_jobs, "latest_hotel_per_id"), (enrichment_jobs, "hotel_weather_join"),
     (enrichment_jobs, "hotel_weather_join_all_hotels"), (enrichment_jobs, "hotel_weather_join_all_days"),
-    (enrichment_jobs, "hotel_weather_changelog"), (hotel_jobs, "shared_cell_hotels"),
+    (enrichment_jobs, "hotel_weather_changelog"), (enrichment_jobs, "hotel_weather_join_computed_cell"),
+    (weather_jobs, "geohash_bucket"), (hotel_jobs, "shared_cell_hotels"),
     (hotel_jobs, "unmatched_hotel_cells"), (hotel_jobs, "unmatched_weather_cells"), (hotel_jobs, "cell_summary"),
     (hotel_jobs, "hotel_geohash_audit"), (hotel_jobs, "hotel_match_coverage"),
     (quality_jobs, "fahrenheit_mismatch"), (quality_jobs, "repeated_readings"), (quality_jobs, "late_readings"),
