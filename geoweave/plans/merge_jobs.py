@@ -16,6 +16,7 @@ from geoweave.operators import daily
 from geoweave.operators import hotels as hotel_ops
 from geoweave.operators.hotels import VERSION_FIELDS
 from geoweave.operators.incremental import add_counts, merged_up_to, newest, record_merge, stored, upsert
+from geoweave.plans.sql import READINGS_CTE
 from geoweave.session import run_folder
 from geoweave.sources.tables import feed_hotels, feed_readings, hotels_with_id, read_table, readings
 
@@ -171,3 +172,11 @@ def hotel_history(spark: SparkSession, data_dir: str, cut: int | None = None) ->
     merge_hotel_history(spark, store, hl.where(F.col("seq") <= cut))
     merge_hotel_history(spark, store, hl)
     return stored(spark, store).select("id", "from_seq", "to_seq", "is_current", *VERSION_FIELDS)
+
+
+DAILY_AVERAGE_MERGE_SQL = f"""
+WITH {READINGS_CTE}
+SELECT geohash, wthr_date, count(*) AS cnt, sum(avg_tmpr_c) AS sum_c, sum(avg_tmpr_c) / count(*) AS avg_c,
+       max(seq) AS last_seq
+FROM readings GROUP BY geohash, wthr_date
+"""
