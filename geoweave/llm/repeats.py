@@ -31,7 +31,7 @@ from geoweave.sources.tables import read_table
 
 LENGTH = 400
 CHUNK = 1 << 20
-PHRASES_PER_SLICE = 20_000
+PHRASES_PER_SLICE = 2_000
 SHARDS_PER_PARTITION = 4
 BASE = 0x9E3779B97F4A7C15
 PHRASE = "h long, n long, start long, end long, trigger long, phrase long, again boolean"
@@ -67,8 +67,8 @@ def window_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def phrases(data: np.ndarray, length: int) -> Iterator[pd.DataFrame]:
-    """The phrases of one text: starts from `start` to `end` with the same trigger.
+def phrases(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The phrases of one text, as arrays start, end, trigger, phrase and again: starts with the same trigger.
 
     `phrase` is a hash of all bytes of the phrase's strings.  `again` marks a
     trigger that stands twice in the phrase, as in text that repeats itself.
@@ -88,8 +88,7 @@ def phrases(data: np.ndarray, length: int) -> Iterator[pd.DataFrame]:
         each = np.arange(inside.sum()) - np.repeat(first - start, inside)
         times = np.add.reduceat((hashes[each] == np.repeat(least[start], inside)).astype(np.int64), first)
         whole = rolling.of(start, end + length) + (end - start).astype(np.uint64)
-        yield pd.DataFrame({"start": base + start, "end": base + end, "trigger": least[start].view(np.int64),
-                            "phrase": whole.view(np.int64), "again": times > 1})
+        yield base + start, base + end, least[start].view(np.int64), whole.view(np.int64), times > 1
 
 
 def as_bytes(text: str) -> np.ndarray:
@@ -98,18 +97,25 @@ def as_bytes(text: str) -> np.ndarray:
 
 def parse(texts: DataFrame, length: int) -> DataFrame:
     """The phrases of every text (columns h, n, text)."""
+    def table(owners: list[tuple[int, int, int]], held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        h, n, times = np.array(owners, np.int64).reshape(-1, 3).T
+        start, end, trigger, phrase, again = map(np.concatenate, zip(*held))
+        return pd.DataFrame({"h": np.repeat(h, times), "n": np.repeat(n, times), "start": start, "end": end,
+                             "trigger": trigger, "phrase": phrase, "again": again})
+
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held, size = [], 0
-            for row in batch.itertuples():
-                for found in phrases(as_bytes(row.text), length):
-                    held.append(found.assign(h=row.h, n=row.n))
-                    size += len(found)
+            owners, held, size = [], [], 0
+            for h, n, text in zip(batch["h"], batch["n"], batch["text"]):
+                for found in phrases(as_bytes(text), length):
+                    owners.append((h, n, len(found[0])))
+                    held.append(found)
+                    size += len(found[0])
                 if size > 50_000:
-                    yield pd.concat(held)
-                    held, size = [], 0
+                    yield table(owners, held)
+                    owners, held, size = [], [], 0
             if held:
-                yield pd.concat(held)
+                yield table(owners, held)
 
     return texts.mapInPandas(parsed, PHRASE)
 
