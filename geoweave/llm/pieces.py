@@ -14,6 +14,7 @@ rest on them:
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -77,3 +78,8 @@ class Pieces:
 def load_pieces(path: str) -> Pieces:
     """The vocabulary at `path`, read once in each Python process."""
     return Pieces(path)
+
+
+def piece_model() -> str:
+    """The vocabulary that the corpus jobs use, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -8,7 +8,6 @@ are counted once per Python process and kept.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from itertools import islice
 
@@ -17,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm.pieces import load_pieces
+from geoweave.llm.pieces import load_pieces, piece_model
 from geoweave.llm.words import in_batches
 from geoweave.sources.tables import read_table
 
@@ -125,7 +124,6 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int, text: str = "text
 def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over the context limit."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(docs, model, limit).select(
+    return count_tokens(docs, piece_model(), limit).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"), "fit_chars")
