@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoweave.llm.words import WORD
+from geoweave.session import shared_root
 from geoweave.sources.tables import read_table
 
 BLOCK_WORDS = 128
 SLOTS_PER_SHARD = 100_000
-DOCS_PER_RUN = 50_000
+DOCS_PER_RUN = 5_000
 ROUNDS = 16
 
 
@@ -65,15 +66,17 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
     return F.aggregate(F.array(*[F.lit(r) for r in range(ROUNDS)]), index.cast("long"), swap)
 
 
+def word_count(text: str) -> Column:
+    """The number of words in a text column (null: 0)."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD.replace("\\x20", " "))), F.lit(0)).cast("long")
+
+
 class Mixture:
     """A plan for mixing `docs`: what each source gives, where each document lies, and what fills each slot."""
 
-    def __init__(self, docs: DataFrame, source: str, text: str, weights: tuple[float, ...], share: float, most: float,
-                 block: int):
-        self.block, self.source, self.text = block, source, text
+    def __init__(self, docs: DataFrame, source: str, weights: tuple[float, ...], share: float, most: float, block: int):
+        self.block, self.source, self.docs = block, source, docs
         spark = docs.sparkSession
-        size = F.coalesce(F.regexp_count(text, F.lit(WORD.replace("\\x20", " "))), F.lit(0)).cast("long")
-        self.docs = docs.withColumn("_size", size)
         found = self.docs.groupBy(source).agg(F.sum("_size").alias("words"), F.count("*").alias("docs")).collect()
         # UTF-8 keeps the order of code points.
         found.sort(key=lambda r: (r[source] is None, str(r[source]).encode("utf-8", "replace")))
@@ -124,15 +127,15 @@ class Mixture:
             "_rank", "_start", "_times", (begin - F.col("_start")).alias("begin"), (end - F.col("_start")).alias("end"))
 
 
-def plan_mixture(docs: DataFrame, source: str = "source", text: str = "text", weights: tuple[float, ...] = (3, 1, 2),
+def plan_mixture(docs: DataFrame, source: str = "source", weights: tuple[float, ...] = (3, 1, 2),
                  share: float = 1.5, most: float = 2.0, block: int = BLOCK_WORDS) -> Mixture:
-    """Plan a mixture of `share` times all words.
+    """Plan a mixture of `share` times all words of documents whose column `_size` counts their words.
 
     Sources in the order of their names (null last) weigh `weights`, over and
     over, and give at most `most` times their size; what that leaves goes to the
     others.  The sources and the shards' draws are held by the driver.
     """
-    return Mixture(docs, source, text, weights, share, most, block)
+    return Mixture(docs, source, weights, share, most, block)
 
 
 def spans(pieces: list, turn: int) -> list[tuple[int, int]]:
@@ -164,7 +167,7 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", **options)
     A document taken whole stays whole, one taken twice comes twice, and one
     that no drawn block touches is left out, as are texts without words.
     """
-    plan = plan_mixture(docs, source, text, **options)
+    plan = plan_mixture(docs.withColumn("_size", word_count(text)), source, **options)
     taken = plan.pieces().groupBy("_rank", "_start").agg(
         F.collect_list(F.struct("begin", "end", F.col("_times").alias("times"))).alias("_pieces"))
 
@@ -181,9 +184,10 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", **options)
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mixture of one and a half times the corpus takes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    plan = plan_mixture(docs)
+    shared_root(spark)
     # Only sizes are put in order here, not texts.
-    plan.docs = plan.docs.select("doc_id", "source", "_size", F.xxhash64("text").alias("_text"))
+    sizes = docs.select("doc_id", "source", word_count("text").alias("_size"), F.xxhash64("text").alias("_text"))
+    plan = plan_mixture(sizes.checkpoint())
     taken = plan.pieces().groupBy("_rank", "_start").agg(F.sum((F.col("end") - F.col("begin")) * F.col("_times")).alias("taken"))
     words = plan.placed()
     return words.where("_size > 0").join(taken, ["_rank", "_start"], "left").unionByName(
