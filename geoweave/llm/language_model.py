@@ -96,7 +96,7 @@ def learn_weights(docs: DataFrame, text: str) -> tuple[int, int, np.ndarray]:
             yield pd.DataFrame({"before": before[at].view(np.int64), "word": after[at].view(np.int64), "n": times})
 
     found = docs.select(text).mapInPandas(counted, "before long, word long, n long").groupBy("before", "word").agg(
-        F.sum("n").alias("n"))
+        F.sum("n").alias("n")).persist()
     single = found.where("before IS NULL").select("word", F.col("n").alias("times"))
     # A text starts as often as it ends.
     context = single.select(F.when(F.col("word") == int(END), int(START)).otherwise(F.col("word")).alias("before"),
@@ -108,6 +108,7 @@ def learn_weights(docs: DataFrame, text: str) -> tuple[int, int, np.ndarray]:
     totals = single.agg(F.lit(-1).cast("long").alias("bucket"), F.count("*").cast("double").alias("ratio"),
                         F.coalesce(F.sum("times"), F.lit(0)).alias("n"))
     rows = cells.unionByName(totals).toPandas()
+    found.unpersist()
     total = rows[rows["bucket"] == -1].iloc[0]
     n, distinct = int(total["n"]), int(total["ratio"])
     return n, distinct, mixture_weights(rows[rows["bucket"] >= 0], 1 / (n + SMOOTHING * (distinct + 1)))
@@ -119,6 +120,23 @@ def block_keys(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return word, pair_keys(np.concatenate([t[:-1] for t in texts]), word)
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, each in as few bytes as the largest needs."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    rest = int(steps[1:].max(initial=0))
+    width = max(1, -(-rest.bit_length() // 8))
+    return bytes([width]) + steps[:1].tobytes() + steps[1:].view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The keys that `packed` was given."""
+    width = data[0]
+    steps = np.zeros((1 + (len(data) - 9) // width, 8), np.uint8)
+    steps[0] = np.frombuffer(data[1:9], np.uint8)
+    steps[1:, :width] = np.frombuffer(data[9:], np.uint8).reshape(-1, width)
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every row by a model of the rows whose boolean column `learn` is true.
 
@@ -145,17 +163,17 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
         keys, at = np.unique(keys, return_inverse=True)
         times = np.bincount(at, np.concatenate([taught, taught]), minlength=len(keys)).astype(np.uint32)
         cuts = np.searchsorted(keys, owner_starts(blocks))
-        return pd.DataFrame([(i, block["block"].iloc[0], keys[a:b].tobytes(), times[a:b].tobytes())
-                             for i, (a, b) in enumerate(zip(cuts, np.append(cuts[1:], len(keys))))],
+        return pd.DataFrame([(i, block["block"].iloc[0], packed(keys[a:b]), times[a:b].tobytes())
+                             for i, (a, b) in enumerate(zip(cuts, np.append(cuts[1:], len(keys)))) if a < b],
                             columns=["owner", "block", "keys", "times"])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         """The totals of the keys that each block asked for, in the order of its own keys."""
-        sizes = (asked["keys"].str.len() // 8).to_numpy()
-        keys = np.frombuffer(b"".join(asked["keys"]), np.uint64)
+        each = list(map(unpacked, asked["keys"]))
+        sizes, keys = list(map(len, each)), np.concatenate(each)
         times = np.frombuffer(b"".join(asked["times"]), np.uint32)
         _, at = np.unique(keys, return_inverse=True)
-        sums = np.bincount(at, times)[at].astype(np.int64) if len(at) else np.zeros(0, np.int64)
+        sums = np.bincount(at, times)[at].astype(np.int64)
         parts = np.split(sums, np.cumsum(sizes)[:-1])
         return pd.DataFrame({"block": asked["block"], "owner": asked["owner"], "totals": [p.tobytes() for p in parts]})
 
