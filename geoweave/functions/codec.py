@@ -52,13 +52,6 @@ HOTEL_COLUMNS = [
 ]
 
 
-CORRUPT = "_corrupt"
-
-
-def _text_schema(keys) -> T.StructType:
-    return T.StructType([T.StructField(k, T.StringType()) for k in [*keys, CORRUPT]])
-
-
 def _is_blank(payload: Column) -> Column:
     return payload.isNull() | payload.rlike(r"^\s*$")
 
@@ -68,15 +61,23 @@ def _parse_once(feed: DataFrame, payload: str, keys) -> DataFrame:
 
     The parsed struct comes out of a one-element `inline`; Catalyst cannot
     push later filters on its fields below that generator, so the validity
-    checks never re-run the JSON parser.  Text that is not one JSON object
-    fills the corrupt-record field instead.
+    checks never re-run the JSON parser.  The payload is
+    parsed as the only element of a list: text behind an object, or a second
+    object, spoils the list, and then `_j` is null.
     """
-    parsed = F.from_json(F.col(payload), _text_schema(keys), {"columnNameOfCorruptRecord": CORRUPT})
-    return feed.select("*", F.inline(F.array(F.struct(parsed.alias("_j")))))
+    only = F.concat(F.lit("["), payload, F.lit("]"))
+    parsed = F.from_json(only, T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in keys])))
+    one = F.when(F.size(parsed) == 1, parsed[0])
+    return feed.select("*", F.inline(F.array(F.struct(one.alias("_j")))))
+
+
+def _number(text: Column) -> Column:
+    """A text as double if it is a plain decimal number, else null (a bare cast also takes `70.5F`)."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def _not_object(payload: Column) -> Column:
-    return ~_is_blank(payload) & (F.col("_j").isNull() | F.col(f"_j.{CORRUPT}").isNotNull())
+    return ~_is_blank(payload) & F.col("_j").isNull()
 
 
 def _first_reason(checks: list[tuple[str, Column]]) -> Column:
@@ -95,7 +96,7 @@ def decode_weather(feed: DataFrame, payload: str = "payload", precision: int = 4
     """
     p = F.col(payload)
     parsed = _parse_once(feed, payload, WEATHER_KEYS)
-    nums = {k: F.col(f"_j.{k}").try_cast("double") for k in WEATHER_NUMBERS}
+    nums = {k: _number(F.col(f"_j.{k}")) for k in WEATHER_NUMBERS}
     checks = [
         ("empty", _is_blank(p)),
         ("not_json", _not_object(p)),
@@ -125,7 +126,7 @@ def decode_hotels(feed: DataFrame, payload: str = "payload") -> DataFrame:
     def field(k: str) -> Column:
         return F.col("_j").getField(k)
 
-    nums = {k: field(k).try_cast("double") for k in HOTEL_NUMBERS}
+    nums = {k: _number(field(k)) for k in HOTEL_NUMBERS}
     checks = [
         ("empty", _is_blank(p)),
         ("not_json", _not_object(p)),

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from geoweave.session import checkpointed
+
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 16
 

@@ -30,6 +30,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoweave.session import checkpointed
+
 KINDS = ("sum", "count", "max", "last")
 BUCKET_COL = "_scan_bucket"
 ROWS_PER_BUCKET = 2_000_000
@@ -58,10 +60,10 @@ def plan_key_buckets(df: DataFrame, by: list[str], order_col: str = "seq",
         return None
     stats = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_k_rows"), F.min(order_col).alias("_k_lo"), F.max(order_col).alias("_k_hi"))
-    heavy = stats.where(F.col("_k_rows") > rows_per_bucket).select(
+    heavy = checkpointed(stats.where(F.col("_k_rows") > rows_per_bucket).select(
         *by, "_k_lo", "_k_hi",
         F.least(F.ceil(F.col("_k_rows") / F.lit(rows_per_bucket)), F.lit(max_buckets)).cast("int").alias("_k_buckets"),
-    ).checkpoint()
+    ))
     return heavy if heavy.limit(1).count() else None
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.functions.geohash import cell_x, cell_y, geohash_from_xy
+from geoweave.operators.graph import connected_components
 
 GRID = 1024
 
@@ -68,49 +69,10 @@ def neighbour_edges(cells: DataFrame) -> DataFrame:
     return cand.join(target, ["nx", "ny"]).select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label each node (column `cell`) with the smallest node of its component.
-
-    Alternates the large-star and small-star steps of Kiveris et al.
-    ("Connected Components in MapReduce and Beyond", SoCC 2014) until the
-    edge set stops changing; every round is a few joins and aggregates over
-    the edge list, and the rounds needed grow with the logarithm of the
-    component size, not its diameter.  The edge list is checkpointed each
-    round so lineage stays short.
-    """
-    def symmetric(pairs: DataFrame) -> DataFrame:
-        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        return both.where(F.col("u") != F.col("v")).distinct()
-
-    e = symmetric(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
-
-    def large_star(e: DataFrame) -> DataFrame:
-        # Each node links its larger neighbours to the smallest node of its closed neighbourhood.
-        m = e.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-        out = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        return symmetric(out)
-
-    def small_star(e: DataFrame) -> DataFrame:
-        # Each node links itself and its smaller neighbours to the smallest of them.
-        lower = e.where(F.col("v") < F.col("u"))
-        m = lower.groupBy("u").agg(F.min("v").alias("m"))
-        moved = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        self_edge = m.select(F.col("u"), F.col("m").alias("v"))
-        return symmetric(moved.unionByName(self_edge))
-
-    for _ in range(max_rounds):
-        nxt = small_star(large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-    # After convergence every non-root node points at its component's smallest node.
-    root = e.groupBy("u").agg(F.min("v").alias("root")).withColumn("root", F.least("root", "u"))
-    labels = nodes.select("cell").join(root.select(F.col("u").alias("cell"), "root"), "cell", "left")
-    return labels.select("cell", F.coalesce("root", "cell").alias("region"))
+def cell_regions(cells: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each cell with the smallest cell of its connected region (a lone cell: itself)."""
+    roots = connected_components(edges).withColumnRenamed("node", "cell")
+    return cells.select("cell").join(roots, "cell", "left").select("cell", F.coalesce("root", "cell").alias("region"))
 
 
 def estimate_daily_means(points: DataFrame, targets: DataFrame, max_ring: int = 2, day_window: int = 3,

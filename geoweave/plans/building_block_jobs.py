@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geoweave.functions.codec import HOTEL_COLUMNS, WEATHER_COLUMNS
 from geoweave.operators import changelog, daily, enrich
 from geoweave.plans.sql import HOTELS_CTE, READINGS_CTE
-from geoweave.plans.stream_jobs import stream_session
+from geoweave.plans.stream_jobs import HOTEL_TOPIC, WEATHER_TOPIC, ordered_topics, stream_session, topic_path
 from geoweave.plans.weather_jobs import encode_daily_weather
 from geoweave.session import run_folder
 from geoweave.sources.streams import FEED_SCHEMA, feed_stream
@@ -21,9 +21,9 @@ from geoweave.sources.tables import hotel_messages, hotel_records, read_table, r
 from geoweave.streaming import jobs as sj
 
 
-def _landed(spark: SparkSession, data_dir: str, files: str, name: str) -> DataFrame:
+def _landed(spark: SparkSession, data_dir: str, topic: str, name: str) -> DataFrame:
     run = run_folder(spark, name)
-    src = feed_stream(spark, data_dir, file_glob=files, spread=spark.sparkContext.defaultParallelism)
+    src = feed_stream(spark, topic_path(data_dir, topic), spread=spark.sparkContext.defaultParallelism)
     q = (src.writeStream.format("parquet").option("path", f"{run}/messages")
          .option("checkpointLocation", f"{run}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -32,21 +32,19 @@ def _landed(spark: SparkSession, data_dir: str, files: str, name: str) -> DataFr
 
 def weather_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the weather topic, read as a stream from the earliest record and landed."""
-    return _landed(spark, data_dir, "weather_feed.parquet", "weather_source")
+    return _landed(spark, data_dir, WEATHER_TOPIC, "weather_source")
 
 
 def hotel_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the hotel topic, read as a stream from the earliest record and landed."""
-    return _landed(spark, data_dir, "hotel_feed.parquet", "hotel_source")
+    return _landed(spark, data_dir, HOTEL_TOPIC, "hotel_source")
 
 
 def enriched_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment stream written as output-topic messages: the cell as key, hotel JSON as value."""
     run = run_folder(spark, "enriched_sink")
     ss = stream_session(spark)
-    h = feed_stream(ss, data_dir, file_glob="hotel_feed.parquet", spread=ss.sparkContext.defaultParallelism)
-    w = feed_stream(ss, data_dir, file_glob="weather_feed.parquet", spread=ss.sparkContext.defaultParallelism)
-    rows = sj.enriched_changelog(sj.enrichment_events(h, w))
+    rows = sj.enriched_changelog(sj.enrichment_events(*ordered_topics(ss, data_dir, f"{run}/ordered")))
     q = (sj.as_messages(rows).writeStream.format("parquet").option("path", f"{run}/messages")
          .option("checkpointLocation", f"{run}/_checkpoint").outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()

@@ -16,7 +16,7 @@ from geoweave.functions.codec import hotel_json
 from geoweave.functions.columns import date_part, plus32_fahrenheit
 from geoweave.operators import changelog, daily, feeds
 from geoweave.operators.scan import ROWS_PER_BUCKET, running, split_heavy_keys
-from geoweave.session import run_folder
+from geoweave.session import checkpointed, run_folder
 from geoweave.sources.sinks import publish_table, replace_partitioned, write_parquet
 from geoweave.sources.tables import (
     feed_hotels, feed_readings, hotel_messages, read_table, weather_messages,
@@ -209,7 +209,7 @@ def changelog_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     bound = wf.count() + hf.count()
     rows = _replay(spark, data_dir)
     if bound > ROWS_PER_BUCKET:
-        rows = split_heavy_keys(rows.checkpoint(), ["geohash"], "seq")
+        rows = split_heavy_keys(checkpointed(rows), ["geohash"], "seq")
     texts = ["id", "name", "country", "city", "address", "latitude", "longitude", "date"]
     shown = F.struct(*texts, "avg_c", "avg_f")
     prev = running(rows, ["geohash"], ["seq"], {"prev": ("last", shown)}, exclusive=True)

@@ -10,6 +10,7 @@ from geoweave.functions.geohash import in_range
 from geoweave.operators import daily, spatial
 from geoweave.operators.latest import latest_by_key
 from geoweave.sources.tables import hotels_with_id, read_table, readings
+from geoweave.session import checkpointed
 
 
 def _weather_cells(obs: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ def nearest_weather_cell(spark: SparkSession, data_dir: str, max_ring: int = 5)
 def weather_coverage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather cells grouped into connected regions of touching cells (8-neighbourhood, longitude wraps)."""
     r = readings(read_table(spark, data_dir, "weather_obs"))
-    cells = spatial.cell_grid(r.select("lat", "lng"), "lat", "lng").select("cell", "x", "y").distinct().checkpoint()
-    labels = spatial.connected_components(cells.select("cell"), spatial.neighbour_edges(cells))
+    cells = checkpointed(spatial.cell_grid(r.select("lat", "lng"), "lat", "lng").select("cell", "x", "y").distinct())
+    labels = spatial.cell_regions(cells.select("cell"), spatial.neighbour_edges(cells))
     sizes = labels.groupBy("region").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "region").select(F.col("cell").alias("geohash"), "region", "size")
 
@@ -47,16 +48,14 @@ def temperature_gap_fill(spark: SparkSession, data_dir: str, max_ring: int = 2,
                          band_rows: int = 8) -> DataFrame:
     """Estimated daily mean Celsius for hotel cells on days without readings.
 
-    Targets: the cells of the hotels' own coordinates, on every day from the
-    first to the last reported day, that have no reading.  See
+    Targets: the cells of the hotels' own coordinates, on every day that any
+    cell has a reading for, where they have none themselves.  See
     `operators.spatial.estimate_daily_means` for the estimate.
     """
     obs = read_table(spark, data_dir, "weather_obs")
-    pts = daily_points(readings(obs)).checkpoint()
+    pts = checkpointed(daily_points(readings(obs)))
     hotels = spatial.cell_grid(_latest_hotels(read_table(spark, data_dir, "hotel_list")), "latitude", "longitude")
-    span = pts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    targets = hotels.select("cell", "x", "y").distinct().select(
-        "cell", "x", "y", F.explode(F.sequence(span.select("lo").scalar(), span.select("hi").scalar())).alias("day"))
+    targets = hotels.select("cell", "x", "y").distinct().crossJoin(pts.select("day").distinct())
     gaps = targets.join(pts.select("cell", "day"), ["cell", "day"], "left_anti")
     est = spatial.estimate_daily_means(pts, gaps, max_ring, day_window, band_rows)
     return est.select(F.col("cell").alias("geohash"), "day", "est_c", "method", "sources")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "geoweave") -> SparkSession:
@@ -57,6 +57,12 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` written once to the shared work folder, so that later steps neither recompute it nor lose it."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one run of job `name`."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"

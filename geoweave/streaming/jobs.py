@@ -146,6 +146,9 @@ def start_enrichment(
 
 # ---------------------------------------------------------------- fail-stop gate
 
+INVALID_RECORD = "stopped at an invalid record"
+
+
 def start_strict_gate(
     spark: SparkSession, hotel_raw: DataFrame, weather_raw: DataFrame, clean_root: str, checkpoint: str,
     *, available_now: bool = False, interval: str = "1 second",
@@ -174,7 +177,7 @@ def start_strict_gate(
             part.write.mode("overwrite").parquet(f"{clean_root}/{feed}/batch={batch_id:012d}")
         if cut is not None:
             raise RuntimeError(
-                f"invalid {first[0]['feed']} record at seq {cut} ({first[0]['reason']}); processing stopped"
+                f"{INVALID_RECORD}: {first[0]['feed']} seq {cut} ({first[0]['reason']})"
             )
 
     w = tagged.writeStream.foreachBatch(gate).option("checkpointLocation", f"{checkpoint}/gate")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
@@ -49,10 +50,9 @@ def _num(v):
     if isinstance(v, (int, float)):
         f = float(v)
     elif isinstance(v, str):
-        try:
-            f = float(v.strip())
-        except ValueError:
+        if not re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", v, re.ASCII):
             return None
+        f = float(v)
     else:
         return None
     return f if math.isfinite(f) else None

@@ -2,7 +2,7 @@
 
 Hotel A with one or two days of readings are the basic cases; the others pin
 the rules on late records, shared cells, hotel updates, repeats, other cells,
-trusted geohashes and dates with a time part.  All records are made up.
+trusted geohashes and dates with a time part.  The hotels are invented.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 HOTEL_A = {
-    "Id": "3401614098432", "Name": "London Suites", "Country": "GB", "City": "London",
-    "Address": "230 A Mile End Road Tower Hamlets London E1 4LJ United Kingdom",
+    "Id": "7000000000011", "Name": "Lantern Quay House", "Country": "GB", "City": "Quayside",
+    "Address": "7 Lantern Quay, Quayside",
     "Latitude": "51.5215508", "Longitude": "-0.0469238", "Geohash": "gcpv",
 }
-HOTEL_B = {**HOTEL_A, "Id": "3401614098433"}
+HOTEL_B = {**HOTEL_A, "Id": "7000000000012"}
 A_LAT, A_LNG = 51.5215508, -0.0469238
 
 FEED_ARROW_SCHEMA = pa.schema([
@@ -44,23 +44,23 @@ SCENARIOS = {
     "weather_only": ([W(1, 13.8, lng=-0.046923, f=56.8)], []),
     "hotel_only": ([H({k: HOTEL_A[k] for k in ("Latitude", "Longitude", "Geohash")})], []),
     "two_days": ([H(HOTEL_A), W(1, 10.0), W(2, 13.8)],
-                    [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098432", "2016-10-02", 13.8, 45.8)]),
+                    [("7000000000011", "2016-10-01", 10.0, 42.0), ("7000000000011", "2016-10-02", 13.8, 45.8)]),
     "mean_of_day": ([H(HOTEL_A), W(1, 10.0), W(1, -10.0)],
-                       [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098432", "2016-10-01", 0.0, 32.0)]),
-    "late_hotel": ([W(1, 10.0), W(2, 13.8), H(HOTEL_A)], [("3401614098432", "2016-10-02", 13.8, 45.8)]),
-    "shared_cell": ([H(HOTEL_A), H(HOTEL_B), W(1, 10.0)], [("3401614098433", "2016-10-01", 10.0, 42.0)]),
+                       [("7000000000011", "2016-10-01", 10.0, 42.0), ("7000000000011", "2016-10-01", 0.0, 32.0)]),
+    "late_hotel": ([W(1, 10.0), W(2, 13.8), H(HOTEL_A)], [("7000000000011", "2016-10-02", 13.8, 45.8)]),
+    "shared_cell": ([H(HOTEL_A), H(HOTEL_B), W(1, 10.0)], [("7000000000012", "2016-10-01", 10.0, 42.0)]),
     "late_reading": ([H(HOTEL_A), W(1, 10.0), W(2, 13.8), W(1, -10.0)],
-                        [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098432", "2016-10-02", 13.8, 45.8),
-                         ("3401614098432", "2016-10-01", 0.0, 32.0)]),
+                        [("7000000000011", "2016-10-01", 10.0, 42.0), ("7000000000011", "2016-10-02", 13.8, 45.8),
+                         ("7000000000011", "2016-10-01", 0.0, 32.0)]),
     "hotel_update": ([H(HOTEL_A), W(1, 10.0), H(HOTEL_B)],
-                        [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098433", "2016-10-01", 10.0, 42.0)]),
+                        [("7000000000011", "2016-10-01", 10.0, 42.0), ("7000000000012", "2016-10-01", 10.0, 42.0)]),
     "duplicates": ([H(HOTEL_A), W(1, 10.0), W(1, 10.0), W(1, -10.0)],
-                      [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098432", "2016-10-01", 10.0, 42.0),
-                       ("3401614098432", "2016-10-01", 3.3333333333333335, 35.333333333333336)]),
+                      [("7000000000011", "2016-10-01", 10.0, 42.0), ("7000000000011", "2016-10-01", 10.0, 42.0),
+                       ("7000000000011", "2016-10-01", 3.3333333333333335, 35.333333333333336)]),
     "other_cell": ([H(HOTEL_A), W(1, 10.0, lat=16.0477, lng=-77.5231)], []),
     "trusted_hash": ([H({**HOTEL_A, "Geohash": "GCPV"}), W(1, 10.0)], []),
     "spaced_date": ([H(HOTEL_A), W(1, 10.0, date="2016-10-01 09:00"), W(1, -10.0, date="2016-10-01 21:00")],
-                       [("3401614098432", "2016-10-01", 10.0, 42.0), ("3401614098432", "2016-10-01", -10.0, 22.0)]),
+                       [("7000000000011", "2016-10-01", 10.0, 42.0), ("7000000000011", "2016-10-01", -10.0, 22.0)]),
 }
 
 

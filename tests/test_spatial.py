@@ -60,7 +60,7 @@ def test_nearest_cells_brute_force(spark):
 def test_regions_brute_force(spark):
     cells = _random_cells(3)
     cdf = _cells_df(spark, cells)
-    labels = {r.cell: r.region for r in spatial.connected_components(
+    labels = {r.cell: r.region for r in spatial.cell_regions(
         cdf.select("cell"), spatial.neighbour_edges(cdf)).collect()}
     texts = {c: _cell_text(*c) for c in cells}
     cellset = set(cells)
