@@ -22,8 +22,9 @@ from geoweave.llm.pieces import load_pieces, piece_model
 from geoweave.llm.words import in_batches
 from geoweave.sources.tables import read_table
 
-KEPT_PARTS = 400_000
-INDEX_CHARS = 250_000
+KEPT_PARTS = 250_000
+INDEX_CHARS = 100_000
+BATCH_CHARS = 2_000_000
 
 
 class Encoder:
@@ -31,7 +32,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self.pieces = load_pieces(path)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as packed 32-bit numbers
         names = sorted(self.pieces.id)
         self.names, self.width = names, max(map(len, names))
         self.first = np.array(names, f"<U{self.width}")
@@ -85,7 +86,7 @@ class Encoder:
             while end > at:
                 found.append(settled[end])
                 end -= len(settled[end])
-            self.known[part] = [i for name in reversed(found) for i in self.pieces.ids(name)]
+            self.known[part] = np.array([i for name in reversed(found) for i in self.pieces.ids(name)], np.int32).tobytes()
             at += len(part) + 1
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -95,7 +96,7 @@ class Encoder:
             self.known.clear()
         for some in in_batches(sorted(set(chain.from_iterable(split)).difference(self.known)), INDEX_CHARS):
             self.learn(some)
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, parts)), np.int32) for parts in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a row of ids; bytes that form no character become replacement characters."""
@@ -108,7 +109,7 @@ def encoded(text: str | Column, model_path: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(model_path)
         for texts in batches:
-            yield pd.Series([ids for some in in_batches(x or "" for x in texts) for ids in encoder.encode(some)], dtype=object)
+            yield pd.Series([ids for some in in_batches((x or "" for x in texts), BATCH_CHARS) for ids in encoder.encode(some)], dtype=object)
     return encode(text)
 
 
