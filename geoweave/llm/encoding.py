@@ -22,9 +22,9 @@ from geoweave.llm.pieces import load_pieces, piece_model
 from geoweave.llm.words import in_batches
 from geoweave.sources.tables import read_table
 
-KEPT_PARTS = 250_000
+KEPT_PARTS = 150_000
 INDEX_CHARS = 100_000
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 
 
 class Encoder:
@@ -109,7 +109,8 @@ def encoded(text: str | Column, model_path: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(model_path)
         for texts in batches:
-            yield pd.Series([ids for some in in_batches((x or "" for x in texts), BATCH_CHARS) for ids in encoder.encode(some)], dtype=object)
+            for some in in_batches((x or "" for x in texts), BATCH_CHARS):
+                yield pd.Series(encoder.encode(some), dtype=object)
     return encode(text)
 
 

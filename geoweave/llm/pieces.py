@@ -62,7 +62,7 @@ class Pieces:
         """Whether `piece` can come right after `before` (empty: at the start of a part)."""
         known = self.pairs.get((before, piece))
         if known is None:
-            if len(self.pairs) > 400_000:
+            if len(self.pairs) > 250_000:
                 self.pairs.clear()
             known = self.merge(before + piece) == ([before, piece] if before else [piece])
             self.pairs[before, piece] = known
