@@ -35,7 +35,9 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored rows (with their bucket column), or None before the first merge."""
     try:
         return spark.read.parquet(f"{path}/data")
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -43,7 +45,9 @@ def merged_up_to(spark: SparkSession, path: str) -> int | None:
     """The largest arrival number merged so far, or None for an empty store."""
     try:
         row = spark.read.parquet(f"{path}/_merged").agg(F.max("up_to").alias("m")).first()
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row["m"]
 
