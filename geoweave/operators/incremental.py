@@ -1,62 +1,77 @@
 """Incremental upserts into stored tables keyed by one or more columns.
 
-A store is a parquet folder split into hash buckets of its bucket columns
-(`bucket=<n>` sub-folders).  A merge reads only the buckets its changes
-touch, resolves old and new rows per key, and rewrites just those buckets
-with dynamic partition overwrite; every other bucket keeps its files
-untouched.  The merged rows are checkpointed before the write so that the
-rewrite never reads the files it replaces.
-
-Each merge also appends the largest arrival number it consumed to
-`<store>/_merged`; the next run starts after it, so re-running a merge over
-the same input adds nothing twice.
+A store keeps its rows in hash buckets of its bucket columns.  A merge reads
+only the buckets its changes touch, resolves old and new rows per key and
+writes those buckets anew below `<store>/data/<run>`; files already there are
+never changed.  Its last step adds one small file to `<store>/commits` that
+says which folder holds each bucket and up to which arrival number records
+are merged.  Rows and progress so become visible together: a merge stopped
+before that step leaves the store as it was, and the next one starts from the
+same point.  Readers keep a consistent version while a merge runs.
+
+One merge at a time may write to a store.  Folders that the newest commit no
+longer names are old versions, free to be deleted once nobody reads them.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from geoweave.session import checkpointed
 
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 16
+MIN_BUCKETS = 16
+ROWS_PER_BUCKET = 1_000_000
+COMMIT = ("version bigint, up_to bigint, buckets int, row_schema string, "
+          "parts array<struct<bucket: int, run: string, rows: bigint>>")
 
 
 def bucket_of(cols: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored rows (with their bucket column), or None before the first merge."""
+def current_version(spark: SparkSession, path: str) -> Row | None:
+    """The newest commit of the store, or None before the first merge."""
     try:
-        return spark.read.parquet(f"{path}/data")
+        commits = spark.read.schema(COMMIT).parquet(f"{path}/commits")
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+    return commits.orderBy(F.col("version").desc()).first()
 
 
 def merged_up_to(spark: SparkSession, path: str) -> int | None:
     """The largest arrival number merged so far, or None for an empty store."""
-    try:
-        row = spark.read.parquet(f"{path}/_merged").agg(F.max("up_to").alias("m")).first()
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return row["m"]
+    version = current_version(spark, path)
+    return None if version is None else version.up_to
 
 
-def record_merge(spark: SparkSession, path: str, up_to: int | None) -> None:
-    if up_to is None:
-        return
-    run = spark.createDataFrame([(uuid.uuid4().hex, int(up_to))], "run string, up_to bigint")
-    run.coalesce(1).write.mode("append").parquet(f"{path}/_merged")
+def commit(spark: SparkSession, path: str, version: Row) -> None:
+    """Make `version` the store's current one: a single file, moved into place when complete."""
+    spark.createDataFrame([version], COMMIT).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def _rows(spark: SparkSession, path: str, version: Row, parts: list[Row]) -> DataFrame:
+    schema = T.StructType.fromJson(json.loads(version.row_schema))
+    folders = [f"{path}/data/{p.run}/{BUCKET}={p.bucket}" for p in parts]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def stored(spark: SparkSession, path: str) -> DataFrame:
+    """The store's current rows."""
+    version = current_version(spark, path)
+    if version is None:
+        raise ValueError(f"no store at {path}")
+    return _rows(spark, path, version, version.parts)
 
 
 def upsert(
@@ -65,42 +80,44 @@ def upsert(
     changes: DataFrame,
     keys: list[str],
     resolve: Callable[[DataFrame], DataFrame],
+    up_to: int,
     bucket_by: list[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> None:
-    """Merge `changes` into the store at `path`.
+    """Merge `changes`, which cover the arrivals up to `up_to`, into the store at `path`.
 
     `resolve` gets the union of the stored rows and the changes for the
-    touched keys (same columns, no bucket) and returns one row per key.
-    Untouched keys, and untouched buckets, stay as they are.
+    touched keys (same columns) and returns the rows to keep for them.
+    Untouched keys, and untouched buckets, stay as they are.  The number of
+    buckets, and so of writing tasks, follows from the number of rows: a store
+    that has outgrown its buckets four times over is dealt into more of them.
     """
     by = bucket_by or keys
-    cols = changes.columns
-    existing = read_store(spark, path)
-    if existing is None:
-        fresh = resolve(changes).withColumn(BUCKET, bucket_of(by, buckets)).repartition(BUCKET)
-        fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{path}/data")
-        return
-    staged = changes.withColumn(BUCKET, bucket_of(by, buckets)).checkpoint()
-    touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    old = existing.where(F.col(BUCKET).isin(touched))
-    changed_keys = staged.select(*keys).distinct()
-    kept = old.join(changed_keys, keys, "left_anti")
-    contenders = old.join(changed_keys, keys, "left_semi").select(*cols).unionByName(staged.select(*cols))
-    resolved = resolve(contenders).withColumn(BUCKET, bucket_of(by, buckets))
-    rewritten = kept.unionByName(resolved.select(*kept.columns)).repartition(BUCKET).checkpoint()
-    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(f"{path}/data"))
-
-
-def stored(spark: SparkSession, path: str) -> DataFrame:
-    """The store's rows without the bucket column."""
-    df = read_store(spark, path)
-    if df is None:
-        raise ValueError(f"no store at {path}")
-    return df.drop(BUCKET)
+    staged = checkpointed(changes)
+    before = current_version(spark, path)
+    held = [] if before is None else before.parts
+    total = staged.count() + sum(p.rows for p in held)
+    if before is None or total > 4 * before.buckets * rows_per_bucket:
+        buckets, touched = max(MIN_BUCKETS, math.ceil(total / rows_per_bucket)), None
+    else:
+        buckets = before.buckets
+        touched = {r.b for r in staged.select(bucket_of(by, buckets).alias("b")).distinct().collect()}
+    replaced = [p for p in held if touched is None or p.bucket in touched]
+    if before is None:
+        merged = resolve(staged)
+    else:
+        old = _rows(spark, path, before, replaced)
+        changed_keys = staged.select(*keys).distinct()
+        contenders = old.join(changed_keys, keys, "left_semi").unionByName(staged)
+        merged = old.join(changed_keys, keys, "left_anti").unionByName(resolve(contenders)).select(*old.columns)
+    run = uuid.uuid4().hex
+    spread = merged.withColumn(BUCKET, bucket_of(by, buckets)).repartition(
+        buckets if touched is None else max(1, len(touched)), BUCKET)
+    spread.write.partitionBy(BUCKET).parquet(f"{path}/data/{run}")
+    written = spark.read.schema(spread.schema).parquet(f"{path}/data/{run}").groupBy(BUCKET).count().collect()
+    parts = [p for p in held if p not in replaced] + [Row(bucket=r[BUCKET], run=run, rows=r["count"]) for r in written]
+    commit(spark, path, Row(version=1 if before is None else before.version + 1, up_to=int(up_to), buckets=buckets,
+                            row_schema=merged.schema.json(), parts=parts))
 
 
 # ---------------------------------------------------------------- resolvers
@@ -123,12 +140,3 @@ def newest(keys: list[str], order: str = "seq", count_col: str | None = None) ->
         out = rows.groupBy(*keys).agg(*aggs)
         return out.select(*keys, "_n.*", *([count_col] if count_col else []))
     return resolve
-
-
-def replace(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Resolver for changes that carry complete new rows: the last contender per key wins.
-
-    Contenders list stored rows before changes; the changes carry `seq`
-    values at least as large, so the largest `seq` wins.
-    """
-    return newest(keys, "seq")

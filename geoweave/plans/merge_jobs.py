@@ -15,7 +15,7 @@ from geoweave.functions.columns import date_part, empty_if_null, number_text, pl
 from geoweave.operators import daily
 from geoweave.operators import hotels as hotel_ops
 from geoweave.operators.hotels import VERSION_FIELDS
-from geoweave.operators.incremental import add_counts, merged_up_to, newest, record_merge, stored, upsert
+from geoweave.operators.incremental import add_counts, merged_up_to, newest, stored, upsert
 from geoweave.plans.sql import READINGS_CTE
 from geoweave.session import run_folder
 from geoweave.sources.tables import feed_hotels, feed_readings, hotels_with_id, read_table, readings
@@ -45,9 +45,8 @@ def merge_daily_counts(spark: SparkSession, store: str, weather_obs: DataFrame)
     if up_to is None:
         return
     changes = daily.daily_count_sum(readings(new))
-    upsert(spark, store, changes, ["geohash", "wthr_date"], add_counts(["geohash", "wthr_date"]),
+    upsert(spark, store, changes, ["geohash", "wthr_date"], add_counts(["geohash", "wthr_date"]), up_to,
            bucket_by=["geohash"])
-    record_merge(spark, store, up_to)
 
 
 def daily_average_merge(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
@@ -74,14 +73,16 @@ def merge_hotel_master(spark: SparkSession, store: str, hotel_feed: DataFrame) -
     cols = ["seq", "name", "country", "city", "address", "latitude", "longitude", "geohash"]
     changes = h.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_h"),
                                   F.count(F.lit(1)).alias("versions")).select("id", "_h.*", "versions")
-    upsert(spark, store, changes, ["id"], newest(["id"], "seq", count_col="versions"))
-    record_merge(spark, store, up_to)
+    upsert(spark, store, changes, ["id"], newest(["id"], "seq", count_col="versions"), up_to)
 
 
-def hotel_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hotel master table kept up to date from the hotel topic, one current record per id."""
+def hotel_master_upsert(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
+    """The hotel master, one current record per id: built up to `cut`, then merged with later messages."""
+    hf = read_table(spark, data_dir, "hotel_feed")
+    cut = median_seq(hf) if cut is None else cut
     store = run_folder(spark, "hotel_master")
-    merge_hotel_master(spark, store, read_table(spark, data_dir, "hotel_feed"))
+    merge_hotel_master(spark, store, hf.where(F.col("seq") <= cut))
+    merge_hotel_master(spark, store, hf)
     return stored(spark, store).select(
         "id", "seq", "name", "country", "city", "address", "latitude", "longitude", "geohash", "versions")
 
@@ -93,24 +94,24 @@ def merge_snapshot(spark: SparkSession, root: str, hotel_feed: DataFrame, weathe
 
     State between runs: daily counts and sums per (cell, date) and the last
     hotel per supplied geohash.  Only cells touched by new records are
-    recomputed and upserted into the snapshot.
+    recomputed and upserted into the snapshot.  Each of the three stores keeps
+    its own progress and the snapshot comes last, so a run that stopped
+    between them is completed by the next one.
     """
-    up_to_before = merged_up_to(spark, f"{root}/snapshot")
-    hf, wf = _after(hotel_feed, up_to_before), _after(weather_feed, up_to_before)
-    up_to = _max_seq(hf.select("seq").unionByName(wf.select("seq")))
+    seqs = hotel_feed.select("seq").unionByName(weather_feed.select("seq"))
+    published = merged_up_to(spark, f"{root}/snapshot")
+    up_to = _max_seq(_after(seqs, published))
     if up_to is None:
         return
-    new_readings = feed_readings(wf)
-    new_hotels = feed_hotels(hf)
-
-    day_changes = daily.daily_count_sum(new_readings)
-    upsert(spark, f"{root}/daily", day_changes, ["geohash", "wthr_date"], add_counts(["geohash", "wthr_date"]),
-           bucket_by=["geohash"])
-    hotel_changes = new_hotels.groupBy("geohash").agg(
+    new_readings = feed_readings(_after(weather_feed, merged_up_to(spark, f"{root}/daily")))
+    upsert(spark, f"{root}/daily", daily.daily_count_sum(new_readings), ["geohash", "wthr_date"],
+           add_counts(["geohash", "wthr_date"]), up_to, bucket_by=["geohash"])
+    hotel_changes = feed_hotels(_after(hotel_feed, merged_up_to(spark, f"{root}/hotels"))).groupBy("geohash").agg(
         F.max_by(F.struct("seq", *HOTEL_FIELDS), F.col("seq")).alias("_h")).select("geohash", "_h.*")
-    upsert(spark, f"{root}/hotels", hotel_changes, ["geohash"], newest(["geohash"]))
+    upsert(spark, f"{root}/hotels", hotel_changes, ["geohash"], newest(["geohash"]), up_to)
 
-    touched = day_changes.select("geohash").unionByName(hotel_changes.select("geohash")).distinct()
+    touched = feed_readings(_after(weather_feed, published)).select("geohash").unionByName(
+        feed_hotels(_after(hotel_feed, published)).select("geohash")).distinct()
     days = stored(spark, f"{root}/daily").join(touched, "geohash", "left_semi")
     current = daily.current_day_per_cell(days).withColumnRenamed("seq", "weather_seq")
     hotels = stored(spark, f"{root}/hotels").join(touched, "geohash", "left_semi").withColumnRenamed(
@@ -122,9 +123,7 @@ def merge_snapshot(spark: SparkSession, root: str, hotel_feed: DataFrame, weathe
         date_part("wthr_date").alias("date"), number_text(avg).alias("avg_temp_c"),
         number_text(plus32_fahrenheit(avg)).alias("avg_temp_f"),
     )
-    upsert(spark, f"{root}/snapshot", rows, ["geohash"], newest(["geohash"]))
-    for part in ("daily", "hotels", "snapshot"):
-        record_merge(spark, f"{root}/{part}", up_to)
+    upsert(spark, f"{root}/snapshot", rows, ["geohash"], newest(["geohash"]), up_to)
 
 
 def hotel_weather_snapshot_merge(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
@@ -160,8 +159,7 @@ def merge_hotel_history(spark: SparkSession, store: str, hotel_list: DataFrame)
     as_rows = records.select(
         "id", F.col("seq").alias("from_seq"), F.lit(None).cast("bigint").alias("to_seq"),
         F.lit(None).cast("boolean").alias("is_current"), *VERSION_FIELDS)
-    upsert(spark, store, as_rows, ["id"], _reversion)
-    record_merge(spark, store, up_to)
+    upsert(spark, store, as_rows, ["id"], _reversion, up_to)
 
 
 def hotel_history(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:

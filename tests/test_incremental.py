@@ -7,7 +7,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from geoweave.operators.incremental import stored
+from geoweave.operators import incremental
+from geoweave.operators.incremental import add_counts, current_version, stored, upsert
 from geoweave.plans import enrichment_jobs, feed_jobs, merge_jobs, weather_jobs
 from geoweave.session import run_folder
 
@@ -78,3 +79,82 @@ def test_history_merge_equals_full(spark, odd, fraction):
     merged = sorted(tuple(r) for r in merge_jobs.hotel_history(spark, odd, cut=cut).select(*cols).collect())
     full = sorted(tuple(r) for r in hotel_jobs.hotel_history(spark, odd).select(*cols).collect())
     assert merged == full
+
+
+def _table(spark, path):
+    return sorted(map(tuple, stored(spark, path).collect()), key=repr)
+
+
+def _halves(spark, odd, name):
+    table = spark.read.parquet(f"{odd}/{name}.parquet")
+    return table.where(F.col("seq") <= merge_jobs.median_seq(table)), table
+
+
+MERGES = {
+    "daily": (lambda spark, store, obs: merge_jobs.merge_daily_counts(spark, store, obs), ["weather_obs"], [""]),
+    "master": (lambda spark, store, hf: merge_jobs.merge_hotel_master(spark, store, hf), ["hotel_feed"], [""]),
+    "history": (lambda spark, store, hl: merge_jobs.merge_hotel_history(spark, store, hl), ["hotel_list"], [""]),
+    "snapshot": (lambda spark, store, hf, wf: merge_jobs.merge_snapshot(spark, store, hf, wf),
+                 ["hotel_feed", "weather_feed"], ["/daily", "/hotels", "/snapshot"]),
+}
+
+
+@pytest.mark.parametrize("name,commits", [("daily", 0), ("master", 0), ("history", 0), ("snapshot", 0), ("snapshot", 1),
+                                          ("snapshot", 2)])
+def test_stopped_merge_is_completed_by_the_next(spark, odd, monkeypatch, name, commits):
+    merge, inputs, stores = MERGES[name]
+    first, whole = zip(*[_halves(spark, odd, table) for table in inputs])
+    straight, stopped = run_folder(spark, "straight"), run_folder(spark, "stopped")
+    for store in (straight, stopped):
+        merge(spark, store, *first)
+    merge(spark, straight, *whole)
+
+    commit, done = incremental.commit, []
+
+    def stop(*args):
+        if len(done) == commits:
+            raise InterruptedError
+        done.append(commit(*args))
+
+    monkeypatch.setattr(incremental, "commit", stop)
+    with pytest.raises(InterruptedError):
+        merge(spark, stopped, *whole)
+    monkeypatch.undo()
+    merge(spark, stopped, *whole)
+    for part in stores:
+        got, want = _table(spark, stopped + part), _table(spark, straight + part)
+        assert [_rounded(r) for r in got] == [_rounded(r) for r in want]
+
+
+def _rounded(row):
+    return tuple(round(v, 6) if isinstance(v, float) else _short(v) for v in row)
+
+
+def _short(value):
+    """Published temperatures are texts; sums added in another order differ in their last digits."""
+    try:
+        return round(float(value), 6)
+    except (TypeError, ValueError):
+        return value
+
+
+def test_a_grown_store_gets_more_buckets(spark):
+    def counts(lo, hi):
+        return spark.range(lo, hi).select("id", F.lit(1).alias("cnt"), F.lit(1.0).alias("sum_c"),
+                                          F.col("id").alias("last_seq")).withColumn("cnt", F.col("cnt").cast("long"))
+
+    store = run_folder(spark, "grown")
+    upsert(spark, store, counts(0, 10), ["id"], add_counts(["id"]), 10, rows_per_bucket=5)
+    assert current_version(spark, store).buckets == 16
+    upsert(spark, store, counts(5, 1000), ["id"], add_counts(["id"]), 1000, rows_per_bucket=5)
+    assert current_version(spark, store).buckets == 201
+    rows = {r.id: r.cnt for r in stored(spark, store).collect()}
+    assert rows == {i: 2 if 5 <= i < 10 else 1 for i in range(1000)}
+
+
+def test_an_empty_first_merge_makes_an_empty_store(spark):
+    store = run_folder(spark, "empty")
+    none = spark.createDataFrame([], "id bigint, cnt bigint, sum_c double, last_seq bigint")
+    upsert(spark, store, none, ["id"], add_counts(["id"]), 3)
+    upsert(spark, store, none, ["id"], add_counts(["id"]), 4)
+    assert stored(spark, store).collect() == [] and current_version(spark, store).up_to == 4
