@@ -49,3 +49,9 @@ def number_text(c: Column | str) -> Column:
 def parse_day(day_text: Column | str) -> Column:
     """yyyy-MM-dd text as a date; null when it does not parse."""
     return F.try_to_date(_col(day_text), "yyyy-MM-dd")
+
+
+def calendar_day(wthr_date: Column | str) -> Column:
+    """The reported day as a date if it is a real one written yyyy-MM-dd, else null."""
+    day = date_part(wthr_date)
+    return F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), parse_day(day))

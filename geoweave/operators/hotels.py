@@ -42,26 +42,6 @@ def hotel_history(records: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUC
     )
 
 
-def merge_hotel_history(history: DataFrame, new_records: DataFrame) -> DataFrame:
-    """History after appending `new_records` (all newer than the history).
-
-    Closed versions stay as they are.  Each touched id's current version is
-    replayed as its first record, so a repeat of it extends it and a change
-    closes it.
-    """
-    touched = new_records.select("id").distinct()
-    closed = history.where(~F.col("is_current")).select("id", "from_seq", "to_seq", "is_current", *VERSION_FIELDS)
-    current = history.where(F.col("is_current"))
-    kept_current = current.join(touched, "id", "left_anti").select(
-        "id", "from_seq", "to_seq", "is_current", *VERSION_FIELDS
-    )
-    reopened = current.join(touched, "id", "left_semi").select(
-        "id", F.col("from_seq").alias("seq"), *VERSION_FIELDS
-    )
-    replayed = hotel_history(reopened.unionByName(new_records.select("id", "seq", *VERSION_FIELDS)))
-    return closed.unionByName(kept_current).unionByName(replayed)
-
-
 def shared_cells(hotels_with_id: DataFrame) -> DataFrame:
     """Supplied geohashes claimed by two or more hotel ids; the last record's id is the one kept."""
     per_id = hotels_with_id.groupBy("geohash", "id").agg(

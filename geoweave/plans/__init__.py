@@ -6,7 +6,7 @@
 from __future__ import annotations
 
 from geoweave.plans import (
-    building_block_jobs, enrichment_jobs, feed_jobs, hotel_jobs, merge_jobs, operations_jobs, quality_jobs,
+    building_block_jobs, climate_jobs, enrichment_jobs, feed_jobs, hotel_jobs, merge_jobs, operations_jobs, quality_jobs,
     spatial_jobs, stream_jobs, weather_jobs,
 )
 
@@ -14,7 +14,7 @@ from geoweave.plans import (
 def _collect_jobs() -> dict:
     jobs = {}
     for module in (weather_jobs, enrichment_jobs, feed_jobs, hotel_jobs, quality_jobs, stream_jobs,
-                   merge_jobs, spatial_jobs, operations_jobs, building_block_jobs):
+                   merge_jobs, spatial_jobs, climate_jobs, operations_jobs, building_block_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):

@@ -1,13 +1,15 @@
-"""Operational views of the enrichment: how much state it keeps and how fresh its output is."""
+"""Operational views of the enrichment: how much state it keeps, what expiring it would cost, how fresh its output is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoweave.functions.columns import date_part, parse_day
+from geoweave.functions.columns import calendar_day, date_part, parse_day
 from geoweave.operators import changelog
 from geoweave.operators.feeds import utc_day
+from geoweave.operators.scan import ROWS_PER_BUCKET, running, split_heavy_keys
+from geoweave.session import checkpointed
 from geoweave.sources.tables import feed_hotels, feed_readings, read_table
 
 
@@ -62,3 +64,50 @@ def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         "updated_day",
         F.datediff(newest.select("b").scalar(), F.col("updated_day")).alias("idle_days"),
     )
+
+
+def state_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC broker day, the (cell, date text) entries the enrichment state gains, and their running total."""
+    r = feed_readings(read_table(spark, data_dir, "weather_feed"))
+    entries = r.select("geohash", "wthr_date", "seq", utc_day(F.col("broker_ts")).alias("day")).groupBy(
+        "geohash", "wthr_date").agg(F.min_by("day", "seq").alias("created"), F.collect_set("day").alias("days"))
+    per_day = entries.select("created", F.explode("days").alias("day")).groupBy("day").agg(
+        F.count(F.when(F.col("created") == F.col("day"), 1)).alias("new_entries"))
+    # One row per calendar day is left by now, few enough for a single running sum.
+    return per_day.withColumn("total_entries", F.sum("new_entries").over(Window.orderBy("day")))
+
+
+def state_expiry_impact(spark: SparkSession, data_dir: str, max_delay: int = 30,
+                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """What dropping readings more than 0, 1, ... `max_delay` days behind the newest day so far would cost.
+
+    dropped: readings lost; damaged and lost: (cell, date text) groups that
+    lose some or all of theirs; held: groups still kept at the end.
+    """
+    r = feed_readings(read_table(spark, data_dir, "weather_feed")).select(
+        "seq", "geohash", "wthr_date", calendar_day("wthr_date").alias("day"), F.lit(0).alias("topic"))
+    r = checkpointed(r.where(F.col("day").isNotNull()))
+    # The newest day so far runs over the whole topic: one key, scanned in ranges of seq.
+    fronts = running(split_heavy_keys(r, ["topic"], "seq", rows_per_bucket), ["topic"], ["seq"],
+                     {"front": ("max", F.col("day"))})
+    late = checkpointed(fronts.groupBy("geohash", "wthr_date", "day", F.datediff("front", "day").alias("lag")).agg(
+        F.count(F.lit(1)).alias("n")))
+    groups = late.groupBy("geohash", "wthr_date").agg(
+        F.min("lag").alias("least"), F.max("lag").alias("most"),
+        F.datediff(late.agg(F.max("day")).scalar(), F.max("day")).alias("age"))
+
+    def passed(rows: DataFrame, days: str, n: F.Column, name: str) -> DataFrame:
+        """Per delay, the sum of `n` over rows that lie more than that many days back."""
+        sums = rows.groupBy(F.least(F.col(days), F.lit(max_delay + 1)).alias("d")).agg(F.sum(n).alias("n"))
+        return sums.where(F.col("d") > 0).select(
+            F.explode(F.sequence(F.lit(0), F.col("d") - 1)).alias("delay_days"), "n").groupBy("delay_days").agg(
+            F.sum("n").alias(name))
+
+    one = F.lit(1)
+    table = spark.range(max_delay + 1).select(F.col("id").cast("int").alias("delay_days"))
+    for part in (passed(late, "lag", F.col("n"), "dropped"), passed(groups, "most", one, "hit"),
+                 passed(groups, "least", one, "lost"), passed(groups, "age", one, "expired")):
+        table = table.join(part, "delay_days", "left")
+    filled = table.na.fill(0)
+    return filled.select("delay_days", "dropped", (F.col("hit") - F.col("lost")).alias("damaged"), "lost",
+                         (groups.agg(F.count(one)).scalar() - F.col("expired")).alias("held"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import duck, duck_rows, same_rows
-from geoweave.plans import building_block_jobs, enrichment_jobs, hotel_jobs, merge_jobs, quality_jobs, weather_jobs
+from geoweave.plans import (
+    building_block_jobs, climate_jobs, enrichment_jobs, hotel_jobs, merge_jobs, quality_jobs, weather_jobs,
+)
 
 CHECKED = [
     (weather_jobs, "derive_fahrenheit"), (weather_jobs, "daily_count_sum"), (weather_jobs, "daily_average"),
@@ -23,7 +25,7 @@ CHECKED = [
     (quality_jobs, "approx_heavy_cells"), (quality_jobs, "cell_prefix_rollup"),
     (quality_jobs, "cell_temperature_trend"), (building_block_jobs, "key_by_cell_day"),
     (building_block_jobs, "rekey_by_cell"), (building_block_jobs, "key_hotels_by_cell"),
-    (merge_jobs, "daily_average_merge"),
+    (merge_jobs, "daily_average_merge"), (climate_jobs, "hotel_monthly_climate"),
 ]
 
 
