@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm.pieces import load_pieces, piece_model
+from geoweave.llm.pieces import Pieces, piece_model
 from geoweave.llm.words import in_batches
 from geoweave.sources.tables import read_table
 
@@ -31,7 +31,7 @@ class Encoder:
     """Encodes and decodes with one vocabulary."""
 
     def __init__(self, path: str):
-        self.pieces = load_pieces(path)
+        self.pieces = Pieces(path)
         self.known: dict[str, bytes] = {}  # ids as packed 32-bit numbers
         names = sorted(self.pieces.id)
         self.names, self.width = names, max(map(len, names))

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import sentencepiece
 
@@ -34,7 +33,6 @@ class Pieces:
         self.id = {self.text[i]: i for i in ids
                    if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.score = {text: model.get_score(i) for text, i in self.id.items()}
-        self.tails = {text[i:] for text in self.id for i in range(len(text))}
         if len(self.byte) != 256 or any("\n" in text or " " in text.lstrip(" ") for text in self.id):
             raise ValueError(f"{path} isn't a vocabulary with byte fallback whose pieces end at spaces and line breaks")
         self.pairs: dict[tuple[str, str], bool] = {}
@@ -74,12 +72,6 @@ class Pieces:
         return [known] if known is not None else [self.byte[b] for b in piece.encode("utf-8", "replace")]
 
 
-@lru_cache(maxsize=2)
-def load_pieces(path: str) -> Pieces:
-    """The vocabulary at `path`, read once in each Python process."""
-    return Pieces(path)
-
-
 def piece_model() -> str:
     """The vocabulary that the corpus jobs use, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -30,7 +30,7 @@ from geoweave.session import shared_root
 from geoweave.sources.tables import read_table
 
 LENGTH = 400
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 PHRASES_PER_SLICE = 2_000
 SHARDS_PER_PARTITION = 4
 BASE = 0x9E3779B97F4A7C15

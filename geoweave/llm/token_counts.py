@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm.pieces import load_pieces, piece_model
+from geoweave.llm.pieces import Pieces, piece_model
 from geoweave.llm.words import in_batches
 from geoweave.sources.tables import read_table
 
@@ -27,7 +27,8 @@ class PrefixCounter:
     """Counts tokens with one vocabulary and keeps what it has worked out for frequent parts."""
 
     def __init__(self, path: str):
-        self.pieces = load_pieces(path)
+        self.pieces = Pieces(path)
+        self.tails = {text[i:] for text in self.pieces.id for i in range(len(text))}
         self.total: dict[str, int] = {}
 
     def walk(self, parts: list[str]) -> Iterator[tuple[str, list[int]]]:
@@ -36,7 +37,7 @@ class PrefixCounter:
         A part goes on from the prefix that it shares with the part before it, so sorted parts cost least.
         The list is reused: copy what is to be kept.
         """
-        known, tails, pairs, follows = self.pieces.id, self.pieces.tails, self.pieces.pairs, self.pieces.follows
+        known, tails, pairs, follows = self.pieces.id, self.tails, self.pieces.pairs, self.pieces.follows
         counts, last, done = [0], [""], ""
         for part in parts:
             same = 0
