@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="python -m geoweave", description="Run one geoweave job.")
     p.add_argument("job", nargs="?", help="job name (see --list)")
     p.add_argument("data_dir", nargs="?", help="folder holding the input tables")
-    p.add_argument("output", nargs="?", help="folder to write the result to (parquet)")
+    p.add_argument("output", nargs="?", help="new folder to write the result to (parquet)")
     p.add_argument("--master", default=None, help="Spark master when not submitted (for example local[8])")
     p.add_argument("--partitions", type=int, default=None, help="spark.sql.shuffle.partitions")
     p.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config("spark.sql.shuffle.partitions", str(args.partitions))
     spark = builder.getOrCreate()
     try:
-        JOBS[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+        JOBS[args.job](spark, args.data_dir).write.parquet(args.output)
     finally:
         spark.stop()
     return 0
