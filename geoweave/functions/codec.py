@@ -1,8 +1,9 @@
 """JSON codecs for the two input topics and the enriched output.
 
-Payloads are parsed with fixed all-text schemas: a number written bare or
+Payloads are parsed with fixed schemas of texts: a number written bare or
 quoted arrives as its text and is converted with `try_cast`, so both
-spellings decode the same way.  Each decoder adds a `reason` column that is
+spellings decode the same way.  A date has to be a JSON text; a number or
+an object in its place counts as no date.  Each decoder adds a `reason` column that is
 null for a valid message and otherwise names the first rule it breaks:
 
     empty, not_json, missing_field, bad_number, out_of_range, empty_date
@@ -23,7 +24,6 @@ from geoweave.functions.geohash import with_geohash
 # JSON keys of a weather message, in the order the producer writes them.
 WEATHER_KEYS = ["lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "wthr_date", "geoHash"]
 WEATHER_NUMBERS = ["lng", "lat", "avg_tmpr_f", "avg_tmpr_c"]
-WEATHER_REQUIRED = ["lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "wthr_date"]
 
 # JSON keys of a hotel message and the column each one decodes into.
 HOTEL_KEYS = {
@@ -56,8 +56,8 @@ def _is_blank(payload: Column) -> Column:
     return payload.isNull() | payload.rlike(r"^\s*$")
 
 
-def _parse_once(feed: DataFrame, payload: str, keys) -> DataFrame:
-    """`feed` plus `_j`, the payload parsed with an all-text schema, parsed once per message.
+def _parse_once(feed: DataFrame, payload: str, keys, as_given=()) -> DataFrame:
+    """`feed` plus `_j`, the payload's values as texts (those of `as_given` as variants), parsed once per message.
 
     The parsed struct comes out of a one-element `inline`; Catalyst cannot
     push later filters on its fields below that generator, so the validity
@@ -66,7 +66,8 @@ def _parse_once(feed: DataFrame, payload: str, keys) -> DataFrame:
     object, spoils the list, and then `_j` is null.
     """
     only = F.concat(F.lit("["), payload, F.lit("]"))
-    parsed = F.from_json(only, T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in keys])))
+    fields = [T.StructField(k, T.VariantType() if k in as_given else T.StringType()) for k in keys]
+    parsed = F.from_json(only, T.ArrayType(T.StructType(fields)))
     one = F.when(F.size(parsed) == 1, parsed[0])
     return feed.select("*", F.inline(F.array(F.struct(one.alias("_j")))))
 
@@ -95,20 +96,22 @@ def decode_weather(feed: DataFrame, payload: str = "payload", precision: int = 4
     ignored) and reason (null when valid).  Fields of invalid rows may be null.
     """
     p = F.col(payload)
-    parsed = _parse_once(feed, payload, WEATHER_KEYS)
+    parsed = _parse_once(feed, payload, WEATHER_KEYS, as_given=["wthr_date"])
+    date = F.try_variant_get(F.col("_j.wthr_date"), "$", "string")
+    is_text = F.schema_of_variant(F.col("_j.wthr_date")) == "STRING"
     nums = {k: _number(F.col(f"_j.{k}")) for k in WEATHER_NUMBERS}
     checks = [
         ("empty", _is_blank(p)),
         ("not_json", _not_object(p)),
-        ("missing_field", F.greatest(*[F.col(f"_j.{k}").isNull() for k in WEATHER_REQUIRED])),
+        ("missing_field", F.greatest(date.isNull(), *[F.col(f"_j.{k}").isNull() for k in WEATHER_NUMBERS])),
         ("bad_number", F.greatest(*[~is_finite(nums[k]) for k in WEATHER_NUMBERS])),
         ("out_of_range", ~(nums["lat"].between(-90.0, 90.0) & nums["lng"].between(-180.0, 180.0))),
-        ("empty_date", date_part(F.col("_j.wthr_date")) == ""),
+        ("empty_date", ~is_text | (date_part(date) == "")),
     ]
     out = parsed.select(
         *[F.col(c) for c in feed.columns],
         *[nums[k].alias(k) for k in WEATHER_NUMBERS],
-        F.col("_j.wthr_date").alias("wthr_date"),
+        date.alias("wthr_date"),
         _first_reason(checks).alias("reason"),
     )
     return with_geohash(out, precision=precision, when=F.col("reason").isNull())

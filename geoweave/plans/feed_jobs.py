@@ -125,7 +125,7 @@ def daily_average_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         "geohash", "wthr_date", date_part("wthr_date").alias("day"), "cnt",
         avg.alias("avg_c"), plus32_fahrenheit(avg).alias("avg_f"),
     )
-    path = replace_partitioned(table.repartition("day"), f"{out}/daily_average", ["day"])
+    path = replace_partitioned(table.repartitionByRange("day", "geohash"), f"{out}/daily_average", ["day"])
     decoded.unpersist()
     # Read back with the table's schema: day folders hold text, not inferred dates.
     return spark.read.schema(table.schema).parquet(path).select("geohash", "wthr_date", "day", "cnt", "avg_c", "avg_f")

@@ -27,11 +27,15 @@ def _latest_hotels(hl: DataFrame) -> DataFrame:
 
 
 def nearest_weather_cell(spark: SparkSession, data_dir: str, max_ring: int = 5) -> DataFrame:
-    """For each hotel, the nearest cell with weather within `max_ring` rings of its own cell."""
+    """For each hotel, the nearest cell with weather within `max_ring` rings of its own cell.
+
+    Cells are searched once each, however many hotels they hold.
+    """
     hotels = spatial.cell_grid(_latest_hotels(read_table(spark, data_dir, "hotel_list")), "latitude", "longitude")
     cells = _weather_cells(read_table(spark, data_dir, "weather_obs"))
-    best = spatial.nearest_cells(hotels.select("id", "x", "y"), cells, "id", max_ring)
-    return hotels.select("id", "cell").join(best, "id").select(
+    homes = hotels.select(F.col("cell").alias("home"), "x", "y").distinct()
+    best = spatial.nearest_cells(homes, cells, "home", max_ring)
+    return hotels.select("id", "cell").join(best, F.col("cell") == F.col("home")).select(
         "id", "cell", "weather_cell", F.col("ring").cast("int").alias("ring"), "avg_c")
 
 

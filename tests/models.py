@@ -83,8 +83,8 @@ def decode_weather(payload):
         return "bad_number", None
     if not (-90 <= nums["lat"] <= 90 and -180 <= nums["lng"] <= 180):
         return "out_of_range", None
-    d = o["wthr_date"] if isinstance(o["wthr_date"], str) else json.dumps(o["wthr_date"])
-    if d.split(" ")[0] == "":
+    d = o["wthr_date"]
+    if not isinstance(d, str) or d.split(" ")[0] == "":
         return "empty_date", None
     return None, {**nums, "wthr_date": d, "geohash": bisect_geohash(nums["lat"], nums["lng"])}
 

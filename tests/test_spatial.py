@@ -25,6 +25,14 @@ def _cell_text(x, y):
     return bisect_geohash(lat, lng)
 
 
+def _on_earth(lat, lng):
+    return lat is not None and lng is not None and abs(lat) <= 90 and abs(lng) <= 180
+
+
+def _xy(lat, lng):
+    return min(GRID - 1, int((lng + 180) / 360 * GRID)), min(GRID - 1, int((lat + 90) / 180 * GRID))
+
+
 def _cells_df(spark, xys):
     rows = [(_cell_text(x, y), x, y) for x, y in xys]
     return spark.createDataFrame(rows, "cell string, x bigint, y bigint")
@@ -90,9 +98,20 @@ def test_regions_brute_force(spark):
 def test_nearest_weather_cell_job(spark, odd):
     from geoweave.plans.spatial_jobs import nearest_weather_cell
 
-    rows = nearest_weather_cell(spark, odd).collect()
-    assert rows and all(0 <= r.ring <= 5 for r in rows)
-    assert all(r.ring > 0 or r.cell == r.weather_cell for r in rows)
+    hotels = {}
+    for r in spark.read.parquet(f"{odd}/hotel_list.parquet").where("id != ''").orderBy("seq").collect():
+        hotels[r.id] = r
+    obs = spark.read.parquet(f"{odd}/weather_obs.parquet").where("split(wthr_date, ' ')[0] != ''").collect()
+    weather = {_xy(r.lat, r.lng) for r in obs if _on_earth(r.lat, r.lng)}
+    want = {}
+    for h in hotels.values():
+        if _on_earth(h.latitude, h.longitude):
+            home = _xy(h.latitude, h.longitude)
+            near = min((_ring(home, c), _cell_text(*c)) for c in weather)
+            if near[0] <= 5:
+                want[h.id] = (_cell_text(*home), *near)
+    got = {r.id: (r.cell, r.ring, r.weather_cell) for r in nearest_weather_cell(spark, odd).collect()}
+    assert want and got == want
 
 
 def test_gap_fill_held_out_accuracy(spark, sf001):

@@ -36,3 +36,26 @@ def test_streams_equal_batch_jobs(spark, tiny, folders):
     columns = FEED_SCHEMA.names
     same(building_block_jobs.weather_source(spark, folders).select(*columns),
          spark.read.parquet(f"{tiny}/weather_feed.parquet").select(*columns))
+
+
+def test_followed_topics_take_up_new_files(spark, tiny, tmp_path):
+    feeds = {t: spark.read.parquet(f"{tiny}/{t}.parquet") for t in ("hotel_feed", "weather_feed")}
+    middle = feeds["weather_feed"].approxQuantile("seq", [0.5], 0.0)[0]
+    for topic, feed in feeds.items():
+        feed.where(feed.seq <= middle).coalesce(1).write.parquet(f"{tmp_path}/in/{topic}.parquet")
+    queries = stream_jobs.follow_topics(spark, f"{tmp_path}/in", f"{tmp_path}/out", output_topic="enriched")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        for topic, feed in feeds.items():
+            feed.where(feed.seq > middle).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/{topic}.parquet")
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    complete = min(feed.agg({"seq": "max"}).first()[0] for feed in feeds.values())
+    want = feed_jobs.hotel_weather_changelog_replay(spark, tiny).where(f"seq <= {complete}")
+    got = spark.read.parquet(f"{tmp_path}/out/enriched").select("seq", "geohash", "id", "date")
+    assert want.count() > 0
+    same(got, want.select(*got.columns))
