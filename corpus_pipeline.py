@@ -26,8 +26,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without their strings of 400 bytes that also start elsewhere; those left without a word go."""
-    return with_length(remove_repeats(docs).where(F.col("text").rlike(r"[^ \x09-\x0D]")), docs)
+    """Documents without passages of over 50 words, or 400 bytes, that also start elsewhere; those left without a word go."""
+    return with_length(remove_repeats(docs, n_words=51).where(F.col("text").rlike(r"[^ \x09-\x0D]")), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,19 +13,24 @@ a phrase, and equal strings have equal triggers wherever they stand.  So:
 The dictionary of phrases is small when much of the text repeats.  A
 trigger with very many phrases is dealt to several
 tasks by its strings' hashes.
+
+Texts can also be read as words instead of bytes: then `length` is a number of
+words, and white space does not matter.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoweave.llm.words import words
 from geoweave.session import shared_root
 from geoweave.sources.tables import read_table
 
@@ -45,11 +50,12 @@ def tables(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class RollingHash:
-    """Hashes of any byte ranges of one piece of text."""
+    """Hashes of any ranges of one piece of text, given as bytes or as the hashes of its words."""
 
     def __init__(self, data: np.ndarray):
         values, powers, self.inverse = tables(CHUNK + 2 * LENGTH if len(data) < CHUNK + 2 * LENGTH else len(data) + 1)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * powers[:len(data)])])
+        codes = values[data] if data.dtype == np.uint8 else data
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers[:len(data)])])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         h = (self.sums[end] - self.sums[start]) * self.inverse[start]
@@ -70,7 +76,7 @@ def window_min(values: np.ndarray, width: int) -> np.ndarray:
 def phrases(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The phrases of one text, as arrays start, end, trigger, phrase and again: starts with the same trigger.
 
-    `phrase` is a hash of all bytes of the phrase's strings.  `again` marks a
+    `phrase` is a hash of all that the phrase's strings hold.  `again` marks a
     trigger that stands twice in the phrase, as in text that repeats itself.
     """
     core = length // 2
@@ -95,7 +101,11 @@ def as_bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
 
 
-def parse(texts: DataFrame, length: int) -> DataFrame:
+def as_words(text: str) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words(text)), np.uint64)
+
+
+def parse(texts: DataFrame, length: int, read: Callable[[str], np.ndarray]) -> DataFrame:
     """The phrases of every text (columns h, n, text)."""
     def table(owners: list[tuple[int, int, int]], held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
         h, n, times = np.array(owners, np.int64).reshape(-1, 3).T
@@ -107,7 +117,7 @@ def parse(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             owners, held, size = [], [], 0
             for h, n, text in zip(batch["h"], batch["n"], batch["text"]):
-                for found in phrases(as_bytes(text), length):
+                for found in phrases(read(text), length):
                     owners.append((h, n, len(found[0])))
                     held.append(found)
                     size += len(found[0])
@@ -120,13 +130,13 @@ def parse(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInPandas(parsed, PHRASE)
 
 
-def starts_in_order(wanted: DataFrame, length: int, shards: int) -> DataFrame:
+def starts_in_order(wanted: DataFrame, length: int, shards: int, read: Callable[[str], np.ndarray]) -> DataFrame:
     """Repeated starts among dictionary phrases (texts with a list `wanted` of start, end, trigger and slices)."""
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for row in batch.itertuples():
-                data = as_bytes(row.text)
+                data = read(row.text)
                 for w in row.wanted:
                     at = np.arange(w["end"] - w["start"] + 1)
                     found = RollingHash(data[w["start"]:w["end"] + length]).of(at, at + length)
@@ -171,10 +181,10 @@ def distinct_texts(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy("h", "n").agg(F.first("text").alias("text"))
 
 
-def repeated_starts(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per text (h, n) that has any: `spans`, ranges of starts whose `length` bytes also start elsewhere."""
+def repeated_starts(keyed: DataFrame, length: int = LENGTH, read: Callable[[str], np.ndarray] = as_bytes) -> DataFrame:
+    """Per text (h, n) that has any: `spans`, ranges of starts whose `length` bytes (or words) also start elsewhere."""
     shared_root(keyed.sparkSession)
-    found = parse(keyed, length)
+    found = parse(keyed, length, read)
     triggers = found.groupBy("trigger").agg(F.count("*").alias("held"), F.max("again").alias("any_again"))
     triggers = triggers.where("held > 1 OR any_again").select("trigger", "held")
     shared = found.join(triggers, "trigger").checkpoint()
@@ -188,16 +198,31 @@ def repeated_starts(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
         "first.*", "trigger", (1 + F.col("held") / PHRASES_PER_SLICE).cast("long").alias("slices"))
     wanted = wanted.groupBy("h", "n").agg(F.collect_list(F.struct("start", "end", "trigger", "slices")).alias("wanted"))
     shards = SHARDS_PER_PARTITION * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partly = starts_in_order(distinct_texts(keyed).join(wanted, ["h", "n"]), length, shards)
+    partly = starts_in_order(distinct_texts(keyed).join(wanted, ["h", "n"]), length, shards, read)
     return whole.unionByName(partly).groupBy("h", "n").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def cut(data: bytes, spans: list | None, length: int) -> tuple[bytes, int]:
-    """What is left of a text without its repeated strings, and the number of runs taken out."""
-    if spans is None or not len(spans):
+def byte_ranges(spans: list | None, length: int) -> list[tuple[int, int]]:
+    """Start and end of the strings of `length` bytes that start in `spans`."""
+    return [] if spans is None else [(s["start"], s["end"] + length) for s in spans]
+
+
+def word_ranges(data: bytes, spans: list | None, length: int) -> list[tuple[int, int]]:
+    """Start and end, in bytes, of the passages of `length` words that start in `spans`."""
+    if spans is None:
+        return []
+    codes = np.frombuffer(data, np.uint8)
+    inside = np.concatenate([[False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]])
+    start, end = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
+    return [(int(start[s["start"]]), int(end[s["end"] + length - 1])) for s in spans]
+
+
+def cut(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """What is left of a text without some ranges of its bytes, and the number of runs taken out."""
+    if not ranges:
         return data, 0
     left, runs, at = [], 0, 0
-    for start, end in sorted((s["start"], s["end"] + length) for s in spans):
+    for start, end in sorted(ranges):
         if start > at or not runs:
             left.append(data[at:start])
             runs += 1
@@ -213,7 +238,7 @@ def text_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text") -> D
         for batch in batches:
             out = []
             for row in batch.itertuples():
-                kept, runs = cut(row.text.encode("utf-8", "replace"), row.spans, length)
+                kept, runs = cut(row.text.encode("utf-8", "replace"), byte_ranges(row.spans, length))
                 out.append((row.h, row.n, row.n - len(kept), runs, hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(out, columns=["h", "n", "n_removed", "n_spans", "kept_sha256"])
 
@@ -221,23 +246,36 @@ def text_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text") -> D
         removed, "h long, n long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", n_words: int | None = None) -> DataFrame:
     """`docs` without the strings of `length` bytes that also start elsewhere in the column, all copies included.
 
-    Repeats are judged on the input and may overlap.  A character that loses
-    some of its bytes goes whole.  Texts shorter than `length` and nulls stay;
-    all rows and other columns stay.
+    With `n_words`, passages of so many words that also start elsewhere go as
+    well, however few bytes they have.  Repeats are judged on the input and may
+    overlap.  A character that loses some of its bytes goes whole.  Texts
+    shorter than both and nulls stay; all rows and other columns stay.
     """
-    spans = repeated_starts(keyed_texts(docs, text), length).select(
-        F.col("h").alias("_h"), F.col("n").alias("_n"), "spans")
+    keyed = keyed_texts(docs, text)
+    spans = repeated_starts(keyed, length)
+    if n_words:
+        passages = repeated_starts(keyed, n_words, as_words).withColumnRenamed("spans", "passages")
+        spans = spans.join(passages, ["h", "n"], "full")
+    else:
+        spans = spans.withColumn("passages", F.lit(None).cast(spans.schema["spans"].dataType))
+    spans = spans.withColumnsRenamed({"h": "_h", "n": "_n"})
+
+    def left(text: str | None, spans: list | None, passages: list | None) -> str | None:
+        if text is None or spans is None and passages is None:
+            return text
+        data = text.encode("utf-8", "replace")
+        return cut(data, byte_ranges(spans, length) + word_ranges(data, passages, n_words))[0].decode("utf-8", "ignore")
 
     @F.pandas_udf("string")
-    def shortened(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None or t is None else cut(t.encode("utf-8", "replace"), s, length)[0].decode(
-            "utf-8", "ignore") for t, s in zip(texts, spans)], dtype=object)
+    def shortened(texts: pd.Series, spans: pd.Series, passages: pd.Series) -> pd.Series:
+        return pd.Series(list(map(left, texts, spans, passages)), dtype=object)
 
     joined = docs.join(spans, (F.xxhash64(docs[text]) == spans["_h"]) & (F.octet_length(docs[text]) == spans["_n"]), "left")
-    return joined.select(*[shortened(docs[c], spans["spans"]).alias(c) if c == text else docs[c] for c in docs.columns])
+    return joined.select(*[shortened(docs[c], spans["spans"], spans["passages"]).alias(c) if c == text else docs[c]
+                           for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

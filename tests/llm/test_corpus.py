@@ -94,6 +94,17 @@ def test_likelihood_equals_counts(docs, monkeypatch):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_repeated_passages_of_over_50_words_go(spark):
+    rng = random.Random(4)
+    own = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(80)) for _ in range(6)]
+    over, under = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
+    assert len(over) < 400
+    texts = [f"{own[0]} {over} {own[1]}", f"{own[2]}\n{over.replace(' ', '  ')}\n{own[3]}", f"{own[4]} {under}", f"{under} {own[5]}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, rows, "").collect()}
+    assert left == {0: f"{own[0]}  {own[1]}", 1: f"{own[2]}\n\n{own[3]}", 2: texts[2], 3: texts[3]}
+
+
 def test_stages_take_odd_rows(spark, docs, tmp_path):
     rows = docs
     for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
