@@ -3,14 +3,16 @@
 Each pass projects the vectors on its own random directions, writes the signs
 down as one long key and sorts by it.  Near copies share most signs, so they
 tend to stand close together; each vector is compared with a bounded number of
-neighbours.  What one pass misses, another finds, and the components of all
-passes' verified pairs are the groups.  Each group's links are then counted
+neighbours.  What one pass misses, another finds; the more vectors there are,
+the more passes it takes.  The components of all passes' verified pairs are the
+groups.  Each group's links are then counted
 exactly, block by block, so large groups lose none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,8 @@ from geoweave.session import shared_root
 from geoweave.sources.tables import read_table
 
 MEMBERS_PER_BLOCK = 1000
+LEAST_PASSES = 12
+MISSED = 0.001
 
 
 def usable(vector: str) -> F.Column:
@@ -38,6 +42,17 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def passes_needed(points: int, threshold: float, window: int) -> int:
+    """Passes after which a link at the threshold is missed with a chance of about MISSED, among so many points.
+
+    Two vectors stand within the window if they share the signs that split the
+    points into groups of its size; each sign differs with a chance of angle / pi.
+    """
+    same = 1 - acos(threshold) / pi
+    met = min(same ** log2(max(2, points / window)), 1 - MISSED)
+    return max(LEAST_PASSES, ceil(log(MISSED) / log(1 - met)))
+
+
 def sort_keys(points: DataFrame, passes: int, bits: int) -> DataFrame:
     """Each point once per pass, with the signs of its projections as a binary key."""
     @F.pandas_udf("array<binary>")
@@ -102,7 +117,7 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
         counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.93, passes: int = 12, bits: int = 64, window: int = 48,
+def near_vectors(vectors: DataFrame, threshold: float = 0.93, bits: int = 64, window: int = 48,
                  key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """Per row: key, n_links, component_id and kept (whether it is its component's smallest key).
 
@@ -114,6 +129,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, passes: int = 12,
     rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     good = rows.where(usable("vector") & F.col("label").isNotNull() & F.col("key").isNotNull())
     points = good.groupBy("label", "vector").agg(F.min("key").alias("id"), F.count("*").alias("copies"))
+    largest = good.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    passes = passes_needed(largest, threshold, window)
     links = neighbour_links(sort_keys(points.select("id", "label", "vector"), passes, bits), window, threshold)
     roots = connected_components(links).checkpoint()
     counts = count_links(points.join(roots.withColumnRenamed("node", "id"), "id"), threshold)

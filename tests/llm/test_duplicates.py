@@ -77,6 +77,17 @@ def test_large_shards_lose_no_link():
     assert (want == got).all()
 
 
+def test_pairs_at_the_threshold_are_found_among_many_vectors(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = x[1::2] - (x[1::2] * x[::2]).sum(1)[:, None] * x[::2]
+    x[1::2] = 0.935 * x[::2] + (1 - 0.935 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    # A narrow window stands for a large table: the share of the points that a vector is compared with is as small.
+    assert near_vectors(rows, window=2).where("n_links = 1").count() >= 0.995 * len(x)
+
+
 def test_vectors_link_as_in_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 16))
