@@ -8,7 +8,8 @@ on held-out counts: every training token is judged by the counts without it.
 
 Counts never meet in one place.  Documents are dealt to blocks; each block asks
 for the totals of the words and word pairs that it holds, and the tasks that
-own those keys answer.  Keys travel as packed arrays of 64-bit hashes.
+own those keys answer.  From the answers each block first adds up its held-out
+counts for the weights, and then scores its texts.  Keys travel as packed arrays of 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoweave.llm.mixing import word_count
 from geoweave.llm.words import held_out, words
 from geoweave.sources.tables import read_table
 
 SMOOTHING = 0.1
 START, END = np.uint64(1), np.uint64(2)
 BLOCK_TOKENS = 3_000_000
-PAIR_SHARE = 32
 STEPS = 20
 
 
@@ -76,44 +77,6 @@ def mixture_weights(cells: pd.DataFrame, per_count: float, rounds: int = 100) ->
     return weights
 
 
-def learn_weights(docs: DataFrame, text: str) -> tuple[int, int, np.ndarray]:
-    """Training tokens, distinct ones, and the weight of each bucket, from all rows of `docs`.
-
-    Word counts cover every token; the weights come from one in PAIR_SHARE word pairs, chosen by hash.
-    """
-    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [token_hashes(x) for x in batch[text]]
-            if not texts:
-                continue
-            word, times = np.unique(np.concatenate([t[1:] for t in texts]), return_counts=True)
-            yield pd.DataFrame({"before": None, "word": word.view(np.int64), "n": times}).astype({"before": "Int64"})
-            before, after = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
-            key = pair_keys(before, after)
-            chosen = np.flatnonzero(key % np.uint64(PAIR_SHARE) == 0)
-            _, first, times = np.unique(key[chosen], return_index=True, return_counts=True)
-            at = chosen[first]
-            yield pd.DataFrame({"before": before[at].view(np.int64), "word": after[at].view(np.int64), "n": times})
-
-    found = docs.select(text).mapInPandas(counted, "before long, word long, n long").groupBy("before", "word").agg(
-        F.sum("n").alias("n")).persist()
-    single = found.where("before IS NULL").select("word", F.col("n").alias("times"))
-    # A text starts as often as it ends.
-    context = single.select(F.when(F.col("word") == int(END), int(START)).otherwise(F.col("word")).alias("before"),
-                            (F.col("times") - 1).alias("context"))
-    pairs = found.where("before IS NOT NULL").join(single, "word").join(context, "before").where("context > 0")
-    ratio = F.when(F.col("n") > 1, F.round(STEPS * F.log10(
-        (F.col("n") - 1) / F.col("context") / (F.col("times") - 1 + SMOOTHING))))
-    cells = pairs.groupBy(F.floor(F.log2("context")).alias("bucket"), ratio.alias("ratio")).agg(F.sum("n").alias("n"))
-    totals = single.agg(F.lit(-1).cast("long").alias("bucket"), F.count("*").cast("double").alias("ratio"),
-                        F.coalesce(F.sum("times"), F.lit(0)).alias("n"))
-    rows = cells.unionByName(totals).toPandas()
-    found.unpersist()
-    total = rows[rows["bucket"] == -1].iloc[0]
-    n, distinct = int(total["n"]), int(total["ratio"])
-    return n, distinct, mixture_weights(rows[rows["bucket"] >= 0], 1 / (n + SMOOTHING * (distinct + 1)))
-
-
 def block_keys(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of a block's tokens and of its word pairs, in order of the texts."""
     word = np.concatenate([t[1:] for t in texts])
@@ -137,6 +100,20 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """How many counts there are, each in one byte, and those of 255 or more written out at the end."""
+    small = np.minimum(counts, 255).astype(np.uint8)
+    return len(counts).to_bytes(8, "little") + small.tobytes() + counts[small == 255].astype("<i8").tobytes()
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    """The counts that `packed_counts` was given."""
+    n = int.from_bytes(data[:8], "little")
+    counts = np.frombuffer(data[8:8 + n], np.uint8).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data[8 + n:], "<i8")
+    return counts
+
+
 def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every row by a model of the rows whose boolean column `learn` is true.
 
@@ -146,11 +123,8 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
     probability.  A null or empty text is the end mark alone.  Without training
     rows every text scores 0.
     """
-    total, distinct, weights = learn_weights(docs.where(F.col(learn)), text)
-    everything = total + SMOOTHING * (distinct + 1)
     rows = docs.select(F.col(key).cast("string").alias("key"), F.col(learn).alias("learn"), F.col(text).alias("text"))
-    size = rows.count() if not total else total
-    blocks = 1 + size // BLOCK_TOKENS
+    blocks = 1 + (rows.agg(F.sum(word_count("text") + 1)).first()[0] or 0) // BLOCK_TOKENS
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
     rows = rows.repartition(int(blocks), "block")
 
@@ -161,9 +135,9 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
         taught = np.repeat(block["learn"].to_numpy(bool), [len(t) - 1 for t in texts])
         keys = np.concatenate([word, pair])
         keys, at = np.unique(keys, return_inverse=True)
-        times = np.bincount(at, np.concatenate([taught, taught]), minlength=len(keys)).astype(np.uint32)
+        times = np.bincount(at, np.concatenate([taught, taught]), minlength=len(keys)).astype(np.int64)
         cuts = np.searchsorted(keys, owner_starts(blocks))
-        return pd.DataFrame([(i, block["block"].iloc[0], packed(keys[a:b]), times[a:b].tobytes())
+        return pd.DataFrame([(i, block["block"].iloc[0], packed(keys[a:b]), packed_counts(times[a:b]))
                              for i, (a, b) in enumerate(zip(cuts, np.append(cuts[1:], len(keys)))) if a < b],
                             columns=["owner", "block", "keys", "times"])
 
@@ -171,34 +145,66 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
         """The totals of the keys that each block asked for, in the order of its own keys."""
         each = list(map(unpacked, asked["keys"]))
         sizes, keys = list(map(len, each)), np.concatenate(each)
-        times = np.frombuffer(b"".join(asked["times"]), np.uint32)
+        times = np.concatenate(list(map(unpacked_counts, asked["times"])))
         _, at = np.unique(keys, return_inverse=True)
         sums = np.bincount(at, times)[at].astype(np.int64)
         parts = np.split(sums, np.cumsum(sizes)[:-1])
-        return pd.DataFrame({"block": asked["block"], "owner": asked["owner"], "totals": [p.tobytes() for p in parts]})
+        return pd.DataFrame({"block": asked["block"], "owner": asked["owner"], "totals": list(map(packed_counts, parts))})
 
-    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    def look_up(block: pd.DataFrame, answers: pd.DataFrame) -> tuple[np.ndarray, ...]:
+        """How often the training rows have each token, its pair and its context; and the number of tokens by text."""
         texts = [token_hashes(x) for x in block["text"]]
         word, pair = block_keys(texts)
         _, at = np.unique(np.concatenate([word, pair]), return_inverse=True)
-        sums = np.frombuffer(b"".join(answers.sort_values("owner")["totals"]), np.int64)[at]
+        sums = np.concatenate(list(map(unpacked_counts, answers.sort_values("owner")["totals"])))[at]
         times, together = sums[:len(word)], sums[len(word):]
-        starts = np.cumsum([0, *(len(t) - 1 for t in texts)])[:-1]
+        sizes = np.array([len(t) - 1 for t in texts])
         context = np.append(0, times[:-1])
-        context[starts] = times[-1]  # the end mark's count: a text starts as often as it ends
+        context[np.cumsum(sizes) - sizes] = times[-1]  # the end mark's count: a text starts as often as it ends
+        return times, together, context, sizes
+
+    def tally(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        """The block's training tokens by bucket and ratio; their number is in bucket -1, that of distinct ones in -2."""
+        *found, sizes = look_up(block, answers)
+        times, together, context = (x[np.repeat(block["learn"].to_numpy(bool), sizes)] for x in found)
+        totals = pd.DataFrame({"bucket": [-1, -2], "ratio": np.nan, "n": [len(times), (1 / times).sum()]})
+        judged = context > 1
+        times, together, context = times[judged] - 1, together[judged] - 1, context[judged] - 1
+        ratio = np.full(len(times), np.nan)
+        again = together > 0
+        ratio[again] = np.round(STEPS * np.log10(together[again] / context[again] / (times[again] + SMOOTHING)))
+        cells = pd.DataFrame({"bucket": bucket(context), "ratio": ratio, "n": 1.0})
+        return pd.concat([totals, cells.groupby(["bucket", "ratio"], dropna=False, as_index=False).sum()])
+
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
+        """The number of training tokens, the smoothed one, and the weight of each bucket."""
+        total, distinct = (round(cells.loc[cells["bucket"] == b, "n"].sum()) for b in (-1, -2))
+        everything = total + SMOOTHING * (distinct + 1)
+        weights = mixture_weights(cells[cells["bucket"] >= 0], 1 / everything)
+        return pd.DataFrame({"model": [np.array([total, everything, *weights]).tobytes()]})
+
+    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        total, everything, *weights = np.frombuffer(answers["model"].iloc[0])
+        weights = np.array(weights)
+        times, together, context, sizes = look_up(block, answers)
+        starts = np.cumsum(sizes) - sizes
         base = (times + SMOOTHING) / everything
         weight = np.where(context > 0, weights[bucket(context)], 0)
         mixed = weight * together / np.maximum(context, 1) + (1 - weight) * base
         add = lambda x: np.add.reduceat(x, starts)
         return pd.DataFrame({
-            "key": block["key"], "learn": block["learn"], "n_tokens": [len(t) - 1 for t in texts],
-            "n_known": add((times > 0).astype(np.int64)), "train_tokens": total,
+            "key": block["key"], "learn": block["learn"], "n_tokens": sizes,
+            "n_known": add((times > 0).astype(np.int64)), "train_tokens": int(total),
             "base_score": add(np.log10(base)), "score": add(np.log10(mixed))})
 
     kind = docs.schema[key].dataType.simpleString()
     answers = rows.groupBy("block").applyInPandas(ask, "owner long, block long, keys binary, times binary").groupBy(
         "owner").applyInPandas(answer, "block long, owner long, totals binary")
-    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+    cells = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        tally, "bucket long, ratio double, n double").groupBy("bucket", "ratio").agg(F.sum("n").alias("n"))
+    # Learned within the same query, so that the texts are dealt to their blocks only once.
+    model = F.broadcast(cells.groupBy().applyInPandas(fit, "model binary"))
+    scored = rows.groupBy("block").cogroup(answers.crossJoin(model).groupBy("block")).applyInPandas(
         score, "key string, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("key", F.col("key").cast(kind)).withColumnsRenamed({"key": key, "learn": learn})
 

@@ -4,6 +4,7 @@ import collections
 import math
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,25 @@ def test_likelihood_equals_counts(docs, monkeypatch):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_weights_come_from_all_word_pairs(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["a b c", "b a", "c d", "d"]) for _ in range(n)) for n in (5, 9, 14)]
+    rows = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id int, text string, taught boolean")
+    tokens = [["<", *t.split(), ">"] for t in texts]
+    pairs = [p for t in tokens for p in zip(t, t[1:])]
+    n, before, word = collections.Counter(pairs), collections.Counter(a for a, _ in pairs), collections.Counter(b for _, b in pairs)
+    cells = pd.DataFrame([(int(math.log2(before[a] - 1)), round(20 * math.log10(
+        (n[a, b] - 1) / (before[a] - 1) / (word[b] - 0.9))) if n[a, b] > 1 else None, 1) for a, b in pairs if before[a] > 1],
+        columns=["bucket", "ratio", "n"])
+    scale = len(pairs) + 0.1 * (len(word) + 1)
+    weights = language_model.mixture_weights(cells, 1 / scale)
+    got = {r.doc_id: r.score for r in language_model.score_texts(rows, "taught").collect()}
+    for i, t in enumerate(tokens):
+        w = [weights[int(math.log2(before[a]))] for a in t[:-1]]
+        assert got[i] == pytest.approx(sum(math.log10(x * n[a, b] / before[a] + (1 - x) * (word[b] + 0.1) / scale)
+                                           for x, a, b in zip(w, t, t[1:])))
+
+
 def test_repeated_passages_of_over_50_words_go(spark):
     rng = random.Random(4)
     own = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(80)) for _ in range(6)]
