@@ -1,9 +1,15 @@
 """Stream jobs read a topic whether it is one file or a folder, in any order of files."""
 
+import shutil
+import time
+from pathlib import Path
+
 import pytest
 
 from geoweave.plans import building_block_jobs, feed_jobs, stream_jobs
-from geoweave.sources.streams import FEED_SCHEMA
+from geoweave.sources.streams import FEED_SCHEMA, feed_stream
+from geoweave.streaming import ordering
+from scenarios import HOTEL_A, W, land
 
 
 @pytest.fixture(scope="module")
@@ -38,24 +44,75 @@ def test_streams_equal_batch_jobs(spark, tiny, folders):
          spark.read.parquet(f"{tiny}/weather_feed.parquet").select(*columns))
 
 
+def published(spark, path, rows, seconds=90):
+    """The rows below `path` once there are `rows` of them."""
+    for _ in range(seconds * 2):
+        if list(Path(path).glob("_spark_metadata/*")):
+            found = spark.read.parquet(path).collect()
+            if len(found) >= rows:
+                return found
+        time.sleep(0.5)
+    raise AssertionError(f"{path} never held {rows} rows")
+
+
 def test_followed_topics_take_up_new_files(spark, tiny, tmp_path):
     feeds = {t: spark.read.parquet(f"{tiny}/{t}.parquet") for t in ("hotel_feed", "weather_feed")}
     middle = feeds["weather_feed"].approxQuantile("seq", [0.5], 0.0)[0]
     for topic, feed in feeds.items():
         feed.where(feed.seq <= middle).coalesce(1).write.parquet(f"{tmp_path}/in/{topic}.parquet")
+    want = feed_jobs.hotel_weather_changelog_replay(spark, tiny)
     queries = stream_jobs.follow_topics(spark, f"{tmp_path}/in", f"{tmp_path}/out", output_topic="enriched")
     try:
-        for query in queries:
-            query.processAllAvailable()
+        published(spark, f"{tmp_path}/out/enriched", want.where(want.seq <= middle).count())
         for topic, feed in feeds.items():
             feed.where(feed.seq > middle).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/{topic}.parquet")
-        for query in queries:
-            query.processAllAvailable()
+        published(spark, f"{tmp_path}/out/enriched", want.count())
     finally:
         for query in queries:
             query.stop()
-    complete = min(feed.agg({"seq": "max"}).first()[0] for feed in feeds.values())
-    want = feed_jobs.hotel_weather_changelog_replay(spark, tiny).where(f"seq <= {complete}")
     got = spark.read.parquet(f"{tmp_path}/out/enriched").select("seq", "geohash", "id", "date")
-    assert want.count() > 0
     same(got, want.select(*got.columns))
+
+
+def test_readings_are_published_while_no_hotel_arrives(spark, tmp_path):
+    # A made-up hotel, then two made-up readings on two days; no further hotel ever comes.
+    records = [("H", HOTEL_A), W(1, 20.0), W(2, 22.5)]
+    land(records, f"{tmp_path}/all", pieces=1)
+    for topic in ("hotel", "weather"):
+        Path(f"{tmp_path}/in/{topic}.parquet").mkdir(parents=True)
+    shutil.copy(f"{tmp_path}/all/hotel/part-0000.parquet", f"{tmp_path}/in/hotel.parquet/")
+    queries = stream_jobs.follow_topics(spark, f"{tmp_path}/in", f"{tmp_path}/out", "hotel", "weather", "enriched")
+    try:
+        time.sleep(5)
+        shutil.copy(f"{tmp_path}/all/weather/part-0000.parquet", f"{tmp_path}/in/weather.parquet/")
+        rows = published(spark, f"{tmp_path}/out/enriched", 2)
+    finally:
+        for query in queries:
+            query.stop()
+    assert sorted(float(r.avg_temp_c) for r in rows) == [20.0, 22.5]
+
+
+def test_replayed_batch_adds_no_rows(spark, folders, tmp_path):
+    def run():
+        feeds = [feed_stream(spark, f"{folders}/{topic}.parquet", max_files_per_trigger=1)
+                 for topic in ("hotel_feed", "weather_feed")]
+        return spark.read.parquet(stream_jobs.run_enrichment(spark, *feeds, f"{tmp_path}/run")).collect()
+
+    before = run()
+    # As after a crash: the last micro-batch has written its range, but isn't marked as done.
+    commits = Path(f"{tmp_path}/run/ordered/_checkpoint/commits")
+    last = max((f for f in commits.iterdir() if f.name.isdigit()), key=lambda f: int(f.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    assert before and sorted(map(str, run())) == sorted(map(str, before))
+
+
+def test_backlog_is_read_in_bounded_batches(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_FILE", 200)
+    feeds = [feed_stream(spark, f"{tiny}/{topic}.parquet") for topic in ("hotel_feed", "weather_feed")]
+    out = stream_jobs.run_enrichment(spark, *feeds, f"{tmp_path}/run")
+    offsets = Path(f"{tmp_path}/run/_checkpoints/changelog/commits")
+    records = sum(spark.read.parquet(f"{tiny}/{topic}.parquet").count() for topic in ("hotel_feed", "weather_feed"))
+    assert len([f for f in offsets.iterdir() if f.name.isdigit()]) >= records / 200 / ordering.FILES_PER_BATCH / 1.5
+    same(spark.read.parquet(out).select(*stream_jobs.sj.OUTPUT_COLUMNS),
+         feed_jobs.hotel_weather_changelog_replay(spark, tiny).select(*stream_jobs.sj.OUTPUT_COLUMNS))
