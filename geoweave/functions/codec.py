@@ -43,6 +43,8 @@ HOTEL_TEXTS = ["Id", "Name", "Country", "City", "Address"]
 HOTEL_NUMBERS = ["Latitude", "Longitude"]
 HOTEL_OPTIONAL = ["Date", "Average Temperature C", "Average Temperature F"]
 
+END = "_end"  # key of the object that is put behind a payload to see where it stops
+
 REASONS = ["empty", "not_json", "missing_field", "bad_number", "out_of_range", "empty_date"]
 
 WEATHER_COLUMNS = ["lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "wthr_date"]
@@ -61,15 +63,24 @@ def _parse_once(feed: DataFrame, payload: str, keys, as_given=()) -> DataFrame:
 
     The parsed struct comes out of a one-element `inline`; Catalyst cannot
     push later filters on its fields below that generator, so the validity
-    checks never re-run the JSON parser.  The payload is
-    parsed as the only element of a list: text behind an object, or a second
-    object, spoils the list, and then `_j` is null.
+    checks never re-run the JSON parser.  The parser ignores text behind the
+    first value, so the payload is parsed as the first of two elements of a
+    list, and the second one must be found there: an object that names the
+    payload's own hash.  Anything behind the payload's object hides or moves it,
+    and then `_j` is null.
     """
-    only = F.concat(F.lit("["), payload, F.lit("]"))
+    mark = F.xxhash64(payload).cast("string")
+    both = F.concat(F.lit("["), payload, F.lit(f',{{"{END}":"'), mark, F.lit('"}]'))
     fields = [T.StructField(k, T.VariantType() if k in as_given else T.StringType()) for k in keys]
-    parsed = F.from_json(only, T.ArrayType(T.StructType(fields)))
-    one = F.when(F.size(parsed) == 1, parsed[0])
-    return feed.select("*", F.inline(F.array(F.struct(one.alias("_j")))))
+    parsed = F.from_json(both, T.ArrayType(T.StructType([*fields, T.StructField(END, T.StringType())])))
+    whole = F.transform(F.array(parsed), lambda found: F.struct(F.when(
+        (F.size(found) == 2) & (F.try_element_at(found, F.lit(2))[END] == mark), found[0]).alias("_j")))
+    return feed.select("*", F.inline(whole))
+
+
+def _is_text(value: Column) -> Column:
+    """Whether a value kept as a variant was a JSON text."""
+    return F.schema_of_variant(value) == "STRING"
 
 
 def _number(text: Column) -> Column:
@@ -98,7 +109,6 @@ def decode_weather(feed: DataFrame, payload: str = "payload", precision: int = 4
     p = F.col(payload)
     parsed = _parse_once(feed, payload, WEATHER_KEYS, as_given=["wthr_date"])
     date = F.try_variant_get(F.col("_j.wthr_date"), "$", "string")
-    is_text = F.schema_of_variant(F.col("_j.wthr_date")) == "STRING"
     nums = {k: _number(F.col(f"_j.{k}")) for k in WEATHER_NUMBERS}
     checks = [
         ("empty", _is_blank(p)),
@@ -106,7 +116,7 @@ def decode_weather(feed: DataFrame, payload: str = "payload", precision: int = 4
         ("missing_field", F.greatest(date.isNull(), *[F.col(f"_j.{k}").isNull() for k in WEATHER_NUMBERS])),
         ("bad_number", F.greatest(*[~is_finite(nums[k]) for k in WEATHER_NUMBERS])),
         ("out_of_range", ~(nums["lat"].between(-90.0, 90.0) & nums["lng"].between(-180.0, 180.0))),
-        ("empty_date", ~is_text | (date_part(date) == "")),
+        ("empty_date", ~_is_text(F.col("_j.wthr_date")) | (date_part(date) == "")),
     ]
     out = parsed.select(
         *[F.col(c) for c in feed.columns],
@@ -121,10 +131,12 @@ def decode_hotels(feed: DataFrame, payload: str = "payload") -> DataFrame:
     """Decode raw hotel messages.
 
     Adds the eleven hotel columns and reason (null when valid).  Optional texts
-    default to empty text; the supplied Geohash is kept exactly as given.
+    default to empty text; the supplied Geohash is kept exactly as given, and
+    missing if it isn't a JSON text.
     """
     p = F.col(payload)
-    parsed = _parse_once(feed, payload, list(HOTEL_KEYS))
+    parsed = _parse_once(feed, payload, list(HOTEL_KEYS), as_given=["Geohash"])
+    cell = F.when(_is_text(F.col("_j.Geohash")), F.try_variant_get(F.col("_j.Geohash"), "$", "string"))
 
     def field(k: str) -> Column:
         return F.col("_j").getField(k)
@@ -133,7 +145,7 @@ def decode_hotels(feed: DataFrame, payload: str = "payload") -> DataFrame:
     checks = [
         ("empty", _is_blank(p)),
         ("not_json", _not_object(p)),
-        ("missing_field", F.greatest(*[field(k).isNull() for k in ["Latitude", "Longitude", "Geohash"]])),
+        ("missing_field", F.greatest(cell.isNull(), *[field(k).isNull() for k in HOTEL_NUMBERS])),
         ("bad_number", F.greatest(*[~is_finite(nums[k]) for k in HOTEL_NUMBERS])),
     ]
     cols = []
@@ -141,7 +153,7 @@ def decode_hotels(feed: DataFrame, payload: str = "payload") -> DataFrame:
         if key in HOTEL_NUMBERS:
             cols.append(nums[key].alias(name))
         elif key == "Geohash":
-            cols.append(field(key).alias(name))
+            cols.append(cell.alias(name))
         else:
             cols.append(empty_if_null(field(key)).alias(name))
     return parsed.select(*[F.col(c) for c in feed.columns], *cols, _first_reason(checks).alias("reason"))

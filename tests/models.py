@@ -94,7 +94,7 @@ def decode_hotel(payload):
     reason, o = _parse_object(payload)
     if reason:
         return reason, None
-    if any(o.get(k) is None for k in ["Latitude", "Longitude", "Geohash"]):
+    if not isinstance(o.get("Geohash"), str) or any(o.get(k) is None for k in ["Latitude", "Longitude"]):
         return "missing_field", None
     lat, lng = _num(o["Latitude"]), _num(o["Longitude"])
     if lat is None or lng is None:
@@ -106,10 +106,9 @@ def decode_hotel(payload):
             return ""
         return v if isinstance(v, str) else json.dumps(v)
 
-    gh = o["Geohash"] if isinstance(o["Geohash"], str) else json.dumps(o["Geohash"])
     return None, {
         "id": text("Id"), "name": text("Name"), "country": text("Country"), "city": text("City"),
-        "address": text("Address"), "latitude": lat, "longitude": lng, "geohash": gh,
+        "address": text("Address"), "latitude": lat, "longitude": lng, "geohash": o["Geohash"],
     }
 
 
