@@ -109,7 +109,6 @@ def running(
     outputs: dict[str, tuple[str, Column | str]],
     *,
     exclusive: bool = False,
-    co_keys: list[str] | None = None,
 ) -> DataFrame:
     """Add one column per `outputs` entry `name: (kind, value)`, a running aggregate per `by` in `order`.
 
@@ -117,11 +116,8 @@ def running(
     numeric arrival number used for bucketing.  Key columns must not be null.
 
     If `df` carries a bucket column (see `with_key_buckets`) the scan is
-    split by it; several scans over one input share its partitioning.  With
-    `co_keys`, a subset of `by` by which (with the bucket) the caller has
-    already partitioned `df`, the carried prefixes are joined back on
-    (co_keys, bucket) only, looking the remaining key columns up in a small
-    map per bucket, so the partitioned input is not shuffled again.
+    split by it, and the carried prefixes are joined back on the same keys that
+    the windows are partitioned by, so the rows move once.
     """
     end = -1 if exclusive else Window.currentRow
     if BUCKET_COL not in df.columns:
@@ -175,18 +171,8 @@ def running(
             carried.append(F.last(b, ignorenulls=True).over(w_prev).alias(f"_scan_p_{n}"))
     prefix = per_bucket.select(*by, bcol, *carried)
 
-    rest = [c for c in by if co_keys and c not in co_keys]
-    if not rest:
-        # A plain equi-join on (key, bucket) keeps the windowed side where it is.
-        joined = inside.join(prefix, [*by, bcol], "left")
-    else:
-        # One row per (co_keys, bucket) holding the prefixes of every remaining key.
-        entry = F.struct(*[F.col(f"_scan_p_{n}") for n in outputs])
-        maps = prefix.groupBy(*co_keys, bcol).agg(
-            F.map_from_entries(F.collect_list(F.struct(F.struct(*rest), entry))).alias("_scan_map"))
-        looked = inside.join(maps, [*co_keys, bcol], "left").withColumn(
-            "_scan_hit", F.element_at(F.col("_scan_map"), F.struct(*[F.col(c) for c in rest])))
-        joined = looked.select("*", *[F.col(f"_scan_hit._scan_p_{n}").alias(f"_scan_p_{n}") for n in outputs])
+    # A plain equi-join on (key, bucket) keeps the windowed side where it is.
+    joined = inside.join(prefix, [*by, bcol], "left")
 
     finals = []
     for n, (k, _) in outputs.items():

@@ -40,12 +40,12 @@ def test_only_heavy_keys_are_split(spark):
 
 
 @pytest.mark.parametrize("rows_per_bucket", [3, 25])
-def test_co_partitioned_scan_equals_plain(spark, rows_per_bucket):
+def test_scan_by_part_of_a_split_key_equals_plain(spark, rows_per_bucket):
     df = spark.createDataFrame(_rows(rows_per_bucket, 500), "seq bigint, k string, d string, v int")
     outputs = {n: OUTPUTS[n] for n in ("s", "c", "l")}
     plain = running(df, ["k", "d"], ["seq"], outputs)
-    staged = split_heavy_keys(df, ["k"], "seq", rows_per_bucket).repartition("k", BUCKET_COL)
-    split = running(staged, ["k", "d"], ["seq"], outputs, co_keys=["k"])
+    staged = split_heavy_keys(df, ["k"], "seq", rows_per_bucket)
+    split = running(staged, ["k", "d"], ["seq"], outputs)
     key = ["seq", "k", "d", "v", "s", "c", "l"]
     assert sorted(plain.select(*key).collect()) == sorted(split.select(*key).collect())
 
