@@ -17,7 +17,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -51,62 +51,72 @@ class Aligner:
             described = json.load(file)
         special = {t["content"] for t in described["added_tokens"]}
         letters = byte_letters()
-        ranks = {token: i for token, i in described["model"]["vocab"].items() if token not in special}
-        self.a_bytes = {i: bytes(letters[ord(c)] for c in token) for token, i in ranks.items()}
+        self.a_bytes = {i: bytes(letters[ord(c)] for c in token)
+                        for token, i in described["model"]["vocab"].items() if token not in special}
         self.a = tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={},
                                    mergeable_ranks={token: i for i, token in self.a_bytes.items()})
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(pieces)}
-        self.a_size = {i: len(token) for i, token in self.a_bytes.items()}
-        self.b_size = {i: len(token) for i, token in self.b_bytes.items()}
-
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                        for i, p in enumerate(pieces)]
+        self.a_size = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_size[list(self.a_bytes)] = list(map(len, self.a_bytes.values()))
+        self.b_size = np.array(list(map(len, self.b_bytes)))
+        # Each id in decimal with each of the marks that may follow it.
+        self.spelt = [b"%d%c" % (i, mark) for i in range(max(len(self.a_size), len(pieces))) for mark in b",|;"]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of both vocabularies for a space and the text; none if one of them doesn't spell it byte by byte."""
-        whole = (" " + text).encode("utf-8", "replace")
-        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
-        spelt = text and b"".join(map(self.a_bytes.__getitem__, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b))
-        return (a, b) if spelt else ([], [])
-
-    def cuts(self, a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int], list[int]]:
-        """Both vocabularies' token ends, and how many tokens of each lie before the end of every group."""
-        a_at = dict(zip(accumulate(map(self.a_size.__getitem__, a)), range(1, len(a) + 1)))
-        b_at = dict(zip(accumulate(map(self.b_size.__getitem__, b)), range(1, len(b) + 1)))
+        a, b = self.a.encode_to_numpy(" " + text), self.b.encode(text)
+        same = self.b.decode(b) == text or b"".join(map(self.b_bytes.__getitem__, b)) == (" " + text).encode("utf-8", "replace")
+        return (a.astype(np.int64), np.array(b, np.int64)) if text and same else (np.zeros(0, np.int64),) * 2
+
+    def groups(self, a: np.ndarray, b: np.ndarray) -> Groups:
+        """The groups of one text's ids."""
+        a_ends, b_ends = self.a_size[a].cumsum(), self.b_size[b].cumsum()
+        a_at, b_at = dict(zip(a_ends.tolist(), count(1))), dict(zip(b_ends.tolist(), count(1)))
         common = sorted(a_at.keys() & b_at.keys())
-        return list(a_at), list(b_at), list(map(a_at.__getitem__, common)), list(map(b_at.__getitem__, common))
-
-
-def group_slices(ids: list, cuts: list[int]) -> list[list]:
-    """The ids of each group."""
-    return [ids[i:j] for i, j in zip([0, *cuts], cuts)]
-
-
-def spell_groups(a: list[int], b: list[int], a_cuts: list[int], b_cuts: list[int]) -> str:
-    """The groups as `a1,a2|b1;a3|b2,b3`."""
-    a_text, b_text = list(map(str, a)), list(map(str, b))
-    return ";".join([
-        f"{a_text[i]}|{b_text[k]}" if j - i == 1 == m - k else ",".join(a_text[i:j]) + "|" + ",".join(b_text[k:m])
-        for i, j, k, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)])
-
-
-def expand_links(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int],
-                 a_cuts: list[int], b_cuts: list[int]) -> np.ndarray:
-    """Every link of a text as one number, the id of a in the upper half and that of b in the lower.
-
-    A group of one token each is one link.  In other groups, each stretch between neighbouring
-    ends of either vocabulary lies in one token of both, and makes their link.
-    """
-    ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
-    ja, jb = np.array(a_cuts, np.int64), np.array(b_cuts, np.int64)
-    na, nb = np.diff(ja, prepend=0), np.diff(jb, prepend=0)
-    single = (na == 1) & (nb == 1)
-    links = [ids_a[ja[single] - 1] << 32 | ids_b[jb[single] - 1]]
-    if not single.all():
-        ends_a, ends_b = np.array(a_ends, np.int64), np.array(b_ends, np.int64)
-        ends = np.union1d(ends_a[np.repeat(~single, na)], ends_b[np.repeat(~single, nb)])
-        links.append(ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)])
-    return np.concatenate(links)
+        a_cuts, b_cuts = (np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (a_at, b_at))
+        return Groups(a, b, a_ends, b_ends, a_cuts, b_cuts)
+
+    def spell(self, g: Groups) -> bytes:
+        """The groups as `a1,a2|b1;a3|b2,b3`."""
+        codes = np.empty(len(g.a) + len(g.b), np.int64)
+        a_marks, b_marks = np.zeros(len(g.a), np.int64), np.zeros(len(g.b), np.int64)
+        a_marks[g.a_cuts - 1], b_marks[g.b_cuts - 1] = 1, 2
+        b_before = np.concatenate([[0], g.b_cuts])[:-1]
+        codes[np.arange(len(g.a)) + np.repeat(b_before, g.a_sizes)] = g.a * 3 + a_marks
+        codes[np.arange(len(g.b)) + np.repeat(g.a_cuts, g.b_sizes)] = g.b * 3 + b_marks
+        return b"".join(map(self.spelt.__getitem__, codes.tolist()))[:-1]
+
+
+class Groups:
+    """One text's ids, where its tokens end, and how many tokens lie before the end of each group."""
+
+    def __init__(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray,
+                 a_cuts: np.ndarray, b_cuts: np.ndarray):
+        self.a, self.b, self.a_ends, self.b_ends, self.a_cuts, self.b_cuts = a, b, a_ends, b_ends, a_cuts, b_cuts
+        self.a_sizes, self.b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+
+    def slices(self) -> list[dict[str, np.ndarray]]:
+        """The ids of each group."""
+        return [{"a": x, "b": y} for x, y in zip(np.split(self.a, self.a_cuts)[:-1], np.split(self.b, self.b_cuts)[:-1])]
+
+    def links(self) -> np.ndarray:
+        """Every link as one number, the id of a in the upper half and that of b in the lower.
+
+        A group of one token each is one link.  In other groups, each stretch between neighbouring
+        ends of either vocabulary lies in one token of both, and makes their link.
+        """
+        single = (self.a_sizes == 1) & (self.b_sizes == 1)
+        links = self.a[self.a_cuts[single] - 1] << 32 | self.b[self.b_cuts[single] - 1]
+        if single.all():
+            return links
+        inner = np.repeat(~single, self.b_sizes)
+        inner[self.b_cuts - 1] = False  # a group's own end is among those of a
+        ends = np.sort(np.concatenate([self.a_ends[np.repeat(~single, self.a_sizes)], self.b_ends[inner]]))
+        found = self.a[np.searchsorted(self.a_ends, ends)] << 32 | self.b[np.searchsorted(self.b_ends, ends)]
+        return np.concatenate([links, found])
 
 
 FOUND = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, block long, links binary, "
@@ -117,7 +127,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, text: str = "
     """The columns of `docs` without the text, and per row how the tokens of both vocabularies line up.
 
     n_a, n_b: tokens; n_groups: groups; n_links: links; groups_sha256: digest of the groups as
-    `spell_groups` writes them.  A pair's count is the number of rows that hold it linked;
+    `Aligner.spell` writes them.  A pair's count is the number of rows that hold it linked;
     n_best: links whose count is the highest that their first token has with any other;
     count_sum: the sum of the counts over all links.
 
@@ -167,15 +177,10 @@ def align_block(aligner: Aligner, texts: list[str], block: int) -> pd.DataFrame:
     """The rows of one block; its distinct pairs, and how many texts hold each, stand in the first row."""
     rows, links = [], []
     for text in texts:
-        a, b = aligner.encode(text)
-        if a:
-            a_ends, b_ends, a_cuts, b_cuts = aligner.cuts(a, b)
-            links.append(expand_links(a, b, a_ends, b_ends, a_cuts, b_cuts))
-            digest = hashlib.sha256(spell_groups(a, b, a_cuts, b_cuts).encode()).hexdigest()
-            rows.append((len(a), len(b), len(a_cuts), len(links[-1]), digest))
-        else:
-            links.append(np.zeros(0, np.int64))
-            rows.append((0, 0, 0, 0, ""))
+        groups = aligner.groups(*aligner.encode(text))
+        links.append(groups.links())
+        digest = hashlib.sha256(aligner.spell(groups)).hexdigest() if len(groups.a) else ""
+        rows.append((len(groups.a), len(groups.b), len(groups.a_cuts), len(links[-1]), digest))
     out = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
     pairs, place = np.unique(np.concatenate(links), return_inverse=True)
     sizes = np.array([len(x) for x in links])
@@ -196,12 +201,7 @@ def token_groups(docs: DataFrame, byte_path: str, piece_path: str, text: str = "
     def groups(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         aligner = Aligner(byte_path, piece_path)
         for texts in batches:
-            found = []
-            for text in texts:
-                a, b = aligner.encode(text or "")
-                _, _, a_cuts, b_cuts = aligner.cuts(a, b)
-                found.append([{"a": x, "b": y} for x, y in zip(group_slices(a, a_cuts), group_slices(b, b_cuts))])
-            yield pd.Series(found)
+            yield pd.Series([aligner.groups(*aligner.encode(text or "")).slices() for text in texts])
 
     return docs.withColumn("groups", groups(F.col(text)))
 
