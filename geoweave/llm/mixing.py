@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoweave.llm.words import WORD
-from geoweave.session import shared_root
+from geoweave.session import checkpointed
 from geoweave.sources.tables import read_table
 
 BLOCK_WORDS = 128
@@ -165,29 +165,44 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", **options)
     """The mixture itself: a row for each run of neighbouring words that a document gives, with its other columns.
 
     A document taken whole stays whole, one taken twice comes twice, and one
-    that no drawn block touches is left out, as are texts without words.
+    that no drawn block touches is left out, as are texts without words.  The
+    columns of `docs` may have any names.
+
+    Only hashes and sizes are put in order.  They name the texts, which move once and
+    aren't sorted; of rows that are equal in every column, one stands for all.
     """
-    plan = plan_mixture(docs.withColumn("_size", word_count(text)), source, **options)
+    parts = [F.map_entries(c) if kind.startswith("map") else F.col(c) for c, kind in docs.dtypes]
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(*parts).alias("key"),
+                       F.xxhash64(F.lit(1), *parts).alias("second"), F.col(source).alias("source"), word_count(text).alias("_size"))
+    rows = rows.where("_size > 0")
+    key = ["key", "second"]
+    plan = plan_mixture(checkpointed(rows.drop("row")), "source", **options)
     taken = plan.pieces().groupBy("_rank", "_start").agg(
-        F.collect_list(F.struct("begin", "end", F.col("_times").alias("times"))).alias("_pieces"))
+        F.collect_list(F.struct("begin", "end", F.col("_times").alias("times"))).alias("pieces"))
+    taken = plan.placed().select(*key, "_rank", "_start").join(taken, ["_rank", "_start"], "left")
+    copies = plan.docs.groupBy(*key).count().where("count > 1").select(*key)
+    wanted = checkpointed(taken.join(copies.withColumn("copy", F.lit(True)), key, "left").where("pieces IS NOT NULL").select(
+        *key, "pieces", "copy"))
 
     @F.pandas_udf("array<string>")
     def given(texts: pd.Series, pieces: pd.Series) -> pd.Series:
         return pd.Series([[part for turn in range(max(p["times"] for p in own)) for part in slices(t, spans(own, turn))]
                           for t, own in zip(texts, pieces)], dtype=object)
 
-    rows = plan.placed().where("_size > 0").join(taken, ["_rank", "_start"])
-    rows = rows.withColumn("_given", F.explode(given(F.col(text), F.col("_pieces"))))
-    return rows.select(*[F.col("_given").alias(c) if c == text else F.col(c) for c in docs.columns])
+    rows = rows.select("row", *key)
+    single = rows.join(wanted.where("copy IS NULL").select(*key, "pieces").hint("shuffle_hash"), key)
+    repeated = rows.join(copies, key, "left_semi").groupBy(*key).agg(F.first("row").alias("row")).join(
+        wanted.where("copy").select(*key, "pieces"), key)
+    out = single.unionByName(repeated).select("row", F.explode(given(F.col("row")[text], F.col("pieces"))).alias("part"))
+    return out.select(*[F.col("part").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mixture of one and a half times the corpus takes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    shared_root(spark)
     # Only sizes are put in order here, not texts.
     sizes = docs.select("doc_id", "source", word_count("text").alias("_size"), F.xxhash64("text").alias("_text"))
-    plan = plan_mixture(sizes.checkpoint())
+    plan = plan_mixture(checkpointed(sizes))
     taken = plan.pieces().groupBy("_rank", "_start").agg(F.sum((F.col("end") - F.col("begin")) * F.col("_times")).alias("taken"))
     words = plan.placed()
     return words.where("_size > 0").join(taken, ["_rank", "_start"], "left").unionByName(

@@ -52,6 +52,16 @@ def test_mixture_meets_its_targets(docs):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixture_takes_copies_and_any_column_names(spark):
+    # Made-up rows: thirty equal ones, and columns named like those that the plan uses.
+    names = ["key", "second", "row", "_size", "_start", "_rank", "_hash", "_run", "pieces", "_given"]
+    rows = spark.createDataFrame([("a b c d e", "x")] * 30 + [(f"w{i} v{i}", "y") for i in range(30)], "text string, source string")
+    rows = rows.select("text", "source", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    mixed = mixing.mix(rows, block=5, weights=(1, 1), share=1.0, most=1.0)
+    assert mixed.columns == rows.columns and mixed.where("_size != 3 OR _given != 9").count() == 0
+    assert mixed.groupBy("source").agg(F.sum(mixing.word_count("text")).alias("n")).orderBy("source").collect() == [("x", 150), ("y", 60)]
+
+
 def test_permutation_uses_every_number_once(spark):
     for size in (1, 2, 37):
         got = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size), F.lit(4)).alias("p")).collect()
