@@ -4,8 +4,8 @@ A batch's distinct parts (see `pieces`) are joined to one text, whose positions
 are put in the order of what starts there.  In that order all places of a piece
 lie next to each other, so two binary searches find them.  Every place is an
 edge from the piece's start to its end.  The edges, sorted by position, are then
-relaxed: an edge settles its end if its piece may follow the one that settled
-its start.  Encodings of parts are kept, since most words come again.
+relaxed, those of all parts side by side: an edge settles its end if its piece may
+follow the one that settled its start.  Encodings of parts are kept, since most words come again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from geoweave.llm.pieces import Pieces, piece_model
 from geoweave.llm.words import in_batches
 from geoweave.sources.tables import read_table
 
-KEPT_PARTS = 150_000
+KEPT_PARTS = 300_000
+ANSWERS = 1_000_003
 INDEX_CHARS = 100_000
 BATCH_CHARS = 1_000_000
 
@@ -41,6 +42,9 @@ class Encoder:
         for value, i in self.pieces.byte.items():
             raw[i] = bytes([value])
         self.raw = raw
+        self.ids = np.array([self.pieces.id[name] for name in names])
+        # Answers of `fits`, each in the place that its question hashes to.
+        self.asked, self.answers = np.full(ANSWERS, -1), np.zeros(ANSWERS, bool)
 
     def edges(self, joined: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All places of all pieces, and each single character, as start, end and piece (-1: the character), by end."""
@@ -63,31 +67,59 @@ class Encoder:
         by_place = np.lexsort((start, end))
         return start[by_place], end[by_place], piece[by_place]
 
+    def fits(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each piece may follow the one before it; -1 stands for a character without a piece, or for none."""
+        keys = (before + 1) * (len(self.names) + 1) + piece + 1
+        slots = keys * 0x9E3779B1 % len(self.asked)
+        missing = self.asked[slots] != keys
+        out = self.answers[slots]
+        if missing.any():
+            new, place = np.unique(keys[missing], return_inverse=True)
+            names = [*self.names, ""]
+            pairs = zip((new // (len(self.names) + 1) - 1).tolist(), (new % (len(self.names) + 1) - 1).tolist())
+            # No piece spans a character that has none, so that one always fits.
+            found = np.array([b < 0 or self.pieces.stay_apart(names[a], names[b]) for a, b in pairs])
+            out[missing] = found[place]
+            self.asked[slots[missing]], self.answers[slots[missing]] = keys[missing], found[place]
+        return out
+
     def learn(self, parts: list[str]) -> None:
-        """Encode parts that aren't known yet."""
+        """Encode parts that aren't known yet, all at once: first the places one character into a part, then two, and so on."""
         joined = "\0".join(parts)  # no piece has this character, so none reaches over it
-        settled: list[str | None] = [None] * (len(joined) + 1)
-        at = 0
-        for part in parts:
-            settled[at] = ""
-            at += len(part) + 1
-        names, pairs, follows = self.names, self.pieces.pairs, self.pieces.follows
-        for start, end, piece in zip(*(x.tolist() for x in self.edges(joined))):
-            before = settled[start]
-            if before is None or settled[end] is not None:
-                continue
-            name = names[piece] if piece >= 0 else joined[start:end]
-            fits = pairs.get((before, name))
-            if fits or fits is None and follows(before, name):
-                settled[end] = name
-        at = 0
-        for part in parts:
-            end, found = at + len(part), []
-            while end > at:
-                found.append(settled[end])
-                end -= len(settled[end])
-            self.known[part] = np.array([i for name in reversed(found) for i in self.pieces.ids(name)], np.int32).tobytes()
-            at += len(part) + 1
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        begins = np.cumsum(lengths + 1) - lengths - 1
+        start, end, piece = self.edges(joined)
+        inside = end - np.repeat(begins, lengths + 1)[end - 1]  # how far into its part an edge ends
+        own = inside <= np.repeat(lengths, lengths + 1)[end - 1]  # the marks between parts aren't text
+        by_depth = np.flatnonzero(own)[np.argsort(inside[own], kind="stable")]
+        start, end, piece = start[by_depth], end[by_depth], piece[by_depth]
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(inside[own])[1:])])
+
+        settled, come_from = np.full(len(joined) + 1, -2), np.zeros(len(joined) + 1, np.int64)
+        settled[begins] = -1
+        for low, high in zip(bounds, bounds[1:]):
+            edge = np.arange(low, high)[settled[start[low:high]] > -2]
+            # Edges of one place come longest first; written last to first, the longest that fits stays.
+            edge = edge[self.fits(settled[start[edge]], piece[edge])][::-1]
+            settled[end[edge]], come_from[end[edge]] = piece[edge], start[edge]
+
+        used, at, begun = np.zeros(len(joined) + 1, bool), begins + lengths, np.zeros(len(joined) + 1, bool)
+        begun[begins] = True
+        while len(at):
+            used[at] = True
+            at = come_from[at]
+            at = at[~begun[at]]
+        used = np.flatnonzero(used)
+        ids, sizes = self.ids[settled[used]], np.ones(len(used), np.int64)
+        alone = np.flatnonzero(settled[used] < 0)  # characters without a piece, an id for each byte
+        if len(alone):
+            spelt = [self.pieces.ids(joined[i - 1]) for i in used[alone].tolist()]
+            sizes[alone] = list(map(len, spelt))
+            ids = np.repeat(ids, sizes)
+            ids[np.repeat(settled[used] < 0, sizes)] = list(chain.from_iterable(spelt))
+        packed = ids.astype(np.int32).tobytes()
+        upto = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(used, begins + lengths, "right")] * 4
+        self.known.update(zip(parts, map(packed.__getitem__, map(slice, [0, *upto[:-1].tolist()], upto.tolist()))))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without begin or end marks."""

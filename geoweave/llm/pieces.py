@@ -62,10 +62,13 @@ class Pieces:
         if known is None:
             if len(self.pairs) > 250_000:
                 self.pairs.clear()
-            known = self.merge(before + piece) == ([before, piece] if before else [piece])
-            self.pairs[before, piece] = known
+            known = self.pairs[before, piece] = self.stay_apart(before, piece)
         return known
 
+    def stay_apart(self, before: str, piece: str) -> bool:
+        """The answer of `follows`, worked out anew."""
+        return self.merge(before + piece) == ([before, piece] if before else [piece])
+
     def ids(self, piece: str) -> list[int]:
         """The ids of one piece; a character without a piece has one id for each byte."""
         known = self.id.get(piece)
