@@ -136,14 +136,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, key
     """`docs` with one row of each group of linked documents: the one with the smallest key.
 
     Of rows that repeat that key one stays, and so does one of a group without keys.
+    The columns of `docs` may have any names.
     """
     found = near_duplicates(docs, shingle, radius, key, text)
     keepers = found.where(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(key, "component_id").agg(
         F.min("simhash").alias("_simhash"))
     keepers = keepers.select(F.col(key).alias("_key"), "_simhash")
-    rows = with_fingerprint(docs, shingle, text, "_own")
-    kept = rows.join(keepers, rows[key].eqNullSafe(keepers["_key"]) & (rows["_own"] == keepers["_simhash"]))
-    return kept.dropDuplicates(["_key", "_own"]).select(*[docs.columns[i] for i in range(len(docs.columns))])
+    rows = with_fingerprint(docs.select(F.struct(*docs.columns).alias("row")), shingle, f"row.`{text}`", "_own")
+    kept = rows.join(keepers, F.col("row")[key].eqNullSafe(keepers["_key"]) & (rows["_own"] == keepers["_simhash"]))
+    return kept.dropDuplicates(["_key", "_own"]).select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,3 +106,11 @@ def test_vectors_link_as_in_brute_force(spark):
     for i in range(len(good)):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (near[i].sum() - 1, root[i], root[i] == i)
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(201, 207))
+
+
+def test_kept_documents_may_have_any_column_names(spark):
+    names = ["_key", "_simhash", "_own", "row", "root", "component_id"]
+    rows = spark.createDataFrame([(1, "one two three"), (2, "one two three"), (3, None)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(rows.select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)]))
+    assert kept.columns == ["doc_id", "text", *names]
+    assert sorted(tuple(r)[::2] for r in kept.collect()) == [(1, 0, 2, 4), (3, 0, 2, 4)]
