@@ -17,7 +17,7 @@ from geoweave.functions.columns import date_part, plus32_fahrenheit
 from geoweave.operators import changelog, daily, feeds
 from geoweave.operators.scan import ROWS_PER_BUCKET, running, split_heavy_keys
 from geoweave.session import checkpointed, run_folder
-from geoweave.sources.sinks import publish_table, replace_partitioned, write_parquet
+from geoweave.sources.sinks import publish_table, write_parquet
 from geoweave.sources.tables import (
     feed_hotels, feed_readings, hotel_messages, read_table, weather_messages,
 )
@@ -112,6 +112,7 @@ def arrival_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_average_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the whole weather topic and publish daily cell means partitioned by day.
 
+    The table `daily_average_by_day` then shows this run instead of an earlier one.
     Rejected messages are written to a quarantine folder beside the table.
     """
     wf, _ = _feeds(spark, data_dir)
@@ -125,14 +126,25 @@ def daily_average_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         "geohash", "wthr_date", date_part("wthr_date").alias("day"), "cnt",
         avg.alias("avg_c"), plus32_fahrenheit(avg).alias("avg_f"),
     )
-    path = replace_partitioned(table.repartitionByRange("day", "geohash"), f"{out}/daily_average", ["day"])
+    published = publish_table(spark, table.repartitionByRange("day", "geohash"), "daily_average_by_day", out, partition_by="day")
     decoded.unpersist()
-    # Read back with the table's schema: day folders hold text, not inferred dates.
-    return spark.read.schema(table.schema).parquet(path).select("geohash", "wthr_date", "day", "cnt", "avg_c", "avg_f")
+    return published.select("geohash", "wthr_date", "day", "cnt", "avg_c", "avg_f")
 
 
 # ---------------------------------------------------------------- replay of the enrichment
 
+def _landed_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both feeds decoded once: valid hotels and readings; the table `enrichment_quarantine` gets the rejected messages."""
+    wf, hf = _feeds(spark, data_dir)
+    run = run_folder(spark, "records")
+    readings, bad_readings = ingest(weather_messages(wf), WEATHER_INGEST_COLUMNS, f"{run}/weather")
+    hotels, bad_hotels = ingest(hotel_messages(hf), HOTEL_INGEST_COLUMNS, f"{run}/hotel")
+    bad = [spark.read.parquet(path).withColumn("feed", F.lit(feed)) for path, feed in (
+        (bad_readings, "weather"), (bad_hotels, "hotel"))]
+    publish_table(spark, bad[0].unionByName(bad[1]), "enrichment_quarantine", run)
+    return spark.read.parquet(hotels), spark.read.parquet(readings)
+
+
 def _replay(spark: SparkSession, data_dir: str, max_seq: int | None = None) -> DataFrame:
     wf, hf = _feeds(spark, data_dir, max_seq)
     rows = changelog.enrichment_changelog(feed_hotels(hf), feed_readings(wf), max_rows=hf.count() + wf.count())
@@ -145,23 +157,26 @@ def replay_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotel_weather_changelog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both feeds from the start and publish the full enrichment changelog as a table."""
-    rows = _replay(spark, data_dir).select(*changelog.PUBLISHED_COLUMNS)
+    """Replay both feeds from the start and publish the full enrichment changelog as a table; rejected messages go to quarantine."""
+    hotels, readings = _landed_records(spark, data_dir)
+    rows = changelog.enrichment_changelog(hotels, readings, max_rows=hotels.count() + readings.count())
+    rows = changelog.as_published(rows).select(*changelog.PUBLISHED_COLUMNS)
     return publish_table(spark, rows, "hotel_weather_changelog", run_folder(spark, "tables"))
 
 
+SNAPSHOT_COLUMNS = ["geohash", *[c for c in changelog.PUBLISHED_COLUMNS if c != "geohash"]]
+
+
 def _snapshot(spark: SparkSession, data_dir: str, max_seq: int | None = None) -> DataFrame:
     wf, hf = _feeds(spark, data_dir, max_seq)
     snap = changelog.enrichment_snapshot(feed_hotels(hf), feed_readings(wf))
-    return changelog.as_published(snap).select(
-        "geohash", "seq", "id", "name", "country", "city", "address", "latitude", "longitude",
-        "date", "avg_temp_c", "avg_temp_f",
-    )
+    return changelog.as_published(snap).select(*SNAPSHOT_COLUMNS)
 
 
 def hotel_weather_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current enriched hotel per cell after both whole feeds, published atomically."""
-    return publish_table(spark, _snapshot(spark, data_dir), "hotel_weather_snapshot", run_folder(spark, "tables"))
+    """The current enriched hotel per cell after both whole feeds, published atomically; rejected messages go to quarantine."""
+    snap = changelog.as_published(changelog.enrichment_snapshot(*_landed_records(spark, data_dir))).select(*SNAPSHOT_COLUMNS)
+    return publish_table(spark, snap, "hotel_weather_snapshot", run_folder(spark, "tables"))
 
 
 def _default_cut(spark: SparkSession, data_dir: str) -> int:

@@ -8,8 +8,8 @@ State never expires and no watermark is used: a late reading still counts.
 
 Exactly-once output: the changelog goes to Spark's file sink, whose commit
 log makes a restarted query skip what it already wrote; the `foreachBatch`
-sinks write each micro-batch to a folder named by its batch id, so a
-micro-batch replayed after a failure overwrites its own output.
+sinks write each micro-batch to a folder named by its batch id, or merge it into
+a store that knows which micro-batches it holds, so a replay adds nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from geoweave.functions.codec import decode_hotels, decode_weather, hotel_json
 from geoweave.functions.columns import date_part, number_text, plus32_fahrenheit
-from geoweave.operators.latest import latest_by_key
+from geoweave.operators.incremental import merged_up_to, newest, stored, upsert
 from geoweave.streaming.state import (
     CELL_STATE_SCHEMA, CELL_WEATHER_SCHEMA, ENRICHED_SCHEMA, HOTEL_SIDE, WEATHER_SIDE,
     WEATHER_STATE_SCHEMA, EnrichCellProcessor, current_weather, enrich_cell,
@@ -203,22 +203,27 @@ def start_ingest(decoded: DataFrame, columns: list[str], out_root: str, checkpoi
     return _trigger(w, available_now, interval).start()
 
 
-def start_upserts(changed: DataFrame, out_root: str, checkpoint: str, *, output_mode: str = "update",
+def start_upserts(changed: DataFrame, keys: list[str], table: str, checkpoint: str, *, output_mode: str = "update",
                   available_now: bool = False, interval: str = "1 second") -> StreamingQuery:
-    """Write each micro-batch's changed rows to `<out_root>/batch=<id>`; see `current_table`."""
+    """Merge each micro-batch's changed rows by `keys` into the store at `table`; see `current_table`.
+
+    Only the buckets that a micro-batch touches are written anew.  Its number is stored
+    with its rows, so one that is replayed after a failure changes nothing.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id:012d}")
+        merged = merged_up_to(batch.sparkSession, table)
+        if merged is None or merged < batch_id:
+            upsert(batch.sparkSession, table, batch.withColumn("batch", F.lit(batch_id).cast("long")), keys,
+                   newest(keys, order="batch"), up_to=batch_id)
 
     w = changed.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
 
-def current_table(spark: SparkSession, out_root: str, keys: list[str]) -> DataFrame:
-    """The always-current table behind `start_upserts`: per key, the row of the latest batch."""
-    log = spark.read.parquet(out_root)
-    cols = [c for c in log.columns if c != "batch"]
-    return latest_by_key(log, keys, "batch", ["batch", *[c for c in cols if c not in keys]]).select(*cols)
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The always-current table behind `start_upserts`: one row per key."""
+    return stored(spark, table).drop("batch")
 
 
 def daily_average_changes(weather_raw: DataFrame) -> DataFrame:
