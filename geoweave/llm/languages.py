@@ -9,7 +9,6 @@ the two best codewords cost nearly the same, the answer is marked ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from geoweave.llm.words import WordTable, class_sample, held_out, in_batches, le
 from geoweave.sources.tables import read_table
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def codewords(n: int, bits: int = 31) -> np.ndarray:
@@ -73,7 +71,7 @@ class LanguageModel:
                           list(map(len, split)))
         out = []
         for text, sums in zip(texts, total):
-            if not self.languages or not LETTER.search(text):
+            if not self.languages or not any(map(str.isalpha, text)):
                 out.append((UNKNOWN, 0.0, False))
                 continue
             cost = np.logaddexp(0, -self.code * (sums[:-1] / sums[-1] + self.bias)).sum(1)

@@ -22,7 +22,7 @@ def made_up(rng, lang, n):
 def docs(spark):
     rng = random.Random(7)
     rows = [(i, made_up(rng, lang, rng.randint(60, 200)), lang, f"s{i % 3}", i) for i, lang in enumerate(list(SYLLABLES) * 20)]
-    rows += [(100, None, None, None, None), (101, "", "en", "s1", 0), (102, "12 34 ??", "en", "s1", 8), (None, rows[0][1], "en", None, 1),
+    rows += [(100, None, None, None, None), (101, "", "en", "s1", 0), (102, "12 34 ?? ½ ²", "en", "s1", 8), (None, rows[0][1], "en", None, 1),
              (3, rows[3][1], "en", "s0", 3), (103, "x" * 5000, "de", "s9", 5000)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").repartition(4)
 
