@@ -3,6 +3,7 @@
     python -m geoweave JOB DATA_DIR OUTPUT [--master local[8]] [--partitions N]
     python -m geoweave --list
     python -m geoweave --follow TOPICS_DIR OUTPUT [--hotel-topic NAME] [--weather-topic NAME] [--output-topic NAME]
+        [--archives DATA_DIR]
 
 `--follow` starts the hotel enrichment and keeps it running until it is stopped.
 
@@ -34,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--hotel-topic", default=HOTEL_TOPIC, help="topic of hotels to follow")
     p.add_argument("--weather-topic", default=WEATHER_TOPIC, help="topic of readings to follow")
     p.add_argument("--output-topic", default=DEFAULT_OUTPUT_TOPIC, help="where below OUTPUT the enriched rows go")
+    p.add_argument("--archives", metavar="DATA_DIR",
+                   help="folder of archived hotels and readings that a first --follow starts from")
     args = p.parse_args(argv)
     if args.list:
         for name in sorted(JOBS):
@@ -53,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     try:
         if args.follow:
-            queries = follow_topics(spark, *args.follow, args.hotel_topic, args.weather_topic, args.output_topic)
+            queries = follow_topics(spark, *args.follow, args.hotel_topic, args.weather_topic, args.output_topic,
+                                    archives_dir=args.archives)
             while not any(query.awaitTermination(1) for query in queries):
                 pass
         else:

@@ -14,16 +14,18 @@ a store that knows which micro-batches it holds, so a replay adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from geoweave.functions.codec import decode_hotels, decode_weather, hotel_json
-from geoweave.functions.columns import date_part, number_text, plus32_fahrenheit
+from geoweave.functions.columns import date_part, empty_if_null, number_text, plus32_fahrenheit
+from geoweave.operators.daily import daily_count_sum
+from geoweave.operators.enrich import TEXT_FIELDS, latest_hotel_per_cell
 from geoweave.operators.incremental import merged_up_to, newest, stored, upsert
 from geoweave.streaming.state import (
-    CELL_STATE_SCHEMA, CELL_WEATHER_SCHEMA, ENRICHED_SCHEMA, HOTEL_SIDE, WEATHER_SIDE,
+    CELL_STATE_SCHEMA, CELL_WEATHER_SCHEMA, ENRICHED_SCHEMA, HISTORY_COLS, HOTEL_COLS, HOTEL_SIDE, WEATHER_SIDE,
     WEATHER_STATE_SCHEMA, EnrichCellProcessor, current_weather, enrich_cell,
 )
 
@@ -71,18 +73,39 @@ def enrichment_events(hotel_raw: DataFrame, weather_raw: DataFrame) -> DataFrame
     return h.unionByName(w)
 
 
-def enriched_changelog(events: DataFrame, state: str = "group") -> DataFrame:
+def cell_history(hotels: DataFrame, readings: DataFrame) -> DataFrame:
+    """What archived hotels and readings leave behind in each cell, for the enrichment to start from.
+
+    One row for the cell's last hotel, and one with count and sum for each of
+    its days, of which the last reading's is `current`.
+    """
+    hotel = latest_hotel_per_cell(hotels).select(
+        "geohash", F.lit(HOTEL_SIDE).alias("side"),
+        *[empty_if_null(c).alias(c) if c in TEXT_FIELDS else F.col(c) for c in HOTEL_COLS])
+    newest_seq = F.max("last_seq").over(Window.partitionBy("geohash"))
+    days = daily_count_sum(readings).select(
+        "geohash", F.lit(WEATHER_SIDE).alias("side"), "wthr_date", "cnt", "sum_c",
+        (F.col("last_seq") == newest_seq).alias("current"))
+    return hotel.unionByName(days, allowMissingColumns=True).select(*HISTORY_COLS)
+
+
+def enriched_changelog(events: DataFrame, state: str = "group", history: DataFrame | None = None) -> DataFrame:
     """The enrichment changelog of an event stream, as published rows.
 
     `state="group"` keeps each cell's state as one value (`applyInPandasWithState`,
     any state store); `state="map"` keeps one map entry per day
     (`transformWithStateInPandas`, RocksDB state store), so a micro-batch
-    writes only the days it touches.
+    writes only the days it touches.  Only the latter can start from a
+    `history` (see `cell_history`); Spark reads it in the first micro-batch
+    alone, so a restarted query doesn't load it again.
     """
+    if history is not None and state != "map":
+        raise ValueError('a history needs state="map"')
     if state == "map":
         rows = events.groupBy("geohash").transformWithStateInPandas(
             statefulProcessor=EnrichCellProcessor(), outputStructType=ENRICHED_SCHEMA,
             outputMode="Append", timeMode="None",
+            initialState=None if history is None else history.groupBy("geohash"),
         )
     else:
         rows = events.groupBy("geohash").applyInPandasWithState(
@@ -119,17 +142,19 @@ def start_enrichment(
     available_now: bool = False,
     interval: str = "1 second",
     state: str = "group",
+    history: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Start the enrichment changelog and its quarantine as two streaming queries.
 
     `output` is a folder (parquet) or a topic (kafka, keyed by cell).  Each
     query keeps its own checkpoint below `checkpoint`.  `state="map"` keeps
     per-day sums as map entries (see `enriched_changelog`) and switches the
-    session to the RocksDB state store, which that requires.
+    session to the RocksDB state store, which that requires.  With a `history`,
+    cells start from what archives know about them.
     """
     if state == "map":
         use_rocksdb_state(spark)
-    rows = enriched_changelog(enrichment_events(hotel_raw, weather_raw), state=state)
+    rows = enriched_changelog(enrichment_events(hotel_raw, weather_raw), state=state, history=history)
     if sink_format == "kafka":
         w = (as_messages(rows).writeStream.format("kafka")
              .option("kafka.bootstrap.servers", kafka_servers).option("topic", output))
