@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.llm.mixing import word_count
-from geoweave.llm.words import held_out, words
+from geoweave.llm.words import held_out
 from geoweave.sources.tables import read_table
 
 SMOOTHING = 0.1
@@ -34,16 +34,13 @@ STEPS = 20
 
 def token_hashes(text: str | None) -> np.ndarray:
     """The start mark, then a hash for each lower-cased word, then the end mark."""
-    found = words((text or "").translate(LOWER))
+    found = (text or "").encode("utf-8", "replace").lower().split()
     out = np.empty(len(found) + 2, np.uint64)
     out[0], out[-1] = START, END
     out[1:-1] = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
     return out
 
 
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-
-
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     """One hash for each pair of neighbours."""
     h = before * np.uint64(0x9E3779B97F4A7C15) + word
