@@ -11,6 +11,7 @@ follow the one that settled its start.  Encodings of parts are kept, since most
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -135,11 +136,17 @@ class Encoder:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model_path: str) -> Encoder:
+    """The vocabulary and the parts known so far, kept while a worker process lives."""
+    return Encoder(model_path)
+
+
 def encoded(text: str | Column, model_path: str) -> Column:
     """The ids of a text column as array<int>; a null or empty text has none."""
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(model_path)
+        encoder = encoder_of(model_path)
         for texts in batches:
             for some in in_batches((x or "" for x in texts), BATCH_CHARS):
                 yield pd.Series(encoder.encode(some), dtype=object)
@@ -150,7 +157,7 @@ def decoded(ids: str | Column, model_path: str) -> Column:
     """The text of an array<int> column of ids (null: null)."""
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(model_path)
+        encoder = encoder_of(model_path)
         for rows in batches:
             yield pd.Series([None if ids is None else encoder.decode(ids) for ids in rows], dtype=object)
     return decode(ids)
