@@ -16,8 +16,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import count
+from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoweave.llm.pieces import PART
 from geoweave.llm.words import in_batches
 from geoweave.session import run_folder
 from geoweave.sources.tables import read_table
@@ -34,6 +37,7 @@ from geoweave.sources.tables import read_table
 # How the byte-level vocabulary splits a text before it joins bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARS = 3_000_000
+KEPT_PARTS = 300_000
 
 
 def byte_letters() -> dict[int, int]:
@@ -62,20 +66,30 @@ class Aligner:
         self.a_size = np.zeros(max(self.a_bytes) + 1, np.int64)
         self.a_size[list(self.a_bytes)] = list(map(len, self.a_bytes.values()))
         self.b_size = np.array(list(map(len, self.b_bytes)))
+        self.b_known: dict[str, bytes] = {}  # packed ids of parts of texts, since most words come again
         # Each id in decimal with each of the marks that may follow it.
         self.spelt = [b"%d%c" % (i, mark) for i in range(max(len(self.a_size), len(pieces))) for mark in b",|;"]
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of both vocabularies for a space and the text; none if one of them doesn't spell it byte by byte."""
-        a, b = self.a.encode_to_numpy(" " + text), self.b.encode(text)
-        same = self.b.decode(b) == text or b"".join(map(self.b_bytes.__getitem__, b)) == (" " + text).encode("utf-8", "replace")
-        return (a.astype(np.int64), np.array(b, np.int64)) if text and same else (np.zeros(0, np.int64),) * 2
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of both vocabularies for a space and each text; none if one of them doesn't spell it byte by byte."""
+        split = [PART.findall(" " + text) for text in texts]
+        if len(self.b_known) > KEPT_PARTS:
+            self.b_known.clear()
+        new = list(set(chain.from_iterable(split)).difference(self.b_known))
+        # Behind a line break a part gets no space of its own; the first two ids stand for that space and the break.
+        for part, ids in zip(new, self.b.encode(["\n" + part for part in new], num_threads=1)):
+            self.b_known[part] = array("i", ids[2:]).tobytes()
+        for text, parts in zip(texts, split):
+            spaced = " " + text
+            b = np.frombuffer(b"".join(map(self.b_known.__getitem__, parts)), np.int32).astype(np.int64)
+            same = b"".join(map(self.b_bytes.__getitem__, b.tolist())) == spaced.encode("utf-8", "replace")
+            yield (self.a.encode_to_numpy(spaced).astype(np.int64), b) if text and same else (np.zeros(0, np.int64),) * 2
 
     def groups(self, a: np.ndarray, b: np.ndarray) -> Groups:
         """The groups of one text's ids."""
         a_ends, b_ends = self.a_size[a].cumsum(), self.b_size[b].cumsum()
         a_at, b_at = dict(zip(a_ends.tolist(), count(1))), dict(zip(b_ends.tolist(), count(1)))
-        common = sorted(a_at.keys() & b_at.keys())
+        common = list(filter(b_at.__contains__, a_at))  # in order, as the ends of a are
         a_cuts, b_cuts = (np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (a_at, b_at))
         return Groups(a, b, a_ends, b_ends, a_cuts, b_cuts)
 
@@ -119,6 +133,12 @@ class Groups:
         return np.concatenate([links, found])
 
 
+@lru_cache(maxsize=1)
+def aligner_of(byte_path: str, piece_path: str) -> Aligner:
+    """The vocabularies and the parts known so far, kept while a worker process lives."""
+    return Aligner(byte_path, piece_path)
+
+
 FOUND = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, block long, links binary, "
          "pairs array<long>, holders array<long>")
 
@@ -136,7 +156,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, text: str = "
     """
     @F.pandas_udf(FOUND)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(byte_path, piece_path)
+        aligner = aligner_of(byte_path, piece_path)
         block = TaskContext.get().partitionId() << 32
         for texts in batches:
             parts = []
@@ -176,8 +196,8 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, text: str = "
 def align_block(aligner: Aligner, texts: list[str], block: int) -> pd.DataFrame:
     """The rows of one block; its distinct pairs, and how many texts hold each, stand in the first row."""
     rows, links = [], []
-    for text in texts:
-        groups = aligner.groups(*aligner.encode(text))
+    for ids in aligner.encode(texts):
+        groups = aligner.groups(*ids)
         links.append(groups.links())
         digest = hashlib.sha256(aligner.spell(groups)).hexdigest() if len(groups.a) else ""
         rows.append((len(groups.a), len(groups.b), len(groups.a_cuts), len(links[-1]), digest))
@@ -199,9 +219,9 @@ def token_groups(docs: DataFrame, byte_path: str, piece_path: str, text: str = "
     """`docs` with groups, the ids of both vocabularies in each group; none where `align_tokens` finds no tokens."""
     @F.pandas_udf("array<struct<a: array<int>, b: array<int>>>")
     def groups(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        aligner = Aligner(byte_path, piece_path)
+        aligner = aligner_of(byte_path, piece_path)
         for texts in batches:
-            yield pd.Series([aligner.groups(*aligner.encode(text or "")).slices() for text in texts])
+            yield pd.Series([aligner.groups(*ids).slices() for ids in aligner.encode([text or "" for text in texts])])
 
     return docs.withColumn("groups", groups(F.col(text)))
 
