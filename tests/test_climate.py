@@ -11,6 +11,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
+from compare import duck, duck_rows, same_rows
 from geoweave.plans import climate_jobs, operations_jobs
 from models import bisect_geohash, decode_weather
 
@@ -69,6 +70,43 @@ def test_forecast_beats_the_last_day(spark, sf001):
     assert sum(abs(r.forecast_c - r.actual_c) for r in known) <= 0.9 * sum(abs(r.last_c - r.actual_c) for r in known)
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf001"])
+def test_weather_spells(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    want = duck_rows(duck(folder), "SELECT * REPLACE (CAST(first_day AS VARCHAR) AS first_day, CAST(last_day AS VARCHAR) "
+                     f"AS last_day) FROM ({climate_jobs.HOTEL_WEATHER_SPELLS_SQL})")
+    assert len(want) or scale == "odd"
+    for _ in range(2):  # a second run replaces the first
+        assert not same_rows(climate_jobs.hotel_weather_spells(spark, folder), want, abs_tol=1e-6)
+    assert spark.table("hotel_weather_spells").count() == len(want)
+
+
+def test_level_shifts(spark, sf001):
+    obs = duckdb.sql(f"SELECT DISTINCT seq, lat, lng, avg_tmpr_c, wthr_date FROM '{sf001}/weather_obs.parquet'").fetchall()
+    readings = defaultdict(list)
+    for _, lat, lng, c, date in obs:
+        if (day := _day(date)) and (name := bisect_geohash(lat, lng)):
+            readings[name, day, lat + 0.0, lng + 0.0].append(c)
+    cells, diffs = defaultdict(dict), defaultdict(list)
+    for (name, day, *place), temps in readings.items():
+        cells[name, day][tuple(place)] = sum(temps) / len(temps)
+    for (_, day), places in sorted(cells.items(), key=lambda item: item[0][1]):
+        for place, c in places.items():
+            others = [x for other, x in places.items() if other != place]
+            if others:
+                diffs[place].append((day, c - sum(others) / len(others)))
+    got = {(r.lat, r.lng): r for r in climate_jobs.sensor_level_shifts(spark, sf001).collect()}
+    assert got and set(got) == {place for place, d in diffs.items() if len(d) >= 20}
+    for place, r in got.items():
+        d = [x for _, x in diffs[place]]
+        rest = {k: sum((x - statistics.fmean(part)) ** 2 for part in (d[:k], d[k:]) for x in part)
+                for k in range(5, len(d) - 4)}
+        cut = min(k for k, left in rest.items() if left <= min(rest.values()) + 1e-6)
+        assert (r.days, r.change_day) == (len(d), diffs[place][cut][0])
+        assert math.isclose(r.shift_c, statistics.fmean(d[cut:]) - statistics.fmean(d[:cut]), abs_tol=1e-6)
+        assert math.isclose(r.noise_c, math.sqrt(rest[cut] / len(d)), abs_tol=1e-6)
+
+
 @pytest.fixture(scope="module")
 def messages(odd):
     duckdb.sql("SET TimeZone='UTC'")
