@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,6 +135,31 @@ def sensor_level_shifts(spark: SparkSession, data_dir: str, least_days: int = 20
     ).select(*place, "days", "cut.*")
 
 
+def climate_zones(spark: SparkSession, data_dir: str, zones: int = 8,
+                  months: tuple[str, ...] = ("2016-08", "2016-09", "2016-10"), starts: int = 6) -> DataFrame:
+    """Cells grouped into at most `zones` zones of similar temperature through the season, the coldest zone first.
+
+    A cell's profile is the mean of its daily means in each month; cells
+    without readings in one of them are left out.  Of several clusterings from
+    different starts, the one whose cells lie closest to their zones' centres counts.
+    """
+    month = F.date_format("day", "yyyy-MM")
+    profiles = _daily_means(read_table(spark, data_dir, "weather_obs")).groupBy("geohash").agg(
+        *[F.avg(F.when(month == m, F.col("c"))).alias(m) for m in months]).dropna()
+    avg_c = sum(F.col(f"`{m}`") for m in months) / len(months)
+    cells = checkpointed(VectorAssembler(inputCols=list(months), outputCol="profile").transform(profiles).select(
+        "geohash", avg_c.alias("avg_c"), "profile"))
+    if cells.isEmpty():
+        return cells.select("geohash", F.lit(1).alias("zone"), "avg_c", F.col("avg_c").alias("zone_avg_c"))
+    models = [KMeans(k=zones, featuresCol="profile", predictionCol="cluster", maxIter=50, tol=1e-6, seed=seed).fit(cells)
+              for seed in range(starts)]
+    placed = min(models, key=lambda model: model.summary.trainingCost).transform(cells)
+    # At most `zones` rows, so one window may hold them all.
+    means = placed.groupBy("cluster").agg(F.avg("avg_c").alias("zone_avg_c")).withColumn(
+        "zone", F.row_number().over(Window.orderBy("zone_avg_c", "cluster")))
+    return placed.join(means, "cluster").select("geohash", "zone", "avg_c", "zone_avg_c")
+
+
 HOTEL_WEATHER_SPELLS_SQL = f"""
 WITH {READINGS_CTE}, {HOTELS_CTE},
 means AS (

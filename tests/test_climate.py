@@ -9,6 +9,7 @@ import statistics
 from collections import defaultdict
 
 import duckdb
+import numpy as np
 import pytest
 
 from compare import duck, duck_rows, same_rows
@@ -81,6 +82,50 @@ def test_weather_spells(spark, request, scale):
     assert spark.table("hotel_weather_spells").count() == len(want)
 
 
+def test_climate_zones(spark, sf001):
+    days = defaultdict(list)
+    for _, lat, lng, c, date in duckdb.sql(
+            f"SELECT DISTINCT seq, lat, lng, avg_tmpr_c, wthr_date FROM '{sf001}/weather_obs.parquet'").fetchall():
+        if (day := _day(date)) and (name := bisect_geohash(lat, lng)):
+            days[name, day].append(c)
+    by_month = defaultdict(lambda: defaultdict(list))
+    for (name, day), temps in days.items():
+        by_month[name][day.month].append(statistics.fmean(temps))
+    profiles = {name: np.array([statistics.fmean(found[m]) for m in (8, 9, 10)])
+                for name, found in by_month.items() if {8, 9, 10} <= set(found)}
+    got = {r.geohash: r for r in climate_jobs.climate_zones(spark, sf001).collect()}
+    assert len(got) > 8 and set(got) == set(profiles)
+    assert all(math.isclose(r.avg_c, profiles[name].mean(), abs_tol=1e-9) for name, r in got.items())
+
+    def spread(zone_of):
+        groups = defaultdict(list)
+        for name, zone in zone_of.items():
+            groups[zone].append(profiles[name])
+        return sum(((np.array(g) - np.mean(g, axis=0)) ** 2).sum() for g in groups.values())
+
+    # Plain clustering from many random starts.
+    names, points, rng = list(profiles), np.array(list(profiles.values())), np.random.default_rng(1)
+    best = math.inf
+    for _ in range(60):
+        centres = points[rng.choice(len(points), 8, replace=False)]
+        for _ in range(40):
+            near = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([points[near == k].mean(axis=0) if (near == k).any() else centres[k] for k in range(8)])
+        best = min(best, spread(dict(zip(names, near.tolist()))))
+    assert spread({name: r.zone for name, r in got.items()}) <= 1.1 * best
+    zones = defaultdict(list)
+    for r in got.values():
+        zones[r.zone, r.zone_avg_c].append(r.avg_c)
+    order = sorted(zones)
+    assert [z for z, _ in order] == list(range(1, len(order) + 1)) and order == sorted(order, key=lambda z: z[1])
+    assert all(math.isclose(mean, statistics.fmean(own), abs_tol=1e-9) for (_, mean), own in zones.items())
+
+
+def test_no_zones_without_readings(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/weather_obs.parquet").limit(0).write.parquet(f"{tmp_path}/weather_obs.parquet")
+    assert climate_jobs.climate_zones(spark, str(tmp_path)).collect() == []
+
+
 def test_level_shifts(spark, sf001):
     obs = duckdb.sql(f"SELECT DISTINCT seq, lat, lng, avg_tmpr_c, wthr_date FROM '{sf001}/weather_obs.parquet'").fetchall()
     readings = defaultdict(list)
