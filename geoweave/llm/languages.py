@@ -133,9 +133,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 def document_languages(spark: SparkSession, data_dir: str, per_language: int = 1500, longest: int = 20_000) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones.
 
-    The classifiers learn from about `per_language` labelled texts of each
-    language, none longer than `longest` characters, which bounds what the
-    driver holds; all texts are classified whole.
+    The classifiers learn from about `per_language` labelled texts of each of
+    the 1,000 most frequent languages, none longer than `longest` characters,
+    which bounds what the driver holds; all texts are classified whole.
     """
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", "text", "lang", held_out("doc_id", 2, 4).alias("held_out"))
