@@ -17,7 +17,7 @@ from geoweave.operators import hotels as hotel_ops
 from geoweave.operators.hotels import VERSION_FIELDS
 from geoweave.operators.incremental import add_counts, merged_up_to, newest, stored, upsert
 from geoweave.plans.sql import READINGS_CTE
-from geoweave.session import run_folder
+from geoweave.session import checkpointed, run_folder
 from geoweave.sources.tables import feed_hotels, feed_readings, hotels_with_id, read_table, readings
 
 HOTEL_FIELDS = ["id", "name", "country", "city", "address", "latitude", "longitude"]
@@ -103,15 +103,18 @@ def merge_snapshot(spark: SparkSession, root: str, hotel_feed: DataFrame, weathe
     up_to = _max_seq(_after(seqs, published))
     if up_to is None:
         return
-    new_readings = feed_readings(_after(weather_feed, merged_up_to(spark, f"{root}/daily")))
+    # The snapshot is never ahead of the other two stores, so what is new to it holds what is new to them.
+    weather = checkpointed(feed_readings(_after(weather_feed, published)).select(
+        "seq", "geohash", "wthr_date", "avg_tmpr_c"))
+    hotel_records = checkpointed(feed_hotels(_after(hotel_feed, published)).select("seq", "geohash", *HOTEL_FIELDS))
+    new_readings = _after(weather, merged_up_to(spark, f"{root}/daily"))
     upsert(spark, f"{root}/daily", daily.daily_count_sum(new_readings), ["geohash", "wthr_date"],
            add_counts(["geohash", "wthr_date"]), up_to, bucket_by=["geohash"])
-    hotel_changes = feed_hotels(_after(hotel_feed, merged_up_to(spark, f"{root}/hotels"))).groupBy("geohash").agg(
+    hotel_changes = _after(hotel_records, merged_up_to(spark, f"{root}/hotels")).groupBy("geohash").agg(
         F.max_by(F.struct("seq", *HOTEL_FIELDS), F.col("seq")).alias("_h")).select("geohash", "_h.*")
     upsert(spark, f"{root}/hotels", hotel_changes, ["geohash"], newest(["geohash"]), up_to)
 
-    touched = feed_readings(_after(weather_feed, published)).select("geohash").unionByName(
-        feed_hotels(_after(hotel_feed, published)).select("geohash")).distinct()
+    touched = weather.select("geohash").unionByName(hotel_records.select("geohash")).distinct()
     days = stored(spark, f"{root}/daily").join(touched, "geohash", "left_semi")
     current = daily.current_day_per_cell(days).withColumnRenamed("seq", "weather_seq")
     hotels = stored(spark, f"{root}/hotels").join(touched, "geohash", "left_semi").withColumnRenamed(

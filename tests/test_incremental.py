@@ -158,3 +158,12 @@ def test_an_empty_first_merge_makes_an_empty_store(spark):
     upsert(spark, store, none, ["id"], add_counts(["id"]), 3)
     upsert(spark, store, none, ["id"], add_counts(["id"]), 4)
     assert stored(spark, store).collect() == [] and current_version(spark, store).up_to == 4
+
+
+def test_snapshot_merge_decodes_messages_once(spark, odd, monkeypatch):
+    calls = []
+    for name in ("feed_readings", "feed_hotels"):
+        decode = getattr(merge_jobs, name)
+        monkeypatch.setattr(merge_jobs, name, lambda feed, name=name, decode=decode: calls.append(name) or decode(feed))
+    merge_jobs.hotel_weather_snapshot_merge(spark, odd)
+    assert sorted(calls) == ["feed_hotels", "feed_hotels", "feed_readings", "feed_readings"]  # a first run and a merge
