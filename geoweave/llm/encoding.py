@@ -16,17 +16,18 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.llm.pieces import Pieces, piece_model
-from geoweave.llm.words import in_batches
+from geoweave.llm.words import in_batches, in_slices
 from geoweave.sources.tables import read_table
 
 KEPT_PARTS = 300_000
 ANSWERS = 1_000_003
 INDEX_CHARS = 100_000
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 500_000
 
 
 class Encoder:
@@ -37,6 +38,7 @@ class Encoder:
         self.known: dict[str, bytes] = {}  # ids as packed 32-bit numbers
         names = sorted(self.pieces.id)
         self.names, self.width = names, max(map(len, names))
+        self.lengths = np.array([len(name) for name in names], np.int32)
         self.first = np.array(names, f"<U{self.width}")
         self.last = np.array([name.ljust(self.width, "\U0010ffff") for name in names])
         raw = [name.encode("utf-8") for name in self.pieces.text]
@@ -53,24 +55,25 @@ class Encoder:
         padded = np.concatenate([chars, np.zeros(self.width, np.uint32)])
         heads = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, self.width)[:len(chars)])
         heads = heads.view(f"<U{self.width}").ravel()
-        order = np.argsort(heads, kind="stable")
+        order = np.argsort(heads, kind="stable").astype(np.int32)
         heads = heads[order]
         low, high = np.searchsorted(heads, self.first), np.searchsorted(heads, self.last, "right")
+        del heads, padded
         times = high - low
-        piece = np.repeat(np.arange(len(times)), times)
+        piece = np.repeat(np.arange(len(times), dtype=np.int32), times)
         start = order[np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - low, times)]
-        end = start + np.repeat([len(name) for name in self.names], times)
+        end = start + np.repeat(self.lengths, times)
         single = np.ones(len(chars), bool)
         single[start[end == start + 1]] = False
-        alone = np.flatnonzero(single)
+        alone = np.flatnonzero(single).astype(np.int32)
         start, end = np.concatenate([start, alone]), np.concatenate([end, alone + 1])
-        piece = np.concatenate([piece, np.full(len(alone), -1)])
-        by_place = np.lexsort((start, end))
+        piece = np.concatenate([piece, np.full(len(alone), -1, np.int32)])
+        by_place = np.argsort(end * np.int64(len(chars) + 1) + start)
         return start[by_place], end[by_place], piece[by_place]
 
     def fits(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether each piece may follow the one before it; -1 stands for a character without a piece, or for none."""
-        keys = (before + 1) * (len(self.names) + 1) + piece + 1
+        keys = (before.astype(np.int64) + 1) * (len(self.names) + 1) + piece + 1
         slots = keys * 0x9E3779B1 % len(self.asked)
         missing = self.asked[slots] != keys
         out = self.answers[slots]
@@ -92,11 +95,13 @@ class Encoder:
         start, end, piece = self.edges(joined)
         inside = end - np.repeat(begins, lengths + 1)[end - 1]  # how far into its part an edge ends
         own = inside <= np.repeat(lengths, lengths + 1)[end - 1]  # the marks between parts aren't text
-        by_depth = np.flatnonzero(own)[np.argsort(inside[own], kind="stable")]
+        depth = inside[own]
+        by_depth = np.flatnonzero(own)[np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")]
         start, end, piece = start[by_depth], end[by_depth], piece[by_depth]
-        bounds = np.concatenate([[0], np.cumsum(np.bincount(inside[own])[1:])])
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(depth)[1:])])
+        del inside, own, depth, by_depth
 
-        settled, come_from = np.full(len(joined) + 1, -2), np.zeros(len(joined) + 1, np.int64)
+        settled, come_from = np.full(len(joined) + 1, -2, np.int32), np.zeros(len(joined) + 1, np.int32)
         settled[begins] = -1
         for low, high in zip(bounds, bounds[1:]):
             edge = np.arange(low, high)[settled[start[low:high]] > -2]
@@ -144,12 +149,13 @@ def encoder_of(model_path: str) -> Encoder:
 
 def encoded(text: str | Column, model_path: str) -> Column:
     """The ids of a text column as array<int>; a null or empty text has none."""
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(model_path)
-        for texts in batches:
-            for some in in_batches((x or "" for x in texts), BATCH_CHARS):
-                yield pd.Series(encoder.encode(some), dtype=object)
+        for some in in_batches((x or "" for rows in in_slices(zip(batches)) for x, in rows), BATCH_CHARS):
+            ids = encoder.encode(some)
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate(ids))
     return encode(text)
 
 

@@ -10,12 +10,14 @@ are used up, and slots meet blocks in a join on that number.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoweave.llm.words import WORD
+from geoweave.llm.words import WORD, in_slices
 from geoweave.session import checkpointed
 from geoweave.sources.tables import read_table
 
@@ -184,10 +186,11 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", **options)
     wanted = checkpointed(taken.join(copies.withColumn("copy", F.lit(True)), key, "left").where("pieces IS NOT NULL").select(
         *key, "pieces", "copy"))
 
-    @F.pandas_udf("array<string>")
-    def given(texts: pd.Series, pieces: pd.Series) -> pd.Series:
-        return pd.Series([[part for turn in range(max(p["times"] for p in own)) for part in slices(t, spans(own, turn))]
-                          for t, own in zip(texts, pieces)], dtype=object)
+    @F.arrow_udf("array<string>")
+    def given(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for some in in_slices(batches):
+            yield pa.array([[part for turn in range(max(p["times"] for p in own)) for part in slices(t, spans(own, turn))]
+                            for t, own in some], pa.list_(pa.string()))
 
     rows = rows.select("row", *key)
     single = rows.join(wanted.where("copy IS NULL").select(*key, "pieces").hint("shuffle_hash"), key)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ def in_batches(texts: Iterable[str], chars: int = 4_000_000) -> Iterator[list[st
         yield held
 
 
+def in_slices(batches: Iterable[tuple[pa.Array, ...]], rows: int = 500) -> Iterator[list[tuple]]:
+    """The rows of Arrow batches as Python values, of which only `rows` are held at a time.
+
+    Spark keeps its Python processes for later tasks, so at the end they return the memory that Arrow no longer uses.
+    """
+    for columns in batches:
+        for at in range(0, len(columns[0]), rows):
+            yield list(zip(*(column.slice(at, rows).to_pylist() for column in columns)))
+        del columns
+    pa.default_memory_pool().release_unused()
+
+
 def letter_groups(found: list[bytes], buckets: int, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of distinct words: each word itself and its groups of neighbouring bytes.
 

@@ -1,6 +1,7 @@
 """Token ids and counts are held against the vocabulary's own library; all texts are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -32,6 +33,18 @@ def test_ids_equal_the_library_and_decode_back(library, texts):
     assert [encoder.decode(x) for x in ids] == [t.replace("▁", " ") for t in texts]
 
 
+def test_encoding_new_words_needs_little_memory():
+    rng = random.Random(2)
+    encoder = Encoder(piece_model())
+    text = " ".join("".join(rng.choice("etaoinshrdlu") for _ in range(7)) for _ in range(12_000))
+    encoder.encode([text[:1000]])
+    tracemalloc.start()
+    encoder.encode([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 19e6
+
+
 def test_counts_at_every_prefix_equal_the_library(library, texts):
     counter = PrefixCounter(piece_model())
     for text in [t for t in texts if len(t) < 60]:
