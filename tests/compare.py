@@ -24,7 +24,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def duck_rows(con, sql: str) -> pd.DataFrame:
-    return con.execute(sql).fetchdf()
+    """The query's result; pandas would turn dates into timestamps, so they are put back."""
+    found = con.execute(sql)
+    dates = [name for name, kind, *_ in found.description if str(kind) == "DATE"]
+    rows = found.fetchdf()
+    return rows.assign(**{c: pd.to_datetime(rows[c]).dt.date for c in dates})
 
 
 def _norm(v):
