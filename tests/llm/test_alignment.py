@@ -70,3 +70,24 @@ def test_alignment_equals_all_pairs(spark, monkeypatch):
         assert [(g.a, g.b) for g in r.groups] == (want[r.id][2] if want[r.id] else [])
     assert sum(w is None for w in want.values()) >= 3
     assert alignment.align_tokens(docs.limit(0), BYTE, PIECE).count() == 0
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    aligner, asked = alignment.Aligner(BYTE, PIECE), []
+    groups = aligner.groups
+    monkeypatch.setattr(aligner, "groups", lambda parts: asked.extend(parts) or groups(parts))
+    first = alignment.align_block(aligner, ["one two two\none", "two one"], 0)
+    again = alignment.align_block(aligner, ["two one", "two  three"], 1)
+    assert sorted(asked) == ["\none", "  three", " one", " two"]
+    assert first["groups_sha256"][1] == again["groups_sha256"][0]
+
+
+def test_parts_have_the_tokens_of_the_whole_text():
+    aligner, rng = alignment.Aligner(BYTE, PIECE), random.Random(5)
+    letters = ["a", "B", "7", "é", "漢", "-", "'s", " ", " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u3000"]
+    for _ in range(3000):
+        text = " " + "".join(rng.choice(letters) for _ in range(rng.randint(1, 12)))
+        parts = alignment.PART.findall(text)
+        whole, cut = aligner.groups([text]), aligner.groups(parts)
+        assert "".join(parts) == text
+        assert (whole.a.tolist(), whole.b.tolist()) == (cut.a.tolist(), cut.b.tolist()), repr(text)
