late_readings: work the readings out once, not twice

Symptom: on large archives late_readings shuffled every reading twice to drop copies, 257 MB for a 44 MB archive.
Evidence: over 3,000,000 archived readings two stages had the same scan and wrote the same 106 MB; one served the search for heavy cells, the other the scan itself.
Fix: archives that may hold a heavy cell are reduced to arrival number, cell and day once, in a table of the shared work folder, and both steps read that table.
Effect: at 1 GB of input CPU 806 -> 657 s, shuffle 3.17 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.25 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 3845 -> 3057 s, shuffle 19.08 -> 12.74 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 7.50 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 869 -> 692 s, shuffle 3.20 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.26 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.columns import date_part, parse_day, true_fahrenheit
 from geoweave.operators.scan import ROWS_PER_BUCKET, running, split_heavy_keys
+from geoweave.session import staged
 
 
 def fahrenheit_mismatch(distinct_rows: DataFrame, tolerance: float = 0.15) -> DataFrame:
@@ -30,8 +31,10 @@ def late_readings(readings: DataFrame, rows_per_bucket: int | None = ROWS_PER_BU
                   max_rows: int | None = None) -> DataFrame:
     """Readings that arrive after a reading of the same cell with a later day."""
     r = readings.select("seq", "geohash", date_part("wthr_date").alias("day"))
-    if rows_per_bucket:
-        r = split_heavy_keys(r, ["geohash"], "seq", rows_per_bucket, max_rows=max_rows)
+    if rows_per_bucket and (max_rows is None or max_rows > rows_per_bucket):
+        # Looking for heavy cells and the scan both need the rows; without this, each would
+        # read the archive and drop its copies again.
+        r = split_heavy_keys(staged(r, "late_readings"), ["geohash"], "seq", rows_per_bucket)
     seen = running(r, ["geohash"], ["seq"], {"seen_max": ("max", F.col("day"))}, exclusive=True)
     late = seen.where(F.col("seen_max") > F.col("day"))
     return late.select(

@@ -63,6 +63,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once as a table of the shared work folder; each later step reads only the columns it needs."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one run of job `name`."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
